@@ -10,8 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metroframe import spec
 from metroframe.functions import exprs as X
-from metroframe.operators.dedupe import keep_latest
+from metroframe.operators import dedupe
+
+
+def keep_latest(df: DataFrame, key: list[str], tiebreak: list[str]) -> DataFrame:
+    """Latest load per key; equal load times are settled by the remaining columns."""
+    rest = [c for c in df.columns if c not in key and c != spec.LOADED_AT and c not in tiebreak]
+    return dedupe.keep_latest(df, key, tiebreak=list(tiebreak) + rest)
 
 
 def _period_parts(month: str = "month"):
