@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metroframe import spec
 from metroframe.operators import quality as Q
+from metroframe.operators.audit import revisions
 from metroframe.plans.layers import STAGED_AND_MARTS, Layers
 
 
@@ -72,3 +74,9 @@ def otp_fraction_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_passed(results: DataFrame) -> bool:
     return bool(results.agg(F.bool_and("success")).first()[0])
+
+
+def feed_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month-keyed raw table and month: repeated keys, surplus rows, changed keys."""
+    layers = Layers(spark, data_dir)
+    return reduce(DataFrame.unionByName, [revisions(layers.raw(t), t) for t in spec.MONTH_KEYED])
