@@ -101,25 +101,34 @@ class CurrentState:
         (out.repartition(PART).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path))
 
-    def merge_pending(self, raw: DataFrame, batches_per_merge: int = 1, max_merges: int | None = None) -> int:
+    def merge_pending(self, raw: DataFrame, merges: int = 1) -> int:
         """Merge raw load batches newer than the last merged one, oldest first.
 
-        Returns the number of merges done.  Load times are read once (one row
-        per load batch).
+        The pending batches are merged in ``merges`` steps split at quantiles
+        of their load times (a sketch, not a list of every load time), each
+        step covering whole batches in load-time order.  Returns the number of
+        merge steps done.
         """
         last = self.last_merged()
         pending = raw if last is None else raw.where(F.col(spec.LOADED_AT) > F.lit(last))
-        times = [r[0] for r in pending.select(spec.LOADED_AT).distinct()
-                 .orderBy(spec.LOADED_AT).collect()]
-        done = 0
-        for i in range(0, len(times), batches_per_merge):
-            if max_merges is not None and done >= max_merges:
-                break
-            chunk = times[i:i + batches_per_merge]
-            lo, hi = chunk[0], chunk[-1]
-            self.merge(pending.where(F.col(spec.LOADED_AT).between(F.lit(lo), F.lit(hi))))
+        ts = F.col(spec.LOADED_AT)
+        fractions = [i / merges for i in range(1, merges)]
+        stats = pending.agg(F.max(ts).alias("hi"),
+                            F.percentile_approx(ts.cast("double"), fractions, 1000).alias("q")
+                            if fractions else F.lit(None).alias("q")).first()
+        if stats["hi"] is None:
+            return 0
+        # Python-side timestamps are naive local times, as PySpark returns and accepts them.
+        cuts = sorted({dt.datetime.fromtimestamp(q) for q in (stats["q"] or [])})
+        bounds = [c for c in cuts if c < stats["hi"]] + [stats["hi"]]
+        done, lo = 0, None
+        for hi in bounds:
+            chunk = pending.where(ts <= F.lit(hi))
+            if lo is not None:
+                chunk = chunk.where(ts > F.lit(lo))
+            self.merge(chunk)
             self._record(hi)
-            done += 1
+            lo, done = hi, done + 1
         return done
 
     def staged(self) -> DataFrame:
@@ -133,8 +142,8 @@ class CurrentState:
 
 
 def staging_incremental_merge(spark: SparkSession, data_dir: str, feed: str = "terminal_otp",
-                              state_root: str | None = None, batches_per_merge: int = 12) -> DataFrame:
+                              state_root: str | None = None, merges: int = 4) -> DataFrame:
     """Merge a feed's raw load batches into a current-state table and return its staged view."""
     state = CurrentState(spark, state_root or new_work_dir(spark, "current-state"), feed)
-    state.merge_pending(read_raw(spark, data_dir, feed), batches_per_merge=batches_per_merge)
+    state.merge_pending(read_raw(spark, data_dir, feed), merges=merges)
     return state.staged()
