@@ -170,3 +170,9 @@ def monthly_cause_mix(causes: DataFrame) -> DataFrame:
 def marker_sizes(stations: DataFrame) -> DataFrame:
     return stations.select("gtfs_stop_id", "avg_monthly_ridership",
                            X.marker_size("avg_monthly_ridership").alias("marker_size"))
+
+
+def line_series(filtered: DataFrame, value: str = "otp_pct") -> DataFrame:
+    """One line-chart series per line: its value by period, in period order."""
+    return filtered.select("line_name", "period", "division", F.col(value).alias("value")) \
+        .orderBy("line_name", "period", "division")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metroframe.operators import anomalies as A
 from metroframe.operators import recovery as R
@@ -186,3 +187,17 @@ def anomaly_summary(spark: SparkSession, data_dir: str, z_threshold: float = 3.5
     layers = Layers(spark, data_dir)
     scored = A.robust_z(layers.mart_line_reliability)
     return A.summary(scored, A.flag(scored, layers.table("service_events"), z_threshold, min_dev), z_threshold)
+
+
+def line_otp_series(spark: SparkSession, data_dir: str, lines: Sequence[str] = (), start=None,
+                    end=None) -> DataFrame:
+    """Weekday OTP series per line for the line-performance chart."""
+    return V.line_series(reliability_filtered(spark, data_dir, lines, start, end), "otp_pct")
+
+
+def rolling_otp_series(spark: SparkSession, data_dir: str, lines: Sequence[str] = (), start=None,
+                       end=None) -> DataFrame:
+    """Rolling three-month OTP series per line for the time-trend chart."""
+    return V.line_series(_trends(spark, data_dir, lines, start, end).withColumn("division", F.lit(None)
+                                                                                .cast("string")),
+                         "rolling_3mo_otp_pct")
