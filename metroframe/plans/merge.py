@@ -28,7 +28,7 @@ from metroframe.functions import exprs as X
 from metroframe.operators import dedupe
 from metroframe.operators.staging import STAGERS
 from metroframe.sources.tables import read_raw
-from metroframe.session import new_work_dir
+from metroframe.session import new_work_dir, work_root
 
 PART = "_year"
 _INCOMING = "_incoming"
@@ -52,6 +52,7 @@ class CurrentState:
         self.ds = spec.DATASETS[feed]
         self.path = f"{root.rstrip('/')}/{feed}_current"
         self.progress_path = f"{root.rstrip('/')}/{feed}_progress"
+        work_root(spark)  # merges cut lineage with reliable checkpoints in the shared folder
 
     def read(self) -> DataFrame | None:
         try:
