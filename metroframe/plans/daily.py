@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from metroframe.operators import quality as Q
@@ -46,12 +47,18 @@ def daily_run(spark: SparkSession, landed: DataFrame, raw: TableStore, marts: Ta
     gate = not failed
     failed_tests: list[str] = []
     if gate:
-        for name in MART_TABLES:
-            marts.replace(layers.get(name), name)
-        outputs = {name: layers.get(name) for name in STAGING_TABLES}
-        outputs.update({name: marts.read(name) for name in MART_TABLES})
-        tests = Q.model_test_results(outputs).where("not success").select("test_id").collect()
-        failed_tests = [r.test_id for r in tests]
+        # Staged tables feed several marts and the model tests: materialise each once.
+        staged = {name: layers.get(name).persist(StorageLevel.MEMORY_AND_DISK) for name in STAGING_TABLES}
+        try:
+            for name in MART_TABLES:
+                marts.replace(layers.get(name), name)
+            outputs = dict(staged)
+            outputs.update({name: marts.read(name) for name in MART_TABLES})
+            tests = Q.model_test_results(outputs).where("not success").select("test_id").collect()
+            failed_tests = [r.test_id for r in tests]
+        finally:
+            for df in staged.values():
+                df.unpersist()
     counts = {}
     for name in MART_TABLES:
         table = marts.read_or_none(name)

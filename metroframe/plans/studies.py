@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,15 +154,20 @@ def publish_studies(spark: SparkSession, data_dir: str, publish_dir: str,
                     studies=STUDIES) -> list[tuple[str, str]]:
     """Run each study with failure isolation; write one document per successful study."""
     layers = Layers(spark, data_dir)
+    # Three studies read the line reliability mart (lines x months rows): keep it once.
+    shared = layers.mart_line_reliability.persist(StorageLevel.MEMORY_AND_DISK)
     statuses = []
-    for study in studies:
-        try:
-            doc = _DOCS[study](spark, layers)
-            doc.coalesce(1).write.mode("overwrite").json(doc_path(publish_dir, study))
-            statuses.append((study, "ok"))
-        except Exception as exc:  # one failed study must not stop the others
-            log.error("study %s failed: %s", study, exc)
-            statuses.append((study, "failed"))
+    try:
+        for study in studies:
+            try:
+                doc = _DOCS[study](spark, layers)
+                doc.coalesce(1).write.mode("overwrite").json(doc_path(publish_dir, study))
+                statuses.append((study, "ok"))
+            except Exception as exc:  # one failed study must not stop the others
+                log.error("study %s failed: %s", study, exc)
+                statuses.append((study, "failed"))
+    finally:
+        shared.unpersist()
     return statuses
 
 
