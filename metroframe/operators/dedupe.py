@@ -9,7 +9,7 @@ Two policies exist and must not be confused:
 Both are ``row_number() = 1`` over the key, which Spark plans as a
 WindowGroupLimit: a partial limit runs before the shuffle, so repeated keys are
 thinned on the map side and a hot key never moves more than one row per map
-task.  Null key parts fall into one group, as the contracts require.
+task.  Null key parts fall into one group: null equals null for keys.
 """
 
 from __future__ import annotations
