@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -168,28 +169,33 @@ class IngestReport:
 
 
 def ingest_all(spark: SparkSession, landed: DataFrame, store: TableStore,
-               load_time: dt.datetime | None = None) -> IngestReport:
+               load_time: dt.datetime | None = None, parallelism: int = 4) -> IngestReport:
     """Ingest every landed feed; a failing feed is reported and the others still load.
 
     All marks are read before the first write, so counts refer to the raw
-    tables as they were before the run.
+    tables as they were before the run.  Feeds write to separate tables, so
+    up to ``parallelism`` of them are submitted as concurrent Spark jobs.
     """
     feeds = _landed_feeds(landed)
+    load_time = load_time or dt.datetime.now(dt.timezone.utc)
     marks = {}
     for feed in feeds:
         try:
             marks[feed] = _mark_value(store, feed)
         except Exception as exc:  # an unknown feed or an unreadable table fails that feed only
             marks[feed] = exc
-    results = []
-    for feed in feeds:
+
+    def run(feed: str) -> FeedResult:
         try:
             if isinstance(marks[feed], Exception):
                 raise marks[feed]
-            results.append(ingest_feed(spark, landed, store, feed, load_time, mark=marks[feed]))
+            return ingest_feed(spark, landed, store, feed, load_time, mark=marks[feed])
         except Exception as exc:  # failure isolation: keep loading the other feeds
             log.error("ingest of %s failed: %s", feed, exc)
-            results.append(FeedResult(feed, "failed", 0, 0, 0, error=str(exc)))
+            return FeedResult(feed, "failed", 0, 0, 0, error=str(exc))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, feeds))
     return IngestReport(results)
 
 

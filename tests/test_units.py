@@ -231,3 +231,18 @@ def test_ingest_rerun_appends_nothing(spark, tmp_path):
     assert again.rows_loaded == 0 and store.read("terminal_otp").count() == 3
     stats = batch_stats(df, store, ["terminal_otp"]).first()
     assert (stats.rows_fetched, stats.rows_ready, stats.rows_loaded) == (0, 0, 0)
+
+
+def test_ingest_all_isolates_a_failing_feed(spark, tmp_path):
+    from metroframe.plans.ingest import ingest_all
+    store = TableStore(spark, str(tmp_path / "wh"))
+    # Made-up records: one of a feed nobody declared, one valid on-time record.
+    df = landed(spark, [(1, "unknown_feed", "json", "u.json", 0, {"month": "2026-07-01"}),
+                        (2, "terminal_otp", "json", "t.json", 0,
+                         {"month": "2026-07-01", "line": "1", "day_type": "1",
+                          "terminal_on_time_performance": "0.9"})])
+    report = ingest_all(spark, df, store)
+    status = {r.feed: (r.status, r.rows_loaded) for r in report.results}
+    assert status == {"unknown_feed": ("failed", 0), "terminal_otp": ("ok", 1)}
+    assert not report.ok
+    assert store.read("terminal_otp").count() == 1
