@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from metroframe import spec
 from metroframe.functions import exprs as X
 
-_DEC = "decimal(38,10)"
-
 
 def _period_parts():
     return [F.year("period").alias("period_year"), F.month("period").alias("period_month")]
@@ -145,23 +143,34 @@ def time_trends(stg_otp: DataFrame, stg_journey: DataFrame) -> DataFrame:
     )
 
 
-def trailing_window(stg_ridership: DataFrame, months: int = 12) -> DataFrame:
+def latest_period(df: DataFrame, column: str = "period"):
+    """Greatest value of a month column as an uncorrelated scalar subquery (evaluated once)."""
+    return df.agg(F.max(column)).scalar()
+
+
+def trailing_window(stg_ridership: DataFrame, months: int = 12, latest=None) -> DataFrame:
     """Ridership rows within ``months`` of the latest period, both ends included.
 
-    The latest period is an uncorrelated scalar subquery, evaluated once.
+    ``latest`` may be given as a cheaper scalar (see ``Layers``); by default it
+    is the greatest staged period.
     """
-    latest = stg_ridership.agg(F.max("period")).scalar()
+    latest = latest if latest is not None else latest_period(stg_ridership)
     return stg_ridership.where(F.col("period") >= F.add_months(latest, -months))
 
 
 def station_performance(stg_stations: DataFrame, stg_otp: DataFrame, stg_ridership: DataFrame,
                         reliable: float = spec.RELIABLE_FLOOR,
-                        at_risk: float = spec.AT_RISK_FLOOR) -> DataFrame:
-    """Per station: latest weekday OTP of its primary route and trailing ridership of its complex."""
-    latest = stg_otp.agg(F.max("period")).scalar()
+                        at_risk: float = spec.AT_RISK_FLOOR, latest_otp=None,
+                        latest_ridership=None) -> DataFrame:
+    """Per station: latest weekday OTP of its primary route and trailing ridership of its complex.
+
+    ``latest_otp`` / ``latest_ridership`` are the greatest staged periods; when
+    not given they are computed from the staged tables.
+    """
+    latest = latest_otp if latest_otp is not None else latest_period(stg_otp)
     route_otp = (stg_otp.where((F.col("day_type") == spec.WEEKDAY) & (F.col("period") == latest))
                  .select(F.col("line_name").alias("primary_route"), "otp_fraction", "otp_pct"))
-    ridership = (trailing_window(stg_ridership)
+    ridership = (trailing_window(stg_ridership, latest=latest_ridership)
                  .groupBy("station_complex_id")
                  .agg(F.avg("ridership").alias("avg_monthly_ridership")))
     joined = (stg_stations
@@ -176,7 +185,7 @@ def station_performance(stg_stations: DataFrame, stg_otp: DataFrame, stg_ridersh
 
 
 def ridership_recovery(stg_ridership: DataFrame, baseline_year: int = 2019, months: int = 12,
-                       floors=spec.RECOVERY_FLOORS) -> DataFrame:
+                       floors=spec.RECOVERY_FLOORS, latest=None) -> DataFrame:
     """Per station complex: baseline-year mean ridership against the trailing-window mean.
 
     Both sides are aggregated by complex id (partial aggregation absorbs the
@@ -188,7 +197,7 @@ def ridership_recovery(stg_ridership: DataFrame, baseline_year: int = 2019, mont
             .agg(F.avg("ridership").alias("b"),
                  F.max("station_complex").alias("station_complex"),
                  F.max("borough").alias("borough")))
-    recent = (trailing_window(stg_ridership, months)
+    recent = (trailing_window(stg_ridership, months, latest)
               .groupBy("station_complex_id")
               .agg(F.avg("ridership").alias("r"),
                    F.max("latitude").alias("latitude"),

@@ -10,6 +10,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metroframe import spec
+from metroframe.functions import exprs as X
 from metroframe.operators import marts as M
 from metroframe.operators import staging as S
 from metroframe.sources.tables import read_raw, table_path
@@ -72,13 +74,26 @@ class Layers:
     def mart_time_trends(self) -> DataFrame:
         return M.time_trends(self.stg_terminal_otp, self.stg_customer_journey)
 
+    def latest_month(self, feed: str):
+        """Greatest staged period of a feed, read from the raw table.
+
+        Staging keeps one row per key and never drops a month entirely, so the
+        greatest staged period is the greatest month among raw rows whose
+        measurement is present: a narrow scan instead of a second dedupe.
+        """
+        ds = spec.DATASETS[feed]
+        raw = self.raw(feed).select(ds.date_column, ds.metric)
+        return M.latest_period(raw.where(~X.missing(ds.metric)), ds.date_column)
+
     @cached_property
     def mart_station_performance(self) -> DataFrame:
-        return M.station_performance(self.stg_stations, self.stg_terminal_otp, self.stg_station_ridership)
+        return M.station_performance(self.stg_stations, self.stg_terminal_otp, self.stg_station_ridership,
+                                     latest_otp=self.latest_month("terminal_otp"),
+                                     latest_ridership=self.latest_month("station_ridership"))
 
     @cached_property
     def mart_ridership_recovery(self) -> DataFrame:
-        return M.ridership_recovery(self.stg_station_ridership)
+        return M.ridership_recovery(self.stg_station_ridership, latest=self.latest_month("station_ridership"))
 
     def get(self, name: str) -> DataFrame:
         """A staged table or mart by its name."""
