@@ -64,26 +64,31 @@ def dashboard_line_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reliability_filtered(spark: SparkSession, data_dir: str, lines: Sequence[str] = (),
                          start=None, end=None) -> DataFrame:
-    """Line reliability rows for chosen lines and an inclusive period range."""
+    """Line reliability rows for chosen lines and an inclusive period range, ordered by period."""
+    return _filtered(spark, data_dir, lines, start, end).orderBy(
+        F.col("period").asc_nulls_first(), "line_name", "division")
+
+
+def _filtered(spark, data_dir, lines, start, end) -> DataFrame:
     return V.filter_lines_dates(Layers(spark, data_dir).mart_line_reliability, lines, start, end)
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str, lines: Sequence[str] = (), start=None,
                  end=None) -> DataFrame:
     """Headline KPIs at the latest period in view."""
-    return V.kpi_snapshot(reliability_filtered(spark, data_dir, lines, start, end))
+    return V.kpi_snapshot(_filtered(spark, data_dir, lines, start, end))
 
 
 def line_ranking_latest(spark: SparkSession, data_dir: str, lines: Sequence[str] = (), start=None,
                         end=None) -> DataFrame:
     """Lines ranked by OTP at the latest period in view."""
-    return V.line_ranking(reliability_filtered(spark, data_dir, lines, start, end))
+    return V.line_ranking(_filtered(spark, data_dir, lines, start, end))
 
 
 def latest_month_detail(spark: SparkSession, data_dir: str, lines: Sequence[str] = (), start=None,
                         end=None) -> DataFrame:
     """Latest-period detail table ordered by health score."""
-    return V.latest_detail(reliability_filtered(spark, data_dir, lines, start, end))
+    return V.latest_detail(_filtered(spark, data_dir, lines, start, end))
 
 
 def station_tier_counts(spark: SparkSession, data_dir: str, lines: Sequence[str] = ()) -> DataFrame:
@@ -192,7 +197,7 @@ def anomaly_summary(spark: SparkSession, data_dir: str, z_threshold: float = 3.5
 def line_otp_series(spark: SparkSession, data_dir: str, lines: Sequence[str] = (), start=None,
                     end=None) -> DataFrame:
     """Weekday OTP series per line for the line-performance chart."""
-    return V.line_series(reliability_filtered(spark, data_dir, lines, start, end), "otp_pct")
+    return V.line_series(_filtered(spark, data_dir, lines, start, end), "otp_pct")
 
 
 def rolling_otp_series(spark: SparkSession, data_dir: str, lines: Sequence[str] = (), start=None,
