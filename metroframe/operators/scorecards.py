@@ -50,3 +50,49 @@ def weighted_otp(reliability: DataFrame) -> DataFrame:
                  F.avg("otp_pct").alias("mean_otp_pct"),
                  F.try_divide(F.sum(F.when(both, F.col("otp_pct") * F.col("total_passengers"))),
                               F.sum(F.when(both, F.col("total_passengers")))).alias("weighted_otp_pct")))
+
+
+def station_routes_otp(stations: DataFrame, stg_otp: DataFrame, latest) -> DataFrame:
+    """Per station: latest weekday OTP over every daytime route it serves, not only the first.
+
+    Routes are exploded from the space-separated list (empty tokens dropped,
+    repeats counted once) and joined to the one weekday row per line at the
+    latest month; the per-route rows are aggregated back per station.
+    """
+    routes = (stations.select("gtfs_stop_id", F.explode(F.array_distinct(
+        F.filter(F.split(F.coalesce("daytime_routes", F.lit("")), " "), lambda r: r != ""))).alias("route")))
+    otp = (stg_otp.where((F.col("day_type") == spec.WEEKDAY) & (F.col("period") == latest))
+           .select(F.col("line_name").alias("route"), "otp_pct"))
+    per_route = routes.join(otp, "route", "left")
+    worst = F.min(F.when(F.col("otp_pct").isNotNull(), F.struct("otp_pct", "route")))
+    agg = per_route.groupBy("gtfs_stop_id").agg(
+        F.count(F.lit(1)).alias("n_routes"),
+        F.count("otp_pct").alias("n_routes_reporting"),
+        F.avg("otp_pct").alias("mean_route_otp_pct"),
+        worst.alias("_w"))
+    return (stations.select("gtfs_stop_id", "stop_name", "borough", "daytime_routes")
+            .join(agg, "gtfs_stop_id", "left")
+            .select("gtfs_stop_id", "stop_name", "borough", "daytime_routes",
+                    F.coalesce("n_routes", F.lit(0)).cast("bigint").alias("n_routes"),
+                    F.coalesce("n_routes_reporting", F.lit(0)).cast("bigint").alias("n_routes_reporting"),
+                    "mean_route_otp_pct",
+                    F.col("_w.route").alias("worst_route"), F.col("_w.otp_pct").alias("worst_route_otp_pct")))
+
+
+def cause_trend(causes: DataFrame, latest, months: int = 12) -> DataFrame:
+    """Per line and cause: delays in the trailing window against the window before it.
+
+    Trailing = the ``months`` months ending at the latest month; prior = the
+    ``months`` months before those.  change_pct is null when the prior total is 0.
+    """
+    start = F.add_months(latest, -(months - 1))
+    prior_start = F.add_months(latest, -(2 * months - 1))
+    p = F.col("period")
+    recent = (p >= start) & (p <= latest)
+    prior = (p >= prior_start) & (p < start)
+    out = (causes.where(prior | recent)
+           .groupBy("line_name", "reporting_category")
+           .agg(F.sum(F.when(recent, F.col("delays")).otherwise(0.0)).alias("recent_delays"),
+                F.sum(F.when(prior, F.col("delays")).otherwise(0.0)).alias("prior_delays")))
+    return out.withColumn("change_pct", F.try_divide((F.col("recent_delays") - F.col("prior_delays")) * 100,
+                                                     F.when(F.col("prior_delays") != 0, F.col("prior_delays"))))

@@ -206,3 +206,16 @@ def rolling_otp_series(spark: SparkSession, data_dir: str, lines: Sequence[str]
     return V.line_series(_trends(spark, data_dir, lines, start, end).withColumn("division", F.lit(None)
                                                                                 .cast("string")),
                          "rolling_3mo_otp_pct")
+
+
+def station_otp_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: latest weekday OTP over all its daytime routes (mean and worst route)."""
+    layers = Layers(spark, data_dir)
+    return SC.station_routes_otp(layers.stg_stations, layers.stg_terminal_otp, layers.latest_month("terminal_otp"))
+
+
+def delay_cause_trend_by_line(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Per line and cause: trailing-year delays against the year before."""
+    layers = Layers(spark, data_dir)
+    causes = layers.mart_delay_causes
+    return SC.cause_trend(causes, causes.agg(F.max("period")).scalar(), months)

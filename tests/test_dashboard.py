@@ -94,3 +94,48 @@ def test_recovery_lists(spark, sf001, marts):
     low = [r.recovery_pct for r in sorted((r for r in ex if r.side == "lowest"), key=lambda r: r.position)]
     high = [r.recovery_pct for r in sorted((r for r in ex if r.side == "highest"), key=lambda r: r.position)]
     assert low == sorted(pcts)[:8] and high == pcts[:8]
+
+
+def test_station_otp_by_route(spark, sf001):
+    layers = Layers(spark, sf001)
+    stg = layers.stg_terminal_otp.collect()
+    latest = max(r.period for r in stg if r.period is not None)
+    otp = {r.line_name: r.otp_pct for r in stg if r.period == latest and r.day_type == 1}
+    got = {r.gtfs_stop_id: r for r in dashboard.station_otp_by_route(spark, sf001).collect()}
+    stations = layers.stg_stations.collect()
+    assert set(got) == {s.gtfs_stop_id for s in stations}
+    for s in stations:
+        routes = list(dict.fromkeys(t for t in (s.daytime_routes or "").split(" ") if t))
+        vals = [(otp[r], r) for r in routes if r in otp]
+        g = got[s.gtfs_stop_id]
+        assert g.n_routes == len(routes) and g.n_routes_reporting == len(vals)
+        if vals:
+            assert math.isclose(g.mean_route_otp_pct, sum(v for v, _ in vals) / len(vals), rel_tol=1e-12)
+            assert (g.worst_route_otp_pct, g.worst_route) == min(vals)
+        else:
+            assert g.mean_route_otp_pct is None and g.worst_route is None
+
+
+def test_delay_cause_trend(spark, sf001, marts):
+    import datetime as dt
+    latest = max(r.period for r in marts["dc"])
+
+    def months_back(d, k):
+        idx = d.year * 12 + d.month - 1 - k
+        return dt.date(idx // 12, idx % 12 + 1, 1)
+
+    start, prior_start = months_back(latest, 11), months_back(latest, 23)
+    want = defaultdict(lambda: [0.0, 0.0])
+    for r in marts["dc"]:
+        if start <= r.period <= latest:
+            want[(r.line_name, r.reporting_category)][0] += r.delays
+        elif prior_start <= r.period < start:
+            want[(r.line_name, r.reporting_category)][1] += r.delays
+    got = {(r.line_name, r.reporting_category): r for r in dashboard.delay_cause_trend_by_line(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, (recent, prior) in want.items():
+        assert got[k].recent_delays == recent and got[k].prior_delays == prior
+        if prior:
+            assert math.isclose(got[k].change_pct, (recent - prior) * 100 / prior, rel_tol=1e-12)
+        else:
+            assert got[k].change_pct is None
