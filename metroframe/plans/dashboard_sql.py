@@ -15,6 +15,7 @@ from metroframe.operators.models_sql import (
     MART_RIDERSHIP_RECOVERY_SQL,
     MART_STATION_PERFORMANCE_SQL,
     MART_TIME_TRENDS_SQL,
+    STG_STATIONS_SQL,
     STG_TERMINAL_OTP_SQL,
 )
 
@@ -222,3 +223,61 @@ DASHBOARD_SQL = {
     "line_month_scorecard": LINE_MONTH_SCORECARD_SQL,
     "seasonal_naive_backtest": SEASONAL_NAIVE_BACKTEST_SQL,
 }
+
+DRIVERS_PANEL_SQL = f"""{_LR}
+SELECT line_name, period, otp_pct, total_passengers, wait_assessment_pct, avg_fleet_mdbf FROM lr
+WHERE otp_pct IS NOT NULL AND total_passengers IS NOT NULL AND wait_assessment_pct IS NOT NULL
+  AND avg_fleet_mdbf IS NOT NULL
+"""
+
+DRIVERS_PANEL_COUNTS_SQL = f"""{_LR}
+SELECT count(*) FILTER (WHERE otp_pct IS NOT NULL AND total_passengers IS NOT NULL
+                         AND wait_assessment_pct IS NOT NULL AND avg_fleet_mdbf IS NOT NULL) AS kept,
+       count(*) FILTER (WHERE NOT (otp_pct IS NOT NULL AND total_passengers IS NOT NULL
+                         AND wait_assessment_pct IS NOT NULL AND avg_fleet_mdbf IS NOT NULL)) AS dropped
+FROM lr
+"""
+
+LINE_OTP_SERIES_SQL = f"""{_LR}
+SELECT line_name, period, division, otp_pct AS value FROM lr
+"""
+
+ROLLING_OTP_SERIES_SQL = f"""{_TT}
+SELECT line_name, period, CAST(NULL AS VARCHAR) AS division, rolling_3mo_otp_pct AS value FROM tt
+"""
+
+STATION_OTP_BY_ROUTE_SQL = f"""WITH st AS ({STG_STATIONS_SQL}), otp AS ({STG_TERMINAL_OTP_SQL}),
+r AS (SELECT line_name AS route, otp_pct FROM otp
+      WHERE day_type = 1 AND period = (SELECT max(period) FROM otp)),
+sr AS (SELECT DISTINCT gtfs_stop_id, unnest(string_split(coalesce(daytime_routes, ''), ' ')) AS route FROM st),
+per AS (SELECT gtfs_stop_id, route, otp_pct FROM sr LEFT JOIN r USING (route) WHERE route <> ''),
+agg AS (SELECT gtfs_stop_id, count(*) AS n_routes, count(otp_pct) AS n_routes_reporting,
+               avg(otp_pct) AS mean_route_otp_pct,
+               arg_min(route, struct_pack(o := otp_pct, r := route)) FILTER (WHERE otp_pct IS NOT NULL) AS worst_route,
+               min(otp_pct) AS worst_route_otp_pct
+        FROM per GROUP BY gtfs_stop_id)
+SELECT st.gtfs_stop_id, stop_name, borough, daytime_routes, coalesce(n_routes, 0) AS n_routes,
+       coalesce(n_routes_reporting, 0) AS n_routes_reporting, mean_route_otp_pct, worst_route, worst_route_otp_pct
+FROM st LEFT JOIN agg USING (gtfs_stop_id)
+"""
+
+DELAY_CAUSE_TREND_BY_LINE_SQL = f"""{_DC},
+b AS (SELECT max(period) AS hi FROM dc)
+SELECT line_name, reporting_category,
+       sum(CASE WHEN period >= hi - INTERVAL 11 MONTH THEN delays ELSE 0.0 END) AS recent_delays,
+       sum(CASE WHEN period < hi - INTERVAL 11 MONTH THEN delays ELSE 0.0 END) AS prior_delays,
+       (sum(CASE WHEN period >= hi - INTERVAL 11 MONTH THEN delays ELSE 0.0 END)
+        - sum(CASE WHEN period < hi - INTERVAL 11 MONTH THEN delays ELSE 0.0 END)) * 100
+         / nullif(sum(CASE WHEN period < hi - INTERVAL 11 MONTH THEN delays ELSE 0.0 END), 0) AS change_pct
+FROM dc, b WHERE period >= hi - INTERVAL 23 MONTH AND period <= hi
+GROUP BY line_name, reporting_category
+"""
+
+DASHBOARD_SQL.update({
+    "drivers_panel": DRIVERS_PANEL_SQL,
+    "drivers_panel_counts": DRIVERS_PANEL_COUNTS_SQL,
+    "line_otp_series": LINE_OTP_SERIES_SQL,
+    "rolling_otp_series": ROLLING_OTP_SERIES_SQL,
+    "station_otp_by_route": STATION_OTP_BY_ROUTE_SQL,
+    "delay_cause_trend_by_line": DELAY_CAUSE_TREND_BY_LINE_SQL,
+})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from metroframe import spec
 from metroframe.operators import models_sql as MS
-from metroframe.operators.quality import ACCEPTED_VALUES_TESTS, RAW_SUITES, UNIQUE_TESTS
+from metroframe.operators.quality import ACCEPTED_VALUES_TESTS, NOT_NULL_TESTS, RAW_SUITES, UNIQUE_TESTS
 
 
 def _absent(col: str, is_double: bool) -> str:
@@ -77,3 +77,34 @@ QUALITY_SQL = {
     "test_accepted_values": TEST_ACCEPTED_VALUES_SQL,
     "test_unique_keys": TEST_UNIQUE_KEYS_SQL,
 }
+
+RAW_SUITE_SUMMARY_SQL = f"""
+WITH c AS ({"\nUNION ALL\n".join(
+    f"SELECT {i} AS ordinal, '{ch.kind}' AS kind, * FROM ({_check_sql(t, ch)})"
+    for t, checks in RAW_SUITES.items() for i, ch in enumerate(checks))})
+SELECT table_name, bool_and(success) AS success, CAST(count(*) AS INTEGER) AS n_checks,
+       coalesce(list(kind ORDER BY ordinal) FILTER (WHERE NOT success), []) AS failed_checks
+FROM c GROUP BY table_name
+"""
+
+TEST_RELATIONSHIPS_SQL = f"""
+WITH da AS ({MS.MART_DELAY_ANALYSIS_SQL}), td AS ({MS.STG_TRAINS_DELAYED_SQL}),
+lr AS ({MS.MART_LINE_RELIABILITY_SQL}), otp AS ({MS.STG_TERMINAL_OTP_SQL})
+SELECT 'mart_delay_analysis.line_name' AS test_id, line_name, period FROM da
+WHERE line_name IS NOT NULL AND line_name NOT IN (SELECT line_name FROM td WHERE line_name IS NOT NULL)
+UNION ALL
+SELECT 'mart_line_reliability.line_name', line_name, period FROM lr
+WHERE line_name IS NOT NULL AND line_name NOT IN (SELECT line_name FROM otp WHERE line_name IS NOT NULL)
+"""
+
+TEST_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}.{c}' AS test_id, '{m}' AS model, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS failed_rows, count(*) FILTER (WHERE {c} IS NULL) = 0 AS success "
+    f"FROM ({_MODEL_SQL[m]})"
+    for m, c in NOT_NULL_TESTS)
+
+QUALITY_SQL.update({
+    "raw_suite_summary": RAW_SUITE_SUMMARY_SQL,
+    "test_relationships": TEST_RELATIONSHIPS_SQL,
+    "test_not_null": TEST_NOT_NULL_SQL,
+})

@@ -8,7 +8,8 @@ from tests.rows import assert_same_rows, duck
 
 JOBS = {"raw_quality_gate": quality.raw_quality_gate, "feed_revision_audit": quality.feed_revision_audit,
         "high_water_marks": ingest.high_water_marks, "test_accepted_values": quality.test_accepted_values,
-        "test_unique_keys": quality.test_unique_keys}
+        "test_unique_keys": quality.test_unique_keys, "raw_suite_summary": quality.raw_suite_summary,
+        "test_relationships": quality.test_relationships, "test_not_null": quality.test_not_null}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

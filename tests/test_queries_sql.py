@@ -9,7 +9,8 @@ from tests.rows import assert_same_rows, duck
 JOBS = {**{n: getattr(dashboard, n) for n in dir(dashboard) if not n.startswith("_")},
         "otp_fraction_violations": quality.otp_fraction_violations,
         "ridership_otp_correlation": studies.ridership_otp_correlation,
-        "seasonal_naive_backtest": studies.seasonal_naive_backtest}
+        "seasonal_naive_backtest": studies.seasonal_naive_backtest,
+        "drivers_panel": studies.drivers_panel, "drivers_panel_counts": studies.drivers_panel_counts}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
