@@ -60,35 +60,81 @@ def _grid(lo: float, hi: float, k: int) -> np.ndarray:
     return np.linspace(lo, hi, k)
 
 
-def _sse_and_state(y: np.ndarray, alpha, beta, gamma, season: int):
-    """One-step-ahead SSE and final state for arrays of parameters (vectorised)."""
+def _affine_run(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray, season: int):
+    """Run the additive recursion with every state kept as an affine function of the initial state.
+
+    For fixed smoothing weights the one-step predictions are affine in the
+    initial state x0 = (level, trend, s_0 .. s_{m-1}): pred = c + A x0.  The
+    recursion is evaluated for all P weight triples at once.  Returns c (P, T),
+    A (P, T, k) and the final states in the same affine form.
+    """
+    m, p, n = season, alpha.shape[0], len(y)
+    k = m + 2
+    lc, tc = np.zeros(p), np.zeros(p)
+    la, ta = np.zeros((p, k)), np.zeros((p, k))
+    la[:, 0], ta[:, 1] = 1.0, 1.0
+    sc, sa = np.zeros((p, m)), np.zeros((p, m, k))
+    for i in range(m):
+        sa[:, i, 2 + i] = 1.0
+    pc, pa = np.zeros((p, n)), np.zeros((p, n, k))
+    a, b, g = alpha[:, None], beta[:, None], gamma[:, None]
+    for t in range(n):
+        i = t % m
+        pc[:, t] = lc + tc + sc[:, i]
+        pa[:, t, :] = la + ta + sa[:, i, :]
+        nlc = alpha * (y[t] - sc[:, i]) + (1 - alpha) * (lc + tc)
+        nla = -a * sa[:, i, :] + (1 - a) * (la + ta)
+        tc, ta = beta * (nlc - lc) + (1 - beta) * tc, b * (nla - la) + (1 - b) * ta
+        sc[:, i] = gamma * (y[t] - nlc) + (1 - gamma) * sc[:, i]
+        sa[:, i, :] = -g * nla + (1 - g) * sa[:, i, :]
+        lc, la = nlc, nla
+    return pc, pa, (lc, la, tc, ta, sc, sa)
+
+
+def _profile_fit(y: np.ndarray, alpha, beta, gamma, season: int):
+    """SSE with the least-squares initial state for each weight triple, and that state."""
+    pc, pa, final = _affine_run(y, alpha, beta, gamma, season)
+    r = y[None, :] - pc
+    ata = np.einsum("ptk,ptl->pkl", pa, pa)
+    atr = np.einsum("ptk,pt->pk", pa, r)
+    x0 = np.einsum("pkl,pl->pk", np.linalg.pinv(ata), atr)
+    resid = r - np.einsum("ptk,pk->pt", pa, x0)
+    return (resid * resid).sum(axis=1), x0, final
+
+
+def _heuristic_sse(y: np.ndarray, alpha, beta, gamma, season: int) -> np.ndarray:
+    """One-step-ahead SSE for each weight triple from a simple initial state.
+
+    Level = mean of the first season, trend = change of the seasonal means per
+    step, seasonals = first season minus its mean.
+    """
     m = season
     level0 = y[:m].mean()
-    trend0 = (y[m:2 * m].mean() - y[:m].mean()) / m
-    seas0 = y[:m] - level0
     p = alpha.shape[0]
     level = np.full(p, level0)
-    trend = np.full(p, trend0)
-    seas = np.tile(seas0, (p, 1))
+    trend = np.full(p, (y[m:2 * m].mean() - level0) / m)
+    seas = np.tile(y[:m] - level0, (p, 1))
     sse = np.zeros(p)
     for t in range(len(y)):
-        s_idx = t % m
-        pred = level + trend + seas[:, s_idx]
-        err = y[t] - pred
+        i = t % m
+        err = y[t] - (level + trend + seas[:, i])
         sse += err * err
-        new_level = alpha * (y[t] - seas[:, s_idx]) + (1 - alpha) * (level + trend)
+        new_level = alpha * (y[t] - seas[:, i]) + (1 - alpha) * (level + trend)
         trend = beta * (new_level - level) + (1 - beta) * trend
-        seas[:, s_idx] = gamma * (y[t] - new_level) + (1 - gamma) * seas[:, s_idx]
+        seas[:, i] = gamma * (y[t] - new_level) + (1 - gamma) * seas[:, i]
         level = new_level
-    return sse, level, trend, seas
+    return sse
 
 
-def fit_holt_winters(y: np.ndarray, season: int = SEASON):
+def fit_holt_winters(y: np.ndarray, season: int = SEASON, refine: int = 16):
     """Fit additive-trend, additive-season smoothing; returns a forecast function.
 
-    Parameters are chosen by a coarse grid then a fine grid around the best
-    point (alpha, beta in (0, 1), gamma in (0, 1 - alpha)).  Raises ValueError
-    when the series is too short or not finite.
+    The smoothing weights (alpha, beta in (0, 1), gamma in (0, 1 - alpha)) are
+    searched on three rounds of a shrinking grid with a simple initial state.
+    The ``refine`` best candidates of the last round then get their
+    least-squares initial level, trend and seasonals, and the candidate with
+    the least one-step-ahead SSE wins.  Raises ValueError when the series is
+    too short or not finite.
     """
     y = np.asarray(y, dtype=float)
     if len(y) < 2 * season or not np.all(np.isfinite(y)):
@@ -100,18 +146,23 @@ def fit_holt_winters(y: np.ndarray, season: int = SEASON):
         a, b, g = (v.ravel() for v in np.meshgrid(*axes, indexing="ij"))
         ok = g <= 1 - a
         a, b, g = a[ok], b[ok], g[ok]
-        sse, *_ = _sse_and_state(y, a, b, g, season)
-        i = int(np.argmin(sse))
+        sse = _heuristic_sse(y, a, b, g, season)
+        i = int(np.nanargmin(sse))
         if best is None or sse[i] < best[0]:
             best = (float(sse[i]), float(a[i]), float(b[i]), float(g[i]))
         centre = best[1:]
         width /= 4
-    _, alpha, beta, gamma = best
-    _, level, trend, seas = _sse_and_state(y, np.array([alpha]), np.array([beta]), np.array([gamma]), season)
+    top = np.argsort(sse)[:refine]
+    cand = (np.append(a[top], best[1]), np.append(b[top], best[2]), np.append(g[top], best[3]))
+    psse, x0, (lc, la, tc, ta, sc, sa) = _profile_fit(y, *cand, season)
+    j = int(np.nanargmin(psse))
+    level = lc[j] + la[j] @ x0[j]
+    trend = tc[j] + ta[j] @ x0[j]
+    seas = sc[j] + sa[j] @ x0[j]
     n = len(y)
 
     def forecast(h: int) -> np.ndarray:
-        return np.array([level[0] + k * trend[0] + seas[0, (n + k - 1) % season] for k in range(1, h + 1)])
+        return np.array([level + k * trend + seas[(n + k - 1) % season] for k in range(1, h + 1)])
 
     return forecast
 

@@ -246,3 +246,11 @@ def test_ingest_all_isolates_a_failing_feed(spark, tmp_path):
     assert status == {"unknown_feed": ("failed", 0), "terminal_otp": ("ok", 1)}
     assert not report.ok
     assert store.read("terminal_otp").count() == 1
+
+
+def test_holt_winters_exact_on_noiseless_series():
+    import numpy as np
+    t = np.arange(48)
+    y = 50 + 0.5 * t + 10 * np.sin(2 * np.pi * t / 12)
+    fc = FC.fit_holt_winters(y[:-6])(6)
+    assert np.allclose(fc, y[-6:], atol=1e-6)
