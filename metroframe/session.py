@@ -36,11 +36,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for materialised intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset (a
-    local session) a fresh local folder is created and registered.
+    It is the cluster's ``spark.checkpoint.dir``.  Only a local session without
+    it gets a fresh local folder; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder: intermediate tables and "
+                               "checkpoints must survive the loss of any machine")
         root = tempfile.mkdtemp(prefix="metroframe-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
