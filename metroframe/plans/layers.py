@@ -14,6 +14,7 @@ from metroframe import spec
 from metroframe.functions import exprs as X
 from metroframe.operators import marts as M
 from metroframe.operators import staging as S
+from metroframe.session import work_root
 from metroframe.sources.tables import read_raw, table_path
 
 
@@ -95,6 +96,20 @@ class Layers:
     def mart_ridership_recovery(self) -> DataFrame:
         return M.ridership_recovery(self.stg_station_ridership, latest=self.latest_month("station_ridership"))
 
+    def materialise(self) -> "Layers":
+        """Checkpoint every staged table, then every mart built on them.
+
+        Reliable checkpoints in the shared work folder: each model is computed
+        once and later readers (the model tests read each model several times)
+        scan a lineage-free table.  Returns self.
+        """
+        work_root(self.spark)
+        for name in STAGING_TABLES:
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        for name in MART_TABLES:
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        return self
+
     def get(self, name: str) -> DataFrame:
         """A staged table or mart by its name."""
         if name not in STAGED_AND_MARTS:

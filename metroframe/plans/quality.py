@@ -43,8 +43,11 @@ def _models(layers: Layers) -> dict[str, DataFrame]:
 
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 53 declared tests on staged tables and marts with their failure counts."""
-    return Q.model_test_results(_models(Layers(spark, data_dir)))
+    """All 53 declared tests on staged tables and marts with their failure counts.
+
+    Every model is read by several tests, so each is materialised once first.
+    """
+    return Q.model_test_results(_models(Layers(spark, data_dir).materialise()))
 
 
 def test_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
