@@ -136,3 +136,53 @@ def test_published_documents_round_trip(spark, sf001, tmp_path):
     assert sections == {"driver", "forecast", "anomaly"}
     assert sum(1 for r in rows if r.section == "anomaly") <= 12
     assert studies.insights(spark, str(tmp_path / "missing")).count() == 0
+
+
+def test_backtest_summary_is_macro_mean(spark, sf001):
+    per_line = studies.holt_winters_backtest(spark, sf001).collect()
+    s = studies.forecast_backtest_summary(spark, sf001).first()
+    assert s.n_lines == len(per_line)
+    for col in ("hw_mae", "hw_rmse", "naive_mae", "naive_rmse"):
+        assert math.isclose(getattr(s, col), np.mean([getattr(r, col) for r in per_line]), rel_tol=1e-12)
+    assert s.hw_wins == sum(r.hw_mae < r.naive_mae for r in per_line)
+    naive = {r.line_name: r for r in studies.seasonal_naive_backtest(spark, sf001).collect()}
+    for r in per_line:
+        assert math.isclose(r.naive_mae, naive[r.line_name].naive_mae, rel_tol=1e-12)
+
+
+def test_forward_forecast_refits_the_chosen_line(spark, sf001):
+    series = _series(spark, sf001)
+    eligible = sorted(line for line, xs in series.items() if len(xs) >= 33)
+    chosen = "7" if "7" in eligible else eligible[0]
+    rows = sorted(studies.forward_forecast(spark, sf001).collect(), key=lambda r: r.horizon)
+    assert {r.line_name for r in rows} == {chosen} and [r.horizon for r in rows] == list(range(1, 7))
+    expected = FC.fit_holt_winters(np.array(series[chosen]))(6)
+    assert [r.forecast_otp_pct for r in rows] == [round(float(v), 1) for v in expected]
+    assert len({r.month for r in rows}) == 6
+
+
+def test_approximate_robust_z_within_rank_error(spark, sf001):
+    rows = dashboard.otp_robust_z_approx(spark, sf001).collect()
+    by_line = defaultdict(list)
+    for r in rows:
+        by_line[r.line_name].append(r)
+    for line, rs in by_line.items():
+        xs = sorted(r.otp_pct for r in rs)
+        n = len(xs)
+        m = rs[0].median_otp
+        assert all(r.median_otp == m for r in rs)
+        ranks = [i + 1 for i, v in enumerate(xs) if v == m]
+        assert ranks and min(abs(k - (n + 1) / 2) for k in ranks) <= 0.01 * n + 1
+
+
+def test_model_tests_agree_with_single_tests(spark, sf001):
+    from metroframe.plans import quality
+    all_tests = {(r.test_type, r.test_id): r.failures for r in quality.model_tests(spark, sf001).collect()}
+    assert len(all_tests) == 53
+    for r in quality.test_not_null(spark, sf001).collect():
+        assert all_tests[("not_null", r.test_id)] == r.failed_rows
+    for r in quality.test_unique_keys(spark, sf001).collect():
+        assert all_tests[("unique", f"{r.model}.{r.key_expr}")] == r.duplicate_keys
+    for r in quality.test_accepted_values(spark, sf001).collect():
+        assert all_tests[("accepted_values", r.test_id)] == r.failed_rows
+    assert all_tests[("singular", "assert_valid_otp_fraction")] == quality.otp_fraction_violations(spark, sf001).count()
