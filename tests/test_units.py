@@ -5,7 +5,6 @@ import json
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from metroframe import spec
 from metroframe.functions import exprs as X
@@ -136,9 +135,9 @@ def test_delay_analysis_zero_previous_and_ties(spark):
 
 def test_round_half_up(spark):
     df = spark.createDataFrame([(1.005,), (0.125,), (-93.75,), (2.5,)], "x double")
-    got = [r[0] for r in df.select(X.round_half_up("x", 2), X.round_half_up("x", 1),
-                                   X.round_half_up("x", 0)).collect()]
-    assert got == [1.01, 0.13, -93.75, 2.5]
+    got = [tuple(r) for r in df.select(X.round_half_up("x", 2), X.round_half_up("x", 1),
+                                       X.round_half_up("x", 0)).collect()]
+    assert got == [(1.01, 1.0, 1.0), (0.13, 0.1, 0.0), (-93.75, -93.8, -94.0), (2.5, 2.5, 3.0)]
 
 
 def _mart(spark, values, line="L"):
