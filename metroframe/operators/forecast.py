@@ -5,10 +5,11 @@ positions count, gaps are not filled.  Lines with fewer than 33 points (12 for
 the season, 9 backtest steps, 12 for the naive lag) are left out.
 
 The seasonal-naive backtest is plain window arithmetic.  Holt-Winters needs an
-iterative fit, so it runs as a grouped pandas job: every (line, step) pair is
-one group holding the training prefix plus the value to predict, which gives
-lines x 9 independent tasks.  The fit is a vectorised grid search of the three
-smoothing weights for the least one-step-ahead squared error.
+iterative fit, so it runs as a grouped pandas job with one group per line (a
+line's series has one row per month, so a group stays small whatever the raw
+volume); the nine rolling-origin fits run inside the group.  The fit is a
+vectorised grid search of the three smoothing weights with least-squares
+initial states.
 """
 
 from __future__ import annotations
@@ -177,30 +178,33 @@ BACKTEST_SCHEMA = T.StructType([
 ])
 
 
-def _backtest_one(pdf: pd.DataFrame) -> pd.DataFrame:
+def _backtest_line(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rolling-origin one-step forecasts over the last BACKTEST_STEPS points of one line."""
     pdf = pdf.sort_values("pos")
     values = pdf["x"].to_numpy(dtype=float)
-    train, truth = values[:-1], float(values[-1])
-    naive = float(train[-SEASON])
-    try:
-        pred = float(fit_holt_winters(train)(1)[0])
-        ok = bool(np.isfinite(pred))
-    except (ValueError, np.linalg.LinAlgError, FloatingPointError):
-        pred, ok = naive, False
-    if not ok:
-        pred = naive
-    return pd.DataFrame([{"line_name": pdf["line_name"].iloc[0], "step": int(pdf["step"].iloc[0]),
-                          "truth": truth, "hw_pred": pred, "naive_pred": naive, "fit_ok": ok}])
-
-
-def holt_winters_steps(series_df: DataFrame, steps: int = BACKTEST_STEPS,
-                       min_points: int = MIN_POINTS) -> DataFrame:
-    """Rolling-origin one-step forecasts: one row per (line, step)."""
-    s = eligible(series_df, min_points)
-    exploded = (s.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
-                .where(F.col("pos") <= F.col("n") - F.col("step") + 1)
-                .select("line_name", "step", "pos", "x"))
-    return exploded.groupBy("line_name", "step").applyInPandas(_backtest_one, BACKTEST_SCHEMA)
+    n = len(values)
+    rows = []
+    for step in range(1, BACKTEST_STEPS + 1):
+        train, truth = values[: n - step], float(values[n - step])
+        naive = float(train[-SEASON])
+        try:
+            pred = float(fit_holt_winters(train)(1)[0])
+            ok = bool(np.isfinite(pred))
+        except (ValueError, np.linalg.LinAlgError, FloatingPointError):
+            pred, ok = naive, False
+        rows.append({"line_name": pdf["line_name"].iloc[0], "step": step, "truth": truth,
+                     "hw_pred": pred if ok else naive, "naive_pred": naive, "fit_ok": ok})
+    return pd.DataFrame(rows, columns=[f.name for f in BACKTEST_SCHEMA.fields])
+
+
+def holt_winters_steps(series_df: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+    """Rolling-origin one-step forecasts: one row per (line, step).
+
+    One group per line holds the line's positioned series (one row per month),
+    and the nine expanding-window fits run inside it.
+    """
+    s = eligible(series_df, min_points).select("line_name", "pos", "x")
+    return s.groupBy("line_name").applyInPandas(_backtest_line, BACKTEST_SCHEMA)
 
 
 def holt_winters_backtest(steps_df: DataFrame) -> DataFrame:
