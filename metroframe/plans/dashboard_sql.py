@@ -2,8 +2,8 @@
 
 Written for DuckDB over the raw feeds registered as views; each query builds
 on the model SQL so it restates the whole chain independently of the
-DataFrame code.  Queries with several equally valid answers (ties left open)
-have no entry here.
+DataFrame code.  Where a query's definition leaves ties open, the statement
+fixes the tiebreak the DataFrame code uses.
 """
 
 from __future__ import annotations
@@ -281,3 +281,73 @@ DASHBOARD_SQL.update({
     "station_otp_by_route": STATION_OTP_BY_ROUTE_SQL,
     "delay_cause_trend_by_line": DELAY_CAUSE_TREND_BY_LINE_SQL,
 })
+
+# The next queries leave ties open in their definition; these statements fix the same tiebreaks the
+# DataFrame code uses (line name, division, complex id), so they state exactly what the jobs return.
+
+KPI_SNAPSHOT_SQL = f"""{_LR},
+l AS (SELECT * FROM lr WHERE period = (SELECT max(period) FROM lr))
+SELECT max(period) AS latest_period, avg(otp_pct) AS avg_otp_pct, avg(line_health_score) AS avg_health_score,
+       coalesce(sum(total_passengers), 0.0) AS total_passengers,
+       arg_min(line_name, struct_pack(n := otp_pct IS NULL, o := otp_pct, l := line_name)) AS worst_line,
+       min(otp_pct) AS worst_otp_pct
+FROM l HAVING count(*) > 0
+"""
+
+LINE_RANKING_LATEST_SQL = f"""{_LR},
+l AS (SELECT * FROM lr WHERE period = (SELECT max(period) FROM lr))
+SELECT line_name, division,
+       CAST(row_number() OVER (ORDER BY otp_pct ASC NULLS LAST, line_name, division) AS INTEGER) AS ranking,
+       otp_pct, line_health_score, reliability_tier,
+       (SELECT count(DISTINCT line_name) FROM l) AS lines_in_view, (SELECT max(otp_pct) FROM l) AS best_otp_pct
+FROM l
+"""
+
+LATEST_MONTH_DETAIL_SQL = f"""{_LR},
+l AS (SELECT * FROM lr WHERE period = (SELECT max(period) FROM lr))
+SELECT CAST(row_number() OVER (ORDER BY line_health_score DESC NULLS LAST, line_name, division) AS INTEGER)
+         AS position,
+       line_name, division, otp_pct, wait_assessment_pct, cjt_pct, line_health_score, reliability_tier
+FROM l
+"""
+
+RECOVERY_TOP_BOTTOM_SQL = f"""{_RR},
+t AS (SELECT * FROM rr ORDER BY recovery_pct DESC NULLS LAST, station_complex_id LIMIT 5),
+b AS (SELECT * FROM rr ORDER BY recovery_pct ASC NULLS LAST, station_complex_id LIMIT 5)
+SELECT 'top' AS list,
+       CAST(row_number() OVER (ORDER BY recovery_pct DESC, station_complex_id) AS INTEGER) AS position,
+       station_complex_id, station_complex, borough, recovery_pct FROM t
+UNION ALL
+SELECT 'bottom', CAST(row_number() OVER (ORDER BY recovery_pct DESC, station_complex_id DESC) AS INTEGER),
+       station_complex_id, station_complex, borough, recovery_pct FROM b
+"""
+
+RECOVERY_EXTREMES_SQL = f"""{_RR},
+lo AS (SELECT * FROM rr ORDER BY recovery_pct ASC NULLS LAST, station_complex_id LIMIT 8),
+hi AS (SELECT * FROM rr ORDER BY recovery_pct DESC NULLS LAST, station_complex_id LIMIT 8)
+SELECT 'lowest' AS side,
+       CAST(row_number() OVER (ORDER BY recovery_pct ASC, station_complex_id) AS INTEGER) AS position,
+       station_complex_id, station_complex, borough, recovery_pct, recovery_tier FROM lo
+UNION ALL
+SELECT 'highest', CAST(row_number() OVER (ORDER BY recovery_pct DESC, station_complex_id) AS INTEGER),
+       station_complex_id, station_complex, borough, recovery_pct, recovery_tier FROM hi
+"""
+
+CAUSE_TOTALS_SQL = f"""{_DC},
+p AS (SELECT reporting_category, sum(delays) AS delays FROM dc GROUP BY reporting_category),
+s AS (SELECT sum(delays) AS g, count(*) AS n, arg_max(reporting_category, struct_pack(d := delays,
+             c := reporting_category)) AS top FROM p)
+SELECT reporting_category, replace(reporting_category, ' & Equipment', '') AS short_name, delays,
+       {_rnd('delays * 100 / nullif(g, 0)', 1)} AS pct, reporting_category = top AS is_biggest,
+       g AS grand_total, n AS n_categories
+FROM p, s
+"""
+
+DASHBOARD_SQL.update({
+    "kpi_snapshot": KPI_SNAPSHOT_SQL,
+    "line_ranking_latest": LINE_RANKING_LATEST_SQL,
+    "latest_month_detail": LATEST_MONTH_DETAIL_SQL,
+    "recovery_top_bottom": RECOVERY_TOP_BOTTOM_SQL,
+    "recovery_extremes": RECOVERY_EXTREMES_SQL,
+    "cause_totals": CAUSE_TOTALS_SQL,
+})
