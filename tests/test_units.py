@@ -253,3 +253,28 @@ def test_holt_winters_exact_on_noiseless_series():
     y = 50 + 0.5 * t + 10 * np.sin(2 * np.pi * t / 12)
     fc = FC.fit_holt_winters(y[:-6])(6)
     assert np.allclose(fc, y[-6:], atol=1e-6)
+
+
+def test_stations_load_replaces_the_dimension(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+
+    def stop(rid, stop_id, lat):
+        return (rid, "stations", "csv", "s.csv", rid,
+                {"Gtfs Stop Id": stop_id, "Gtfs Latitude": lat, "Gtfs Longitude": "-73.9", "Ada": "1"})
+
+    first = ingest_feed(spark, landed(spark, [stop(0, "A1", "40.1"), stop(1, "B2", "40.2")]), store, "stations")
+    assert first.rows_loaded == 2 and store.read("stations").count() == 2
+    second = ingest_feed(spark, landed(spark, [stop(0, "C3", "40.3"), stop(1, "C3", "40.4")]), store, "stations")
+    assert (second.rows_fetched, second.rows_loaded, second.rows_skipped) == (2, 1, 1)
+    rows = store.read("stations").collect()
+    assert [(r.gtfs_stop_id, r.gtfs_latitude) for r in rows] == [("C3", 40.3)]
+
+
+def test_enforce_gate_raises_on_failed_check(spark):
+    from metroframe.plans.quality import enforce_gate
+    ok = spark.createDataFrame([("t.not_null.x", "t", 0, True)], "check_id string, table_name string, "
+                                                                 "failed_rows bigint, success boolean")
+    assert enforce_gate(ok) is ok
+    bad = spark.createDataFrame([("t.not_null.x", "t", 3, False)], ok.schema)
+    with pytest.raises(Q.QualityGateError):
+        enforce_gate(bad)
