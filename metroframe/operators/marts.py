@@ -188,24 +188,26 @@ def ridership_recovery(stg_ridership: DataFrame, baseline_year: int = 2019, mont
                        floors=spec.RECOVERY_FLOORS, latest=None) -> DataFrame:
     """Per station complex: baseline-year mean ridership against the trailing-window mean.
 
-    Both sides are aggregated by complex id (partial aggregation absorbs the
-    catch-all complex that holds many rows per month) and joined on the same
-    hash partitioning, so the join adds no shuffle.
+    One scan and one aggregate by complex id computes both means with
+    conditional averages (partial aggregation absorbs the catch-all complex
+    that holds many rows per month), so no join is needed: a complex (null ids
+    are not complexes) is kept when it has rows in both windows and a positive
+    baseline.
     """
-    base = (stg_ridership.where(F.col("period_year") == baseline_year)
+    latest = latest if latest is not None else latest_period(stg_ridership)
+    in_base = F.col("period_year") == baseline_year
+    in_recent = F.col("period") >= F.add_months(latest, -months)
+    both = (stg_ridership.where((in_base | in_recent) & F.col("station_complex_id").isNotNull())
             .groupBy("station_complex_id")
-            .agg(F.avg("ridership").alias("b"),
-                 F.max("station_complex").alias("station_complex"),
-                 F.max("borough").alias("borough")))
-    recent = (trailing_window(stg_ridership, months, latest)
-              .groupBy("station_complex_id")
-              .agg(F.avg("ridership").alias("r"),
-                   F.max("latitude").alias("latitude"),
-                   F.max("longitude").alias("longitude")))
+            .agg(F.avg(F.when(in_base, F.col("ridership"))).alias("b"),
+                 F.avg(F.when(in_recent, F.col("ridership"))).alias("r"),
+                 F.max(F.when(in_base, F.col("station_complex"))).alias("station_complex"),
+                 F.max(F.when(in_base, F.col("borough"))).alias("borough"),
+                 F.max(F.when(in_recent, F.col("latitude"))).alias("latitude"),
+                 F.max(F.when(in_recent, F.col("longitude"))).alias("longitude")))
     ratio = F.col("r") / F.col("b")
     return (
-        base.join(recent, "station_complex_id", "inner")
-        .where(F.col("b") > 0)
+        both.where(F.col("b").isNotNull() & F.col("r").isNotNull() & (F.col("b") > 0))
         .select(
             "station_complex_id", "station_complex", "borough", "latitude", "longitude",
             X.round_half_up("b", 0).alias("baseline_2019"),

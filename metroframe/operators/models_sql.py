@@ -9,6 +9,8 @@ counts, so half-up rounding of ties agrees with the DataFrame code.
 
 from __future__ import annotations
 
+from metroframe.operators.staging import MART_COLUMNS
+
 
 _COLUMNS = {
     "terminal_otp": "month, division, line, day_type, num_on_time_trips, num_sched_trips, "
@@ -29,11 +31,12 @@ _COLUMNS = {
 }
 
 
-def _latest(table: str, key: str, keep: str, tiebreak: str) -> str:
-    """Latest load per key; equal load times settled by the tiebreak, then all other columns."""
+def _latest(table: str, key: str, keep: str, tiebreak: str, rest=None) -> str:
+    """Latest load per key; equal load times settled by the tiebreak, then ``rest`` (default: all columns)."""
     keys = [k.strip() for k in key.split(",")]
     first = [t.strip() for t in tiebreak.split(",")]
-    rest = [c.strip() for c in _COLUMNS[table].split(",") if c.strip() not in keys + first]
+    others = rest if rest is not None else [c.strip() for c in _COLUMNS[table].split(",")]
+    rest = [c for c in others if c not in keys + first]
     order = ", ".join(f"{c} DESC NULLS LAST" for c in first + rest)
     return (f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
             f"ORDER BY _loaded_at DESC NULLS LAST, {order}) AS rn "
@@ -53,50 +56,75 @@ def _rnd(expr: str, digits: int) -> str:
     return f"CAST(round(CAST({expr} AS DECIMAL(38,10)), {digits}) AS DOUBLE)"
 
 
-STG_TERMINAL_OTP_SQL = f"""
+def stg_terminal_otp_sql(rest=None) -> str:
+    return f"""
 SELECT line AS line_name, division, {_PARTS}, day_type, {_LABEL},
        num_on_time_trips, num_sched_trips,
        terminal_on_time_performance AS otp_fraction,
        {_rnd('terminal_on_time_performance * 100', 2)} AS otp_pct
 FROM {_latest('terminal_otp', 'line, month, day_type', _present('terminal_on_time_performance'),
-              'terminal_on_time_performance')}
+              'terminal_on_time_performance', rest=rest)}
 """
 
-STG_CUSTOMER_JOURNEY_SQL = f"""
+
+STG_TERMINAL_OTP_SQL = stg_terminal_otp_sql()
+
+def stg_customer_journey_sql(rest=None) -> str:
+    return f"""
 SELECT line AS line_name, division, {_PARTS}, period AS time_period, num_passengers,
        additional_platform_time, additional_train_time, total_apt, total_att, over_five_mins,
        over_five_mins_perc, customer_journey_time AS cjt_fraction,
        {_rnd('customer_journey_time * 100', 2)} AS cjt_pct
 FROM {_latest('customer_journey', 'line, month, period', _present('customer_journey_time'),
-              'customer_journey_time')}
+              'customer_journey_time', rest=rest)}
 """
 
-STG_TRAINS_DELAYED_SQL = f"""
+
+STG_CUSTOMER_JOURNEY_SQL = stg_customer_journey_sql()
+
+def stg_trains_delayed_sql(rest=None) -> str:
+    return f"""
 SELECT line AS line_name, division, {_PARTS}, day_type, {_LABEL}, reporting_category,
        CASE WHEN delays IS NULL OR isnan(delays) THEN 0.0 ELSE delays END AS delays
-FROM {_latest('trains_delayed', 'line, month, day_type, reporting_category', 'line IS NOT NULL', 'delays')}
+FROM {_latest('trains_delayed', 'line, month, day_type, reporting_category', 'line IS NOT NULL', 'delays', rest=rest)}
 """
 
-STG_WAIT_ASSESSMENT_SQL = f"""
+
+STG_TRAINS_DELAYED_SQL = stg_trains_delayed_sql()
+
+def stg_wait_assessment_sql(rest=None) -> str:
+    return f"""
 SELECT line AS line_name, division, {_PARTS}, day_type, {_LABEL}, period AS time_period,
        num_timepoints_passing_wait_assessment, num_sched_timepoints,
        wait_assessment AS wait_assessment_fraction,
        {_rnd('wait_assessment * 100', 2)} AS wait_assessment_pct
-FROM {_latest('wait_assessment', 'line, month, day_type, period', _present('wait_assessment'), 'wait_assessment')}
+FROM {_latest('wait_assessment', 'line, month, day_type, period', _present('wait_assessment'), 'wait_assessment', rest=rest)}
 """
 
-STG_MDBF_SQL = f"""
+
+STG_WAIT_ASSESSMENT_SQL = stg_wait_assessment_sql()
+
+def stg_mdbf_sql(rest=None) -> str:
+    return f"""
 SELECT car_class, division, {_PARTS}, total_miles, number_of_failures, number_of_cars, mdbf,
        _12_month_average_mdbf AS mdbf_12mo_avg
-FROM {_latest('mdbf', 'car_class, month', _present('mdbf'), 'mdbf')}
+FROM {_latest('mdbf', 'car_class, month', _present('mdbf'), 'mdbf', rest=rest)}
 """
 
-STG_STATION_RIDERSHIP_SQL = f"""
+
+STG_MDBF_SQL = stg_mdbf_sql()
+
+def stg_station_ridership_sql(rest=None) -> str:
+    return f"""
 SELECT station_complex_id, station_complex, borough, {_PARTS}, ridership, transfers, latitude, longitude
-FROM {_latest('station_ridership', 'station_complex_id, month', _present('ridership'), 'ridership')}
+FROM {_latest('station_ridership', 'station_complex_id, month', _present('ridership'), 'ridership', rest=rest)}
 """
 
-STG_STATIONS_SQL = f"""
+
+STG_STATION_RIDERSHIP_SQL = stg_station_ridership_sql()
+
+def stg_stations_sql(rest=None) -> str:
+    return f"""
 SELECT gtfs_stop_id, station_id, complex_id, division, stop_name, borough AS borough_code,
        CASE borough WHEN 'M' THEN 'Manhattan' WHEN 'Bk' THEN 'Brooklyn' WHEN 'Bx' THEN 'Bronx'
                     WHEN 'Q' THEN 'Queens' WHEN 'SI' THEN 'Staten Island' ELSE borough END AS borough,
@@ -104,10 +132,13 @@ SELECT gtfs_stop_id, station_id, complex_id, division, stop_name, borough AS bor
        gtfs_latitude AS latitude, gtfs_longitude AS longitude,
        CASE WHEN regexp_full_match(ada, '[0-9]+') THEN TRY_CAST(ada AS BIGINT) END AS ada
 FROM {_latest('stations', 'gtfs_stop_id', 'gtfs_latitude IS NOT NULL AND gtfs_longitude IS NOT NULL',
-              'gtfs_latitude, gtfs_longitude')}
+              'gtfs_latitude, gtfs_longitude', rest=rest)}
 """
 
 
+STG_STATIONS_SQL = stg_stations_sql()
+
+
 def _mean2(c: str) -> str:
     """Exact mean of a two-decimal column as a double."""
     return f"(sum(CAST({c} AS DECIMAL(24,2))) / count({c}))"
@@ -115,8 +146,18 @@ def _mean2(c: str) -> str:
 
 _YM = "CAST(year(period) AS INTEGER) AS period_year, CAST(month(period) AS INTEGER) AS period_month"
 
+# Staged inputs of the marts: load-time ties settled on the columns the marts read (as the DataFrame
+# code does), so the marts repeat exactly.
+_MART_STG_TERMINAL_OTP = stg_terminal_otp_sql(list(MART_COLUMNS["terminal_otp"]))
+_MART_STG_CUSTOMER_JOURNEY = stg_customer_journey_sql(list(MART_COLUMNS["customer_journey"]))
+_MART_STG_TRAINS_DELAYED = stg_trains_delayed_sql(list(MART_COLUMNS["trains_delayed"]))
+_MART_STG_WAIT_ASSESSMENT = stg_wait_assessment_sql(list(MART_COLUMNS["wait_assessment"]))
+_MART_STG_MDBF = stg_mdbf_sql(list(MART_COLUMNS["mdbf"]))
+_MART_STG_STATION_RIDERSHIP = stg_station_ridership_sql(list(MART_COLUMNS["station_ridership"]))
+_MART_STG_STATIONS = stg_stations_sql(list(MART_COLUMNS["stations"]))
+
 MART_DELAY_ANALYSIS_SQL = f"""
-WITH stg AS ({STG_TRAINS_DELAYED_SQL}),
+WITH stg AS ({_MART_STG_TRAINS_DELAYED}),
 totals AS (SELECT line_name, period, sum(delays) AS total_delays FROM stg GROUP BY line_name, period),
 w AS (
   SELECT *,
@@ -134,7 +175,7 @@ FROM w
 """
 
 MART_DELAY_CAUSES_SQL = f"""
-WITH stg AS ({STG_TRAINS_DELAYED_SQL}),
+WITH stg AS ({_MART_STG_TRAINS_DELAYED}),
 base AS (SELECT line_name, period, reporting_category, sum(delays) AS delays
          FROM stg GROUP BY line_name, period, reporting_category),
 w AS (SELECT *,
@@ -151,10 +192,10 @@ FROM w WHERE period IS NOT NULL AND reporting_category IS NOT NULL
 _DEC = "DECIMAL(38,12)"
 
 MART_LINE_RELIABILITY_SQL = f"""
-WITH otp AS ({STG_TERMINAL_OTP_SQL}),
-wa AS ({STG_WAIT_ASSESSMENT_SQL}),
-cj AS ({STG_CUSTOMER_JOURNEY_SQL}),
-fleet_stg AS ({STG_MDBF_SQL}),
+WITH otp AS ({_MART_STG_TERMINAL_OTP}),
+wa AS ({_MART_STG_WAIT_ASSESSMENT}),
+cj AS ({_MART_STG_CUSTOMER_JOURNEY}),
+fleet_stg AS ({_MART_STG_MDBF}),
 o AS (SELECT line_name, period, division, {_mean2('otp_pct')} AS o
       FROM otp WHERE day_type = 1 GROUP BY line_name, period, division),
 w AS (SELECT line_name, period, {_mean2('wait_assessment_pct')} AS w
@@ -177,8 +218,8 @@ LEFT JOIN f ON o.division = f.fdiv AND o.period = f.fperiod
 """
 
 MART_TIME_TRENDS_SQL = f"""
-WITH otp AS ({STG_TERMINAL_OTP_SQL}),
-cj AS ({STG_CUSTOMER_JOURNEY_SQL}),
+WITH otp AS ({_MART_STG_TERMINAL_OTP}),
+cj AS ({_MART_STG_CUSTOMER_JOURNEY}),
 t AS (SELECT line_name, period,
         sum(CASE WHEN day_type = 1 THEN CAST(otp_pct AS DECIMAL(24,2)) END)
           / count(CASE WHEN day_type = 1 THEN otp_pct END) AS wk,
@@ -205,9 +246,9 @@ FROM r LEFT JOIN c USING (line_name, period)
 """
 
 MART_STATION_PERFORMANCE_SQL = f"""
-WITH st AS ({STG_STATIONS_SQL}),
-otp AS ({STG_TERMINAL_OTP_SQL}),
-sr AS ({STG_STATION_RIDERSHIP_SQL}),
+WITH st AS ({_MART_STG_STATIONS}),
+otp AS ({_MART_STG_TERMINAL_OTP}),
+sr AS ({_MART_STG_STATION_RIDERSHIP}),
 route AS (SELECT line_name AS primary_route, otp_fraction, otp_pct FROM otp
           WHERE day_type = 1 AND period = (SELECT max(period) FROM otp)),
 rid AS (SELECT station_complex_id, avg(ridership) AS avg_monthly_ridership FROM sr
@@ -222,7 +263,7 @@ LEFT JOIN rid ON CAST(st.complex_id AS VARCHAR) = rid.station_complex_id
 """
 
 MART_RIDERSHIP_RECOVERY_SQL = f"""
-WITH sr AS ({STG_STATION_RIDERSHIP_SQL}),
+WITH sr AS ({_MART_STG_STATION_RIDERSHIP}),
 b AS (SELECT station_complex_id, avg(ridership) AS b, max(station_complex) AS station_complex,
              max(borough) AS borough
       FROM sr WHERE period_year = 2019 GROUP BY station_complex_id),

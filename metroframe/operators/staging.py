@@ -15,9 +15,30 @@ from metroframe.functions import exprs as X
 from metroframe.operators import dedupe
 
 
-def keep_latest(df: DataFrame, key: list[str], tiebreak: list[str]) -> DataFrame:
-    """Latest load per key; equal load times are settled by the remaining columns."""
-    rest = [c for c in df.columns if c not in key and c != spec.LOADED_AT and c not in tiebreak]
+# Raw columns the marts read from each staged feed besides the key and the load time.  Settling
+# load-time ties on these alone keeps mart results repeatable and lets the scans skip the rest.
+MART_COLUMNS = {
+    "terminal_otp": ("terminal_on_time_performance", "division"),
+    "customer_journey": ("customer_journey_time", "num_passengers"),
+    "trains_delayed": ("delays",),
+    "wait_assessment": ("wait_assessment",),
+    "mdbf": ("mdbf", "division"),
+    "station_ridership": ("ridership", "station_complex", "borough", "latitude", "longitude"),
+    "stations": ("gtfs_latitude", "gtfs_longitude", "stop_name", "borough", "division", "daytime_routes",
+                 "ada", "complex_id"),
+}
+
+
+def keep_latest(df: DataFrame, key: list[str], tiebreak: list[str], rest=None) -> DataFrame:
+    """Latest load per key; equal load times are settled by ``tiebreak`` then ``rest``.
+
+    ``rest`` defaults to every other column, which makes the whole row
+    repeatable; a shorter list makes only those columns repeatable and lets
+    Spark prune the others from the scan.
+    """
+    if rest is None:
+        rest = [c for c in df.columns if c not in key and c != spec.LOADED_AT]
+    rest = [c for c in rest if c not in tiebreak and c not in key]
     return dedupe.keep_latest(df, key, tiebreak=list(tiebreak) + rest)
 
 
@@ -29,9 +50,9 @@ def _period_parts(month: str = "month"):
     ]
 
 
-def stage_terminal_otp(raw: DataFrame) -> DataFrame:
+def stage_terminal_otp(raw: DataFrame, rest=None) -> DataFrame:
     metric = "terminal_on_time_performance"
-    df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "day_type"], tiebreak=[metric])
+    df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "day_type"], tiebreak=[metric], rest=rest)
     return df.select(
         F.col("line").alias("line_name"),
         "division",
@@ -45,9 +66,9 @@ def stage_terminal_otp(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_customer_journey(raw: DataFrame) -> DataFrame:
+def stage_customer_journey(raw: DataFrame, rest=None) -> DataFrame:
     metric = "customer_journey_time"
-    df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "period"], tiebreak=[metric])
+    df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "period"], tiebreak=[metric], rest=rest)
     return df.select(
         F.col("line").alias("line_name"),
         "division",
@@ -65,9 +86,9 @@ def stage_customer_journey(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_trains_delayed(raw: DataFrame) -> DataFrame:
+def stage_trains_delayed(raw: DataFrame, rest=None) -> DataFrame:
     df = keep_latest(raw.where(F.col("line").isNotNull()),
-                     ["line", "month", "day_type", "reporting_category"], tiebreak=["delays"])
+                     ["line", "month", "day_type", "reporting_category"], tiebreak=["delays"], rest=rest)
     return df.select(
         F.col("line").alias("line_name"),
         "division",
@@ -79,10 +100,10 @@ def stage_trains_delayed(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_wait_assessment(raw: DataFrame) -> DataFrame:
+def stage_wait_assessment(raw: DataFrame, rest=None) -> DataFrame:
     metric = "wait_assessment"
     df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "day_type", "period"],
-                     tiebreak=[metric])
+                     tiebreak=[metric], rest=rest)
     return df.select(
         F.col("line").alias("line_name"),
         "division",
@@ -97,8 +118,8 @@ def stage_wait_assessment(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_mdbf(raw: DataFrame) -> DataFrame:
-    df = keep_latest(raw.where(~X.missing("mdbf")), ["car_class", "month"], tiebreak=["mdbf"])
+def stage_mdbf(raw: DataFrame, rest=None) -> DataFrame:
+    df = keep_latest(raw.where(~X.missing("mdbf")), ["car_class", "month"], tiebreak=["mdbf"], rest=rest)
     return df.select(
         "car_class",
         "division",
@@ -111,9 +132,9 @@ def stage_mdbf(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_station_ridership(raw: DataFrame) -> DataFrame:
+def stage_station_ridership(raw: DataFrame, rest=None) -> DataFrame:
     df = keep_latest(raw.where(~X.missing("ridership")), ["station_complex_id", "month"],
-                     tiebreak=["ridership"])
+                     tiebreak=["ridership"], rest=rest)
     return df.select(
         "station_complex_id",
         "station_complex",
@@ -126,9 +147,9 @@ def stage_station_ridership(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_stations(raw: DataFrame) -> DataFrame:
+def stage_stations(raw: DataFrame, rest=None) -> DataFrame:
     kept = raw.where(F.col("gtfs_latitude").isNotNull() & F.col("gtfs_longitude").isNotNull())
-    df = keep_latest(kept, ["gtfs_stop_id"], tiebreak=["gtfs_latitude", "gtfs_longitude"])
+    df = keep_latest(kept, ["gtfs_stop_id"], tiebreak=["gtfs_latitude", "gtfs_longitude"], rest=rest)
     return df.select(
         "gtfs_stop_id",
         "station_id",

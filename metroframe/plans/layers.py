@@ -58,22 +58,33 @@ class Layers:
     def stg_stations(self) -> DataFrame:
         return S.stage_stations(self.raw("stations"))
 
+    def mart_input(self, feed: str) -> DataFrame:
+        """A staged feed as the marts read it.
+
+        Load-time ties are settled on the columns the marts use only, so mart
+        results repeat exactly while the raw scan reads just those columns.
+        """
+        key = f"_mart_input_{feed}"
+        if key not in self.__dict__:
+            self.__dict__[key] = S.STAGERS[feed](self.raw(feed), rest=S.MART_COLUMNS[feed])
+        return self.__dict__[key]
+
     @cached_property
     def mart_delay_analysis(self) -> DataFrame:
-        return M.delay_analysis(self.stg_trains_delayed)
+        return M.delay_analysis(self.mart_input("trains_delayed"))
 
     @cached_property
     def mart_delay_causes(self) -> DataFrame:
-        return M.delay_causes(self.stg_trains_delayed)
+        return M.delay_causes(self.mart_input("trains_delayed"))
 
     @cached_property
     def mart_line_reliability(self) -> DataFrame:
-        return M.line_reliability(self.stg_terminal_otp, self.stg_wait_assessment,
-                                  self.stg_customer_journey, self.stg_mdbf)
+        return M.line_reliability(self.mart_input("terminal_otp"), self.mart_input("wait_assessment"),
+                                  self.mart_input("customer_journey"), self.mart_input("mdbf"))
 
     @cached_property
     def mart_time_trends(self) -> DataFrame:
-        return M.time_trends(self.stg_terminal_otp, self.stg_customer_journey)
+        return M.time_trends(self.mart_input("terminal_otp"), self.mart_input("customer_journey"))
 
     def latest_month(self, feed: str):
         """Greatest staged period of a feed, read from the raw table.
@@ -88,13 +99,15 @@ class Layers:
 
     @cached_property
     def mart_station_performance(self) -> DataFrame:
-        return M.station_performance(self.stg_stations, self.stg_terminal_otp, self.stg_station_ridership,
+        return M.station_performance(self.mart_input("stations"), self.mart_input("terminal_otp"),
+                                     self.mart_input("station_ridership"),
                                      latest_otp=self.latest_month("terminal_otp"),
                                      latest_ridership=self.latest_month("station_ridership"))
 
     @cached_property
     def mart_ridership_recovery(self) -> DataFrame:
-        return M.ridership_recovery(self.stg_station_ridership, latest=self.latest_month("station_ridership"))
+        return M.ridership_recovery(self.mart_input("station_ridership"),
+                                    latest=self.latest_month("station_ridership"))
 
     def materialise(self) -> "Layers":
         """Checkpoint every staged table, then every mart built on them.
