@@ -23,6 +23,10 @@ from metroframe.plans.quality import raw_check_results
 from metroframe.sources.tables import TableStore
 
 
+# Staged feeds that feed more than one mart.
+SHARED_MART_INPUTS = ("terminal_otp", "customer_journey", "trains_delayed", "station_ridership")
+
+
 @dataclass
 class DailyResult:
     ingest: IngestReport
@@ -47,11 +51,17 @@ def daily_run(spark: SparkSession, landed: DataFrame, raw: TableStore, marts: Ta
     gate = not failed
     failed_tests: list[str] = []
     if gate:
-        # Staged tables feed several marts and the model tests: materialise each once.
-        staged = {name: layers.get(name).persist(StorageLevel.MEMORY_AND_DISK) for name in STAGING_TABLES}
+        # Staged feeds read by two or more marts are materialised once for the rebuild.
+        shared = [layers.mart_input(feed).persist(StorageLevel.MEMORY_AND_DISK) for feed in SHARED_MART_INPUTS]
         try:
             for name in MART_TABLES:
                 marts.replace(layers.get(name), name)
+        finally:
+            for df in shared:
+                df.unpersist()
+        # The model tests read each staged table several times: materialise each once.
+        staged = {name: layers.get(name).persist(StorageLevel.MEMORY_AND_DISK) for name in STAGING_TABLES}
+        try:
             outputs = dict(staged)
             outputs.update({name: marts.read(name) for name in MART_TABLES})
             tests = Q.model_test_results(outputs).where("not success").select("test_id").collect()
