@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -200,6 +200,11 @@ INSIGHT_SCHEMA = T.StructType([
 ])
 
 
+def _entry(position: int, item: str, value, detail):
+    return F.struct(F.lit(position).alias("p"), F.lit(item).alias("i"), value.cast("double").alias("v"),
+                    detail.alias("d"))
+
+
 def insights(spark: SparkSession, publish_dir: str, anomalies_shown: int = 12) -> DataFrame:
     """Rows for the insights view from the published documents.
 
@@ -210,20 +215,17 @@ def insights(spark: SparkSession, publish_dir: str, anomalies_shown: int = 12) -
     parts = []
     drivers = read_doc(spark, publish_dir, "drivers")
     if drivers is not None:
-        feats = drivers.select(F.explode(F.reverse("features")).alias("f"))
-        w = F.row_number().over(Window.orderBy(F.col("f.rank").desc()))
-        parts.append(feats.select(F.lit("driver").alias("section"), w.cast("int").alias("position"),
+        # The document keeps features sorted by rank; reversed, the weakest driver comes first.
+        feats = drivers.select(F.posexplode(F.reverse("features")).alias("i", "f"))
+        parts.append(feats.select(F.lit("driver").alias("section"), (F.col("i") + 1).cast("int").alias("position"),
                                   F.col("f.feature").alias("item"), F.col("f.std_coef").cast("double").alias("value"),
                                   F.col("f.label").alias("detail")))
     forecast = read_doc(spark, publish_dir, "forecast")
     if forecast is not None:
-        def entry(p, item, value, detail):
-            return F.struct(F.lit(p).alias("p"), F.lit(item).alias("i"), value.cast("double").alias("v"),
-                            detail.alias("d"))
         rows = F.array(
-            entry(1, "holt_winters_mae", F.col("holt_winters.mae"), F.col("verdict")),
-            entry(2, "seasonal_naive_mae", F.col("seasonal_naive.mae"), F.col("verdict")),
-            entry(3, "holt_winters_wins", F.col("holt_winters_wins"),
+            _entry(1, "holt_winters_mae", F.col("holt_winters.mae"), F.col("verdict")),
+            _entry(2, "seasonal_naive_mae", F.col("seasonal_naive.mae"), F.col("verdict")),
+            _entry(3, "holt_winters_wins", F.col("holt_winters_wins"),
                   F.concat(F.col("n_lines").cast("string"), F.lit(" lines"))))
         parts.append(forecast.select(F.explode(rows).alias("r")).select(
             F.lit("forecast").alias("section"), F.col("r.p").cast("int").alias("position"),
