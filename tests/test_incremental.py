@@ -107,3 +107,25 @@ def test_keep_first_prefers_earliest_arrival(spark, sf001):
         if k not in best or arrival[r.record_id] < arrival[best[k]]:
             best[k] = r.record_id
     assert sorted(r.record_id for r in rows) == sorted(best.values())
+
+
+def test_quality_monitor_counts_match_python(spark, sf001, tmp_path):
+    import math
+    result, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    quality_monitor.start(spark, table_path(sf001, "landed_rows"), result, ckpt).awaitTermination()
+    got = {(r.feed, r.month): (r.records, r.null_metric, r.out_of_range, r.bad_line)
+           for r in spark.read.parquet(result).collect()}
+    landed = read_landed(spark, sf001)
+    want = {}
+    for feed, (metric, low, high, has_line) in quality_monitor.MONITORED.items():
+        for r in conform(landed, feed, keep=()).collect():
+            v = getattr(r, metric)
+            missing = v is None or (isinstance(v, float) and math.isnan(v))
+            line = getattr(r, "line", None) if has_line else None
+            k = (feed, r.month)
+            c = want.setdefault(k, [0, 0, 0, 0])
+            c[0] += 1
+            c[1] += missing
+            c[2] += (not missing) and not (low <= v <= high)
+            c[3] += line is not None and line not in spec.LINE_CODES
+    assert got == {k: tuple(v) for k, v in want.items()}
