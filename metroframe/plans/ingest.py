@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,17 +132,21 @@ def ingest_feed(spark: SparkSession, landed: DataFrame, store: TableStore, feed:
     if mark is _UNSET:
         mark = _mark_value(store, feed)
     conformed = conform(landed, feed, keep=_KEEP)
-    fetched = I.after_mark(conformed, feed, F.lit(mark).cast("date"))
-    counts = I.batch_counts(fetched, feed).first()
-    load_time = load_time or dt.datetime.now(dt.timezone.utc)
-    if counts.rows_ready == 0:
-        return FeedResult(feed, "ok", counts.rows_fetched, 0, counts.rows_skipped, load_time)
-    batch = I.stamp(I.keep_first_records(fetched, feed), feed, F.lit(load_time))
-    if ds.is_dimension:
-        store.replace(batch, feed)
-    else:
-        store.append(batch, feed)
-    return FeedResult(feed, "ok", counts.rows_fetched, counts.rows_ready, counts.rows_skipped, load_time)
+    # The batch is counted and then written: parse the landed payloads once for both.
+    fetched = I.after_mark(conformed, feed, F.lit(mark).cast("date")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = I.batch_counts(fetched, feed).first()
+        load_time = load_time or dt.datetime.now(dt.timezone.utc)
+        if counts.rows_ready == 0:
+            return FeedResult(feed, "ok", counts.rows_fetched, 0, counts.rows_skipped, load_time)
+        batch = I.stamp(I.keep_first_records(fetched, feed), feed, F.lit(load_time))
+        if ds.is_dimension:
+            store.replace(batch, feed)
+        else:
+            store.append(batch, feed)
+        return FeedResult(feed, "ok", counts.rows_fetched, counts.rows_ready, counts.rows_skipped, load_time)
+    finally:
+        fetched.unpersist()
 
 
 def loaded_rows(store: TableStore, result: FeedResult) -> DataFrame:
