@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC timestamps, adaptive execution with skew
-# handling and partition coalescing.
+# handling and partition coalescing, Arrow for the pandas steps.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +16,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let Spark remove the reliable checkpoints of a job once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
