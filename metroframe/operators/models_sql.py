@@ -32,10 +32,17 @@ _COLUMNS = {
 
 
 def _latest(table: str, key: str, keep: str, tiebreak: str, rest=None) -> str:
-    """Latest load per key; equal load times settled by the tiebreak, then ``rest`` (default: all columns)."""
+    """Latest load per key; equal load times settled by the tiebreak, then ``rest``.
+
+    ``rest`` defaults to every column, the mart columns first (as the DataFrame code orders them).
+    """
     keys = [k.strip() for k in key.split(",")]
     first = [t.strip() for t in tiebreak.split(",")]
-    others = rest if rest is not None else [c.strip() for c in _COLUMNS[table].split(",")]
+    if rest is None:
+        first = list(MART_COLUMNS[table])
+        others = first + [c.strip() for c in _COLUMNS[table].split(",") if c.strip() not in first]
+    else:
+        others = rest
     rest = [c for c in others if c not in keys + first]
     order = ", ".join(f"{c} DESC NULLS LAST" for c in first + rest)
     return (f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} "

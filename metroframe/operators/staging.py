@@ -29,15 +29,26 @@ MART_COLUMNS = {
 }
 
 
-def keep_latest(df: DataFrame, key: list[str], tiebreak: list[str], rest=None) -> DataFrame:
+def full_order(feed: str, columns: list[str]) -> list[str]:
+    """Tiebreak columns that make the whole row repeatable: the mart columns first, then the rest.
+
+    Because the mart columns come first, a staged table built with this order
+    and one built with the mart columns alone agree on every column the marts
+    read, so marts are the same from either.
+    """
+    first = list(MART_COLUMNS[feed])
+    return first + [c for c in columns if c not in first and c != spec.LOADED_AT]
+
+
+def keep_latest(df: DataFrame, key: list[str], tiebreak: list[str], rest=None, feed: str | None = None) -> DataFrame:
     """Latest load per key; equal load times are settled by ``tiebreak`` then ``rest``.
 
-    ``rest`` defaults to every other column, which makes the whole row
-    repeatable; a shorter list makes only those columns repeatable and lets
-    Spark prune the others from the scan.
+    ``rest`` defaults to every other column (mart columns first), which makes
+    the whole row repeatable; a shorter list makes only those columns
+    repeatable and lets Spark prune the others from the scan.
     """
     if rest is None:
-        rest = [c for c in df.columns if c not in key and c != spec.LOADED_AT]
+        rest = full_order(feed, df.columns)
     rest = [c for c in rest if c not in tiebreak and c not in key]
     return dedupe.keep_latest(df, key, tiebreak=list(tiebreak) + rest)
 
@@ -52,7 +63,7 @@ def _period_parts(month: str = "month"):
 
 def stage_terminal_otp(raw: DataFrame, rest=None) -> DataFrame:
     metric = "terminal_on_time_performance"
-    df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "day_type"], tiebreak=[metric], rest=rest)
+    df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "day_type"], tiebreak=[metric], rest=rest, feed="terminal_otp")
     return df.select(
         F.col("line").alias("line_name"),
         "division",
@@ -68,7 +79,7 @@ def stage_terminal_otp(raw: DataFrame, rest=None) -> DataFrame:
 
 def stage_customer_journey(raw: DataFrame, rest=None) -> DataFrame:
     metric = "customer_journey_time"
-    df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "period"], tiebreak=[metric], rest=rest)
+    df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "period"], tiebreak=[metric], rest=rest, feed="customer_journey")
     return df.select(
         F.col("line").alias("line_name"),
         "division",
@@ -88,7 +99,7 @@ def stage_customer_journey(raw: DataFrame, rest=None) -> DataFrame:
 
 def stage_trains_delayed(raw: DataFrame, rest=None) -> DataFrame:
     df = keep_latest(raw.where(F.col("line").isNotNull()),
-                     ["line", "month", "day_type", "reporting_category"], tiebreak=["delays"], rest=rest)
+                     ["line", "month", "day_type", "reporting_category"], tiebreak=["delays"], rest=rest, feed="trains_delayed")
     return df.select(
         F.col("line").alias("line_name"),
         "division",
@@ -103,7 +114,7 @@ def stage_trains_delayed(raw: DataFrame, rest=None) -> DataFrame:
 def stage_wait_assessment(raw: DataFrame, rest=None) -> DataFrame:
     metric = "wait_assessment"
     df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "day_type", "period"],
-                     tiebreak=[metric], rest=rest)
+                     tiebreak=[metric], rest=rest, feed="wait_assessment")
     return df.select(
         F.col("line").alias("line_name"),
         "division",
@@ -119,7 +130,7 @@ def stage_wait_assessment(raw: DataFrame, rest=None) -> DataFrame:
 
 
 def stage_mdbf(raw: DataFrame, rest=None) -> DataFrame:
-    df = keep_latest(raw.where(~X.missing("mdbf")), ["car_class", "month"], tiebreak=["mdbf"], rest=rest)
+    df = keep_latest(raw.where(~X.missing("mdbf")), ["car_class", "month"], tiebreak=["mdbf"], rest=rest, feed="mdbf")
     return df.select(
         "car_class",
         "division",
@@ -134,7 +145,7 @@ def stage_mdbf(raw: DataFrame, rest=None) -> DataFrame:
 
 def stage_station_ridership(raw: DataFrame, rest=None) -> DataFrame:
     df = keep_latest(raw.where(~X.missing("ridership")), ["station_complex_id", "month"],
-                     tiebreak=["ridership"], rest=rest)
+                     tiebreak=["ridership"], rest=rest, feed="station_ridership")
     return df.select(
         "station_complex_id",
         "station_complex",
@@ -149,7 +160,7 @@ def stage_station_ridership(raw: DataFrame, rest=None) -> DataFrame:
 
 def stage_stations(raw: DataFrame, rest=None) -> DataFrame:
     kept = raw.where(F.col("gtfs_latitude").isNotNull() & F.col("gtfs_longitude").isNotNull())
-    df = keep_latest(kept, ["gtfs_stop_id"], tiebreak=["gtfs_latitude", "gtfs_longitude"], rest=rest)
+    df = keep_latest(kept, ["gtfs_stop_id"], tiebreak=["gtfs_latitude", "gtfs_longitude"], rest=rest, feed="stations")
     return df.select(
         "gtfs_stop_id",
         "station_id",

@@ -19,9 +19,15 @@ from metroframe.sources.tables import read_raw, table_path
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, share_staging: bool = False):
+        """``share_staging`` builds the marts from the full staged tables.
+
+        Jobs that need both the staged tables and the marts (the model tests)
+        then deduplicate each feed once; the marts are identical either way.
+        """
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self.share_staging = share_staging
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
@@ -64,6 +70,8 @@ class Layers:
         Load-time ties are settled on the columns the marts use only, so mart
         results repeat exactly while the raw scan reads just those columns.
         """
+        if self.share_staging:
+            return getattr(self, f"stg_{feed}")
         key = f"_mart_input_{feed}"
         if key not in self.__dict__:
             self.__dict__[key] = S.STAGERS[feed](self.raw(feed), rest=S.MART_COLUMNS[feed])

@@ -47,27 +47,27 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every model is read by several tests, so each is materialised once first.
     """
-    return Q.model_test_results(_models(Layers(spark, data_dir).materialise()))
+    return Q.model_test_results(_models(Layers(spark, data_dir, share_staging=True).materialise()))
 
 
 def test_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate key counts for the eleven uniqueness tests."""
-    return Q.duplicate_keys(_models(Layers(spark, data_dir)))
+    return Q.duplicate_keys(_models(Layers(spark, data_dir, share_staging=True)))
 
 
 def test_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the accepted sets for the five accepted-value tests."""
-    return Q.accepted_values(_models(Layers(spark, data_dir)))
+    return Q.accepted_values(_models(Layers(spark, data_dir, share_staging=True)))
 
 
 def test_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart line names with no parent in staging."""
-    return Q.orphans(_models(Layers(spark, data_dir)))
+    return Q.orphans(_models(Layers(spark, data_dir, share_staging=True)))
 
 
 def test_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts for the 34 not-null tests."""
-    return Q.not_null_counts(_models(Layers(spark, data_dir)))
+    return Q.not_null_counts(_models(Layers(spark, data_dir, share_staging=True)))
 
 
 def otp_fraction_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,3 +54,12 @@ def test_no_window_over_a_whole_raw_table(spark, sf001):
             # a partition key, not an ordering (ASC/DESC) or the frame itself.
             for first in re.findall(r"windowspecdefinition\(([^,]*)", args):
                 assert "ASC" not in first and "DESC" not in first and "windowframe" not in first, args
+
+
+def test_marts_equal_with_shared_staging(spark, data_root):
+    from metroframe.plans.layers import MART_TABLES, Layers
+    from tests.rows import assert_same_rows
+    odd = f"{data_root}/odd"
+    pruned, shared = Layers(spark, odd), Layers(spark, odd, share_staging=True)
+    for name in MART_TABLES:
+        assert_same_rows(pruned.get(name).collect(), shared.get(name).collect())
