@@ -29,7 +29,7 @@ from metroframe.llm.textbytes import Recent, Texts, mix, slices
 #: How texts are cut into pre-tokens: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens remembered between slices.
-MEMORY = 200_000
+MEMORY = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -114,17 +114,17 @@ class Encoder:
             i = end[i]
         return tuple(ids)
 
-    def learn(self, words: set[str]) -> None:
-        new = [w.encode() for w in words]
-        if not new:
-            return
-        for word, key in zip(new, self.index.key_at[self.index.slots(_hashes(new))].tolist()):
-            self.known[word.decode()] = (self.ids[key],) if self.tokens[key] == word else self.merge(word)
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        words = [self.split(t) for t in texts]
-        self.learn(self.known.missing(set(chain.from_iterable(words))))
-        return [list(chain.from_iterable(map(self.known.__getitem__, w))) for w in words]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        cut = [self.split(t) for t in texts]
+        distinct = list(set(chain.from_iterable(cut)))
+        coded, new = self.known.recall(distinct)
+        words = [distinct[k].encode() for k in new]
+        for k, word, key in zip(new, words, self.index.key_at[self.index.slots(_hashes(words))].tolist()):
+            ids = (self.ids[key],) if self.tokens[key] == word else self.merge(word)
+            coded[k] = self.known[distinct[k]] = np.array(ids, "<i4").tobytes()
+        found = dict(zip(distinct, coded)).__getitem__
+        return [b"".join(map(found, words)) for words in cut]
 
 
 @lru_cache(maxsize=1)
@@ -147,9 +147,11 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, id_col: str
         token_of = dict(zip(encoder.ids, encoder.tokens)).__getitem__
         for batch in slices(batches, "text"):
             ids = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
-            columns = [batch.column("id"), pa.array(ids, pa.list_(pa.int32()))]
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+            flat = np.frombuffer(b"".join(ids), "<i4")
+            columns = [batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
             if with_decoded:
-                columns.append(pa.array([b"".join(map(token_of, i)) for i in ids], pa.binary()))
+                columns.append(pa.array([b"".join(map(token_of, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, names)
 
     id_type = docs.schema[id_col].dataType.simpleString()

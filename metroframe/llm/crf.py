@@ -30,7 +30,7 @@ class ChainModel:
         get = self.index.get
         return np.array([[get((k, f), 0) for k, f in enumerate(item)] for item in items], np.int64)
 
-    def train(self, chains: Sequence[tuple[Sequence[tuple], Sequence[str]]], steps: int = 120,
+    def train(self, chains: Sequence[tuple[Sequence[tuple], Sequence[str]]], steps: int = 80,
               rate: float = 0.15, penalty: float = 0.02) -> ChainModel:
         """``chains``: the features of each item and its label."""
         for items, _ in chains:

@@ -10,8 +10,8 @@ never looks at all pairs:
 * long posting lists are skipped: two documents with ``min_matches`` common values must
   share one outside each one's ``min_matches - 1`` most frequent values;
 * first every member of a list is compared with one leader of the list, and linked
-  documents become one component.  Only pairs that still lie in different components
-  are then counted, in blocks for long lists, and emitted when they have enough matches.
+  documents become one component.  Only documents that still lie in different components
+  are then compared with each other, in blocks for long lists, which emit links only.
 
 Every link is confirmed on the full sets before it counts.
 
@@ -113,31 +113,61 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -> Data
             .where(100 * common >= threshold_percent * (F.size("s") + F.size("t") - common)).select("a", "b"))
 
 
-def _prefix_postings(signed_docs: DataFrame, min_matches: int) -> DataFrame:
-    """(token, id) without each document's most frequent values and without documents that can have no partner."""
+def _by_rarity(signed_docs: DataFrame, min_matches: int) -> DataFrame:
+    """id, tokens (shared values, rarest first) and weight, for documents that share enough values to have a partner.
+
+    The weight is highest for the document of a family that has most in common with the others.
+    """
     postings = signed_docs.select("id", F.explode("signature").alias("token"))
     shared = postings.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1")
-    ranked = (postings.join(shared, "token").groupBy("id")
-              .agg(F.sort_array(F.collect_list(F.struct("docs", "token"))).alias("tokens"))
-              .where(F.size("tokens") >= min_matches))
-    return ranked.select("id", F.explode(F.slice("tokens", F.lit(1), F.size("tokens") - (min_matches - 1))).alias("t")) \
-        .select(F.col("t.token").alias("token"), "id")
+    return (postings.join(shared, "token").groupBy("id")
+            .agg(F.sort_array(F.collect_list(F.struct("docs", "token"))).alias("tokens"), F.sum("docs").alias("weight"))
+            .where(F.size("tokens") >= min_matches)
+            .select("id", F.col("tokens.token").alias("tokens"), "weight"))
 
 
 def _leader_pairs(postings: DataFrame) -> DataFrame:
-    """Each document with the leader (smallest id) that it meets in most lists."""
-    leaders = postings.groupBy("token").agg(F.min("id").alias("b"))
+    """Each document with the leader (heaviest document) that it meets in most lists."""
+    leaders = postings.groupBy("token").agg(F.max(F.struct("weight", "id"))["id"].alias("b"))
     return (postings.join(leaders, "token").where("id <> b").groupBy("id", "b").agg(F.count("*").alias("hits"))
             .groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("hits", "b")).alias("b")))
 
 
-def _cross_pairs(postings: DataFrame, signed_docs: DataFrame, min_matches: int) -> DataFrame:
-    """Pairs of a common list that lie in different components and agree in enough coordinates.
+def _linked(rows: pd.DataFrame, min_matches: int, threshold_percent: int) -> pd.DataFrame:
+    """Links between asking and held documents of one posting list that lie in different components.
+
+    A pair meets in several lists; it is looked at in that of its rarest common value only.
+    """
+    held, asked = rows[~rows.asks], rows[rows.asks]
+    found: list[tuple[int, int]] = []
+    if len(held) and len(asked):
+        token = rows.token.iloc[0]
+        table, ids, parts = np.stack(held.signature), held.id.to_numpy(), held.component.to_numpy()
+        sets = held.shingles.to_numpy()
+        for x, part, signature, tokens, own in zip(asked.id, asked.component, asked.signature, asked.tokens, asked.shingles):
+            order = np.argsort(tokens)
+            rank = order[np.minimum(np.searchsorted(tokens, signature, sorter=order), len(order) - 1)]
+            rank = np.where(tokens[rank] == signature, rank, COORDINATES)
+            same = table == signature
+            near = np.flatnonzero((same.sum(axis=1) >= min_matches) & (parts != part))
+            near = near[signature[np.where(same[near], rank, COORDINATES + 1).argmin(axis=1)] == token]
+            if not len(near):
+                continue
+            sizes = np.array([len(sets[k]) for k in near])
+            common = np.add.reduceat(np.isin(np.concatenate([sets[k] for k in near]), own), np.cumsum(sizes) - sizes)
+            linked = ids[near[100 * common >= threshold_percent * (sizes + len(own) - common)]]
+            found += [(x, y) for y in linked.tolist()]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def _cross_links(postings: DataFrame, signed_docs: DataFrame, rarity: DataFrame, sets: DataFrame, min_matches: int,
+                 threshold_percent: int) -> DataFrame:
+    """Links between documents of a common list that still lie in different components.
 
     ``postings`` has token, id, component.
     """
     sizes = postings.groupBy("token", "component").agg(F.count("*").alias("n")).groupBy("token").agg(
-        F.sum("n").alias("total"), F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"))
+        F.sum("n").alias("total"), F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main"))
     mixed = postings.join(sizes.where("parts > 1"), "token").checkpoint()
 
     short = mixed.where(F.col("total") <= SHORT_LIST).select("token", "id", "component")
@@ -148,28 +178,20 @@ def _cross_pairs(postings: DataFrame, signed_docs: DataFrame, min_matches: int)
            .join(signed_docs.select(F.col("id").alias("b"), F.col("signature").alias("t")), "b")
            .where(agreeing >= min_matches).select("a", "b"))
 
-    long = (mixed.where(F.col("total") > SHORT_LIST).join(signed_docs, "id")
-            .withColumn("blocks", F.ceil(F.col("total") / BLOCK).cast("int")))
-    members = long.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("asks", F.lit(False))
-    asking = (long.where("component <> main").withColumn("asks", F.lit(True))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    columns = ["token", "block", "asks", "id", "component", "signature"]
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        held, asked = rows[~rows.asks], rows[rows.asks]
-        if held.empty or asked.empty:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        table, ids, parts = np.stack(held.signature), held.id.to_numpy(), held.component.to_numpy()
-        found = []
-        for x, part, signature in zip(asked.id, asked.component, asked.signature):
-            near = ids[((table == signature).sum(axis=1) >= min_matches) & (parts != part)]
-            found.append(np.stack([np.minimum(near, x), np.maximum(near, x)], axis=1))
-        pairs = np.concatenate(found)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    many = members.select(columns).union(asking.select(columns)).groupBy("token", "block").applyInPandas(
-        compare, "a bigint, b bigint").distinct()
-    return few.union(many).distinct()
+    # Long lists: the documents outside the list's main component ask all others, block by block.
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    deal = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    long = (mixed.where(F.col("total") > SHORT_LIST).withColumn("outside", F.col("total") - F.col("main.n"))
+            .join(signed_docs, "id").join(sets, "id").join(rarity.select("id", "tokens"), "id"))
+    held = long.withColumn("block", deal(F.col("total"), 0)).withColumn("turn", every(F.col("outside"))).withColumns(
+        {"asks": F.lit(False), "tokens": F.lit(None).cast("array<bigint>")})
+    asking = long.where("component <> main.component").withColumn("turn", deal(F.col("outside"), 1)).withColumn(
+        "block", every(F.col("total"))).withColumn("asks", F.lit(True))
+    columns = ["token", "block", "turn", "asks", "id", "component", "signature", "tokens", "shingles"]
+    many = held.select(columns).union(asking.select(columns)).groupBy("token", "block", "turn").applyInPandas(
+        lambda rows: _linked(rows, min_matches, threshold_percent), "a bigint, b bigint")
+    return confirmed(few, sets, threshold_percent).union(many)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -191,16 +213,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = probes.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1")
     able = probes.join(met, "token").select("id").distinct()
     signed_docs = first.join(able, "id").checkpoint()
-    postings = _prefix_postings(signed_docs, min_matches).checkpoint()
+    rarity = _by_rarity(signed_docs, min_matches).checkpoint()
+    # Without each document's min_matches - 1 most frequent values.
+    postings = rarity.select("id", "weight", F.explode(F.slice(
+        "tokens", F.lit(1), F.size("tokens") - (min_matches - 1))).alias("token"))
 
     kept_sets = new_work_dir(spark, "shingle-sets")
-    full_sets(texts.join(postings.select("id").distinct(), "id").select("id", "text"), width).write.parquet(kept_sets)
+    full_sets(texts.join(rarity.select("id"), "id").select("id", "text"), width).write.parquet(kept_sets)
     sets = spark.read.parquet(kept_sets)
 
     links = confirmed(_leader_pairs(postings), sets, threshold_percent).checkpoint()
     part = components(links)
     placed = postings.join(part, "id", "left").select("token", "id", F.coalesce("component", "id").alias("component"))
-    more = confirmed(_cross_pairs(placed, signed_docs, min_matches), sets, threshold_percent)
+    more = _cross_links(placed, signed_docs, rarity, sets, min_matches, threshold_percent)
     part = components(links.union(more)).select(F.col("id").alias("head"), "component")
 
     groups = heads.join(part, "head", "left").select("key1", "key2", F.coalesce("component", "head").alias("group"))

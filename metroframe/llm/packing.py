@@ -25,7 +25,6 @@ import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +37,9 @@ from metroframe.llm.textbytes import Recent, slices
 from metroframe.session import new_work_dir
 
 #: Texts tokenised together, so that a word they share is encoded once.
-TOGETHER_BYTES = 8 << 20
+TOGETHER_BYTES = 16 << 20
 #: Words remembered between slices.
-MEMORY = 200_000
+MEMORY = 400_000
 #: Parts in which pieces of one length are numbered.
 SPREAD = 32
 
@@ -67,10 +66,11 @@ class WordEncoder:
                 return [t.id for t in self.tokenizer.model.tokenize(plain)]
         core = word.rstrip(_TAIL)
         if core != word and core.isalpha():
-            return (self.known.get(core) or self._encode(core)) + (self.known.get(tail := word[len(core):]) or self._split(tail))
-        return self._split(word)
+            return self._encode(core) + self._tail(word[len(core):])
+        return self._tail(word)
 
-    def _split(self, word: str) -> list[int]:
+    @lru_cache(maxsize=50_000)
+    def _tail(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     @staticmethod
@@ -81,24 +81,18 @@ class WordEncoder:
             return ""
         return low.encode().decode("latin-1").translate(_BYTE_SIGNS)
 
-    def texts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, end to end, and where each text begins."""
+    def texts(self, column: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(column, "")))
         flat = words.flatten().dictionary_encode()
-        if not len(flat):
-            return np.zeros(0, np.uint32), np.zeros(len(column) + 1, np.int64)
         distinct = flat.dictionary.to_pylist()
-        for word in self.known.missing(set(distinct)):
-            self.known[word] = self._encode(word)
-        coded = [self.known[word] for word in distinct]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        table = np.fromiter(chain.from_iterable(coded), np.uint32, sizes.sum())
-        at = flat.indices.to_numpy()
-        ends = np.cumsum(sizes[at])
-        shift = (np.cumsum(sizes) - sizes)[at] - (ends - sizes[at])
-        ids = table[np.repeat(shift, sizes[at]) + np.arange(ends[-1])]
-        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-        return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+        coded, new = self.known.recall(distinct)
+        for k in new:
+            coded[k] = self.known[distinct[k]] = np.array(self._encode(distinct[k]), "<u4").tobytes()
+        places, end = flat.indices.to_numpy(), 0
+        for n in pc.list_value_length(words).to_pylist():
+            yield b"".join([coded[k] for k in places[end:end + n].tolist()])
+            end += n
 
 
 @lru_cache(maxsize=1)
@@ -113,15 +107,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     columns = [id_col, "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file)
+        encoder, last = word_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in slices(batches, "text", TOGETHER_BYTES):
-            ids, bounds = encoder.texts(batch.column("text"))
             rows = []
-            for k, doc in enumerate(batch.column("id").to_pylist()):
-                own = np.append(ids[bounds[k]:bounds[k + 1]], end_id).astype("<u4")
-                for piece, start in enumerate(range(0, len(own), capacity)):
-                    part = own[start:start + capacity]
-                    rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes()), part)[:len(columns)])
+            for doc, ids in zip(batch.column("id").to_pylist(), encoder.texts(batch.column("text"))):
+                ids += last
+                for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
+                    part = ids[4 * start:4 * (start + capacity)]
+                    row = (doc, piece, start, len(part) // 4, zlib.crc32(part))
+                    rows.append((*row, np.frombuffer(part, "<u4")) if with_ids else row)
             types = [batch.schema.field("id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], columns)
 

@@ -128,7 +128,7 @@ def labelled_rows(seed: int = 7) -> list[str]:
     digits, hexa, alnum = "0123456789", "0123456789abcdef", "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
     words = "we met in the old town and he said that it was fine for them to send more next week".split()
     rows = []
-    for k in range(60):
+    for _ in range(30):
         a, b = (" ".join(rng.sample(words, rng.randint(2, 6))) for _ in range(2))
         value = pick(rng.choice((hexa, alnum)), rng.randint(12, 32))
         phone = rng.choice((f"({pick(digits, 3)}) {pick(digits, 3)}-{pick(digits, 4)}", f"{pick(digits, 3)}-{pick(digits, 3)}-{pick(digits, 4)}"))

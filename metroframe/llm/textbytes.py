@@ -68,15 +68,20 @@ class Recent(dict):
         super().__init__()
         self.size, self.older = size, {}
 
-    def missing(self, keys: set) -> set:
-        """The keys without a result; called once for each slice, before its results are read."""
+    def recall(self, keys: list) -> tuple[list, list[int]]:
+        """Results of a slice's keys, and the places of those without one (None)."""
         if len(self) > self.size:
             self.older = dict(self)
             self.clear()
-        new = keys - self.keys()
-        for key in new & self.older.keys():
-            self[key] = self.older[key]
-        return new - self.older.keys()
+        found, new = list(map(self.get, keys)), []
+        for k, value in enumerate(found):
+            if value is None:
+                found[k] = value = self.older.get(keys[k])
+                if value is None:
+                    new.append(k)
+                else:
+                    self[keys[k]] = value
+        return found, new
 
 
 class Texts:
