@@ -80,11 +80,14 @@ def fit_with_intercept(gram: np.ndarray) -> np.ndarray:
     """Least squares coefficients from the augmented Gram matrix.
 
     ``gram`` is the (k+2) x (k+2) matrix of sums of products of [1, x..., y];
-    the result is [intercept, slopes...].
+    the result is [intercept, slopes...].  Every column is scaled to length one
+    before solving, so the fit does not depend on the features' units.
     """
     a = gram[:-1, :-1]
     b = gram[:-1, -1]
-    return np.linalg.lstsq(a, b, rcond=None)[0]
+    size = np.sqrt(np.diag(a))
+    size[size == 0] = 1.0
+    return np.linalg.lstsq(a / np.outer(size, size), b / size, rcond=None)[0] / size
 
 
 def sse_from_gram(gram: np.ndarray, coef: np.ndarray) -> float:

@@ -221,7 +221,7 @@ def holt_winters_backtest(steps_df: DataFrame) -> DataFrame:
 
 
 def backtest_summary(per_line: DataFrame) -> DataFrame:
-    """Macro means across lines, smoothing wins, and the verdict."""
+    """Macro means across lines, smoothing wins, and the method with the lower mean error as verdict."""
     return per_line.agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.avg("hw_mae").alias("hw_mae"), F.avg("hw_rmse").alias("hw_rmse"),
@@ -229,27 +229,14 @@ def backtest_summary(per_line: DataFrame) -> DataFrame:
         F.count_if(F.col("hw_mae") < F.col("naive_mae")).alias("hw_wins"),
     ).withColumn(
         "verdict",
-        F.when(F.col("hw_mae") < F.col("naive_mae"), "Holt-Winters beats the naive baseline")
-        .otherwise("the seasonal-naive baseline is competitive - extra model complexity is not justified"))
+        F.when(F.col("hw_mae") < F.col("naive_mae"), "smoothing").otherwise("seasonal_naive"))
 
 
-FORWARD_SCHEMA = T.StructType([
-    T.StructField("line_name", T.StringType()),
-    T.StructField("horizon", T.IntegerType()),
-    T.StructField("month", T.StringType()),
-    T.StructField("forecast_otp_pct", T.DoubleType()),
-])
-
-
-def _forward_one(pdf: pd.DataFrame) -> pd.DataFrame:
-    horizon = HORIZON
-    pdf = pdf.sort_values("pos")
-    preds = fit_holt_winters(pdf["x"].to_numpy(dtype=float))(horizon)
-    last = pd.Timestamp(pdf["period"].iloc[-1])
-    months = pd.date_range(last, periods=horizon + 1, freq="MS")[1:]
-    return pd.DataFrame({"line_name": pdf["line_name"].iloc[0], "horizon": range(1, horizon + 1),
-                         "month": [m.strftime("%Y-%m") for m in months],
-                         "forecast_otp_pct": [round(float(p), 1) for p in preds]})
+def _ahead(history: pd.DataFrame) -> pd.DataFrame:
+    """One row per line: the forecasts of the coming months."""
+    values = history.sort_values("pos")["x"].to_numpy(dtype=float)
+    return pd.DataFrame({"line_name": history["line_name"].iloc[:1].to_list(),
+                         "last": [history["period"].max()], "values": [fit_holt_winters(values)(HORIZON)]})
 
 
 def forward(series_df: DataFrame, example_line: str = "7", min_points: int = MIN_POINTS) -> DataFrame:
@@ -261,4 +248,8 @@ def forward(series_df: DataFrame, example_line: str = "7", min_points: int = MIN
                         lines.select(F.min("line_name")).scalar())
     return (s.where(F.col("line_name") == chosen)
             .select("line_name", "period", "pos", "x")
-            .groupBy("line_name").applyInPandas(_forward_one, FORWARD_SCHEMA))
+            .groupBy("line_name").applyInPandas(_ahead, "line_name string, last date, values array<double>")
+            .select("line_name", "last", F.posexplode("values").alias("_k", "_value"))
+            .select("line_name", (F.col("_k") + 1).alias("horizon"),
+                    F.date_format(F.add_months("last", F.col("_k") + 1), "yyyy-MM").alias("month"),
+                    F.round("_value", 1).alias("forecast_otp_pct")))

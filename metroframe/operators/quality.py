@@ -60,6 +60,13 @@ RAW_SUITES: dict[str, tuple[Check, ...]] = {
     ),
 }
 
+
+def suite(table: str, max_rows: int | None = None) -> list[Check]:
+    """The table's checks, with another upper bound for its row count if one is given."""
+    return [Check(c.kind, c.column, {**c.args, "high": max_rows}) if c.kind == "row_count" and max_rows else c
+            for c in RAW_SUITES[table]]
+
+
 KINDS = ("not_null", "between", "in_set", "row_count", "pair")
 
 

@@ -132,7 +132,7 @@ def year_over_year(trends: DataFrame) -> DataFrame:
 
 
 def best_worst_month(trends: DataFrame) -> DataFrame:
-    monthly = (trends.withColumn("_m", X.month_label("period"))
+    monthly = (trends.where("period is not null").withColumn("_m", X.month_label("period"))
                .groupBy("_m").agg(F.avg("overall_otp_pct").alias("_avg")))
     scored = F.col("_avg").isNotNull()
     best = F.min(F.when(scored, F.struct((-F.col("_avg")).alias("k"), F.col("_m").alias("m"), "_avg")))

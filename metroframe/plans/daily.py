@@ -1,6 +1,6 @@
 """The daily run: ingest, gate, rebuild marts, test.
 
-Order: ingest every landed feed into the raw store; evaluate the raw quality
+Order: ingest every landed feed into the raw store, and stop if one fails; evaluate the raw quality
 checks; only if all pass, rebuild the six marts (each replaced by one write)
 and run the declared model tests on the rebuilt outputs.  A failed gate
 leaves the marts exactly as they were.  Rerunning after a stop is safe:
@@ -43,10 +43,13 @@ class DailyResult:
 
 
 def daily_run(spark: SparkSession, landed: DataFrame, raw: TableStore, marts: TableStore,
-              load_time: dt.datetime | None = None) -> DailyResult:
+              load_time: dt.datetime | None = None, max_rows: int | None = None) -> DailyResult:
+    """One run; ``max_rows`` is the most rows a raw table may have to pass the gate (default: the suites' bound)."""
     report = ingest_all(spark, landed, raw, load_time)
+    if not report.ok:
+        return DailyResult(report, False, [], False, _mart_rows(marts), [])
     layers = Layers(spark, raw.root)
-    checks = raw_check_results(layers).select("check_id", "success").collect()
+    checks = raw_check_results(layers, max_rows).select("check_id", "success").collect()
     failed = [r.check_id for r in checks if not r.success]
     gate = not failed
     failed_tests: list[str] = []
@@ -69,8 +72,9 @@ def daily_run(spark: SparkSession, landed: DataFrame, raw: TableStore, marts: Ta
         finally:
             for df in staged.values():
                 df.unpersist()
-    counts = {}
-    for name in MART_TABLES:
-        table = marts.read_or_none(name)
-        counts[name] = table.count() if table is not None else 0
-    return DailyResult(report, gate, failed, gate, counts, failed_tests)
+    return DailyResult(report, gate, failed, gate, _mart_rows(marts), failed_tests)
+
+
+def _mart_rows(marts: TableStore) -> dict[str, int]:
+    tables = {name: marts.read_or_none(name) for name in MART_TABLES}
+    return {name: 0 if table is None else table.count() for name, table in tables.items()}

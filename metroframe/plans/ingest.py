@@ -6,8 +6,8 @@ tables.  The loading jobs take the landed records and a ``TableStore`` of raw
 tables they append to (month feeds) or replace (the station dimension).
 
 A load is safe to repeat: only months after the table's high-water mark are
-appended, and each batch is written by one atomic Spark write job, so a rerun
-after a stop finds the mark moved past the months already loaded.
+appended, and a batch becomes visible as a whole by one commit record, so a
+rerun after a stop finds either all of the batch or nothing of it.
 """
 
 from __future__ import annotations
@@ -134,6 +134,7 @@ def ingest_feed(spark: SparkSession, landed: DataFrame, store: TableStore, feed:
     conformed = conform(landed, feed, keep=_KEEP)
     # The batch is counted and then written: parse the landed payloads once for both.
     fetched = I.after_mark(conformed, feed, F.lit(mark).cast("date")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = None
     try:
         counts = I.batch_counts(fetched, feed).first()
         load_time = load_time or dt.datetime.now(dt.timezone.utc)
@@ -145,6 +146,9 @@ def ingest_feed(spark: SparkSession, landed: DataFrame, store: TableStore, feed:
         else:
             store.append(batch, feed)
         return FeedResult(feed, "ok", counts.rows_fetched, counts.rows_ready, counts.rows_skipped, load_time)
+    except Exception as exc:
+        exc.rows_fetched = counts.rows_fetched if counts else 0  # known before the failure
+        raise
     finally:
         fetched.unpersist()
 
@@ -197,7 +201,7 @@ def ingest_all(spark: SparkSession, landed: DataFrame, store: TableStore,
             return ingest_feed(spark, landed, store, feed, load_time, mark=marks[feed])
         except Exception as exc:  # failure isolation: keep loading the other feeds
             log.error("ingest of %s failed: %s", feed, exc)
-            return FeedResult(feed, "failed", 0, 0, 0, error=str(exc))
+            return FeedResult(feed, "failed", getattr(exc, "rows_fetched", 0), 0, 0, error=str(exc))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(run, feeds))

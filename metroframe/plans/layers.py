@@ -15,7 +15,7 @@ from metroframe.functions import exprs as X
 from metroframe.operators import marts as M
 from metroframe.operators import staging as S
 from metroframe.session import work_root
-from metroframe.sources.tables import read_raw, table_path
+from metroframe.sources.tables import read_raw, read_table
 
 
 class Layers:
@@ -34,7 +34,7 @@ class Layers:
 
     def table(self, name: str) -> DataFrame:
         """Any table of the store as it is (e.g. service_events, landed_rows)."""
-        return self.spark.read.parquet(table_path(self.data_dir, name))
+        return read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def stg_terminal_otp(self) -> DataFrame:

@@ -6,10 +6,10 @@ partitioned by the year of its month.  Raw rows arrive in batches that share a
 load time.  A merge takes the pending batches (load time after the last merged
 one), keeps only rows staging would keep, reads the state partitions those
 rows touch, keeps the latest row per key (the incoming row wins a tie, as a
-batch that is not older replaces the key) and overwrites just those
-partitions.  Progress (the last merged load time) is recorded after each
-merge, so a stopped run resumes where it left off; merging a batch again
-changes nothing.
+batch that is not older replaces the key) and writes new versions of just those
+partitions.  One commit record publishes them together with the progress (the
+last merged load time), so a stopped merge leaves the old state readable and is
+simply repeated; merging a batch again changes nothing.
 
 Latest-wins is associative, so several consecutive batches can be merged in
 one step with the same result as merging them one by one.
@@ -21,16 +21,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from metroframe import spec
 from metroframe.functions import exprs as X
 from metroframe.operators import dedupe
 from metroframe.operators.staging import STAGERS
-from metroframe.sources.tables import read_raw
-from metroframe.session import new_work_dir, work_root
+from metroframe.session import new_work_dir
+from metroframe.sources.tables import read_raw, versions
 
 PART = "_year"
+#: Tasks that share one year of the state when it is written.
+WRITERS = 8
 _INCOMING = "_incoming"
 
 
@@ -50,57 +51,43 @@ class CurrentState:
         self.spark = spark
         self.feed = feed
         self.ds = spec.DATASETS[feed]
-        self.path = f"{root.rstrip('/')}/{feed}_current"
-        self.progress_path = f"{root.rstrip('/')}/{feed}_progress"
-        work_root(spark)  # merges cut lineage with reliable checkpoints in the shared folder
+        self.versions = versions(spark, root, f"{feed}_current")
+
+    def _parts(self) -> list[str]:
+        last = self.versions.latest()
+        return list(last.parts) if last else []
 
     def read(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path)
-            df.schema
-            return df
-        except AnalysisException:
-            return None
-
-    def last_merged(self):
-        try:
-            row = self.spark.read.parquet(self.progress_path).agg(F.max("loaded_at")).first()
-            return row[0]
-        except AnalysisException:
-            return None
-
-    def _record(self, loaded_at: dt.datetime) -> None:
-        self.spark.createDataFrame([(loaded_at,)], "loaded_at timestamp") \
-            .write.mode("append").parquet(self.progress_path)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Upsert raw rows by key: the latest load wins, ties go to the incoming rows."""
+        parts = self._parts()
+        return self.spark.read.parquet(*parts) if parts else None
+
+    def last_merged(self) -> dt.datetime | None:
+        last = self.versions.latest()
+        return dt.datetime.fromisoformat(last.note) if last and last.note else None
+
+    def merge(self, batch: DataFrame, merged_to: dt.datetime | None = None) -> None:
+        """Upsert raw rows by key: the latest load wins, ties go to the incoming rows.
+
+        The new partitions and the progress (``merged_to``) become visible together.
+        """
         key = list(self.ds.key)
-        cols = [*self.ds.column_names, spec.LOADED_AT]
-        incoming = batch.where(_keep(self.feed)).select(*cols)
-        if self.ds.is_dimension:
-            current = self.read()
-            merged = incoming.withColumn(_INCOMING, F.lit(1))
-            if current is not None:
-                merged = merged.unionByName(current.select(*cols).withColumn(_INCOMING, F.lit(0)))
-            out = dedupe.keep_latest(merged, key, tiebreak=[_INCOMING]).drop(_INCOMING).checkpoint()
-            out.write.mode("overwrite").parquet(self.path)
-            return
-        incoming = incoming.withColumn(PART, F.year(self.ds.date_column))
+        columns = [*self.ds.column_names, spec.LOADED_AT]
+        year = F.lit(0) if self.ds.is_dimension else F.coalesce(F.year(self.ds.date_column), F.lit(0))
+        incoming = batch.where(_keep(self.feed)).select(*columns, year.alias(PART))
         years = [r[0] for r in incoming.select(PART).distinct().collect()]
+        held = self._parts()
+        touched = [p for p in held if int(p.rpartition("=")[2]) in years]
         merged = incoming.withColumn(_INCOMING, F.lit(1))
-        current = self.read()
-        if current is not None:
-            touched = F.col(PART).isin([y for y in years if y is not None])
-            if None in years:
-                touched = touched | F.col(PART).isNull()
-            merged = merged.unionByName(current.where(touched).withColumn(_INCOMING, F.lit(0)))
+        if touched:
+            merged = merged.unionByName(
+                self.spark.read.parquet(*touched).select(*columns, year.alias(PART), F.lit(0).alias(_INCOMING)))
         rest = [c for c in self.ds.column_names if c not in key]
-        out = (dedupe.keep_latest(merged, key, tiebreak=[_INCOMING, *rest])
-               .drop(_INCOMING)
-               .checkpoint())
-        (out.repartition(PART).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path))
+        latest = dedupe.keep_latest(merged, key, tiebreak=[_INCOMING, *rest]).drop(_INCOMING)
+        part = self.versions.new_part()
+        (latest.withColumn("_spread", F.pmod(F.xxhash64(*key), F.lit(WRITERS))).repartition(PART, "_spread")
+         .drop("_spread").write.partitionBy(PART).parquet(part))
+        note = merged_to.isoformat() if merged_to else getattr(self.versions.latest(), "note", None)
+        self.versions.publish([*(p for p in held if p not in touched), *(f"{part}/{PART}={y}" for y in years)], note)
 
     def merge_pending(self, raw: DataFrame, merges: int = 1) -> int:
         """Merge raw load batches newer than the last merged one, oldest first.
@@ -127,8 +114,7 @@ class CurrentState:
             chunk = pending.where(ts <= F.lit(hi))
             if lo is not None:
                 chunk = chunk.where(ts > F.lit(lo))
-            self.merge(chunk)
-            self._record(hi)
+            self.merge(chunk, merged_to=hi)
             lo, done = hi, done + 1
         return done
 

@@ -13,9 +13,9 @@ from metroframe.operators.audit import revisions
 from metroframe.plans.layers import STAGED_AND_MARTS, Layers
 
 
-def raw_check_results(layers: Layers) -> DataFrame:
-    """Every raw check of every suite, one scan per table."""
-    parts = [Q.evaluate_suite(layers.raw(table), table) for table in Q.RAW_SUITES]
+def raw_check_results(layers: Layers, max_rows: int | None = None) -> DataFrame:
+    """Every raw check of every suite, one scan per table; ``max_rows`` replaces the suites' upper row count."""
+    parts = [Q.evaluate_suite(layers.raw(table), table, Q.suite(table, max_rows)) for table in Q.RAW_SUITES]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -15,6 +15,7 @@ by file.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,14 +54,25 @@ def read_json_pages(spark: SparkSession, path: str, feed: str, multi_line: bool
 
 def read_csv_files(spark: SparkSession, path: str, feed: str,
                    fetched_at: dt.datetime | None = None) -> DataFrame:
-    """CSV files of one feed as landed records; headers are normalised, every value stays text."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    names = list(raw.columns)
-    spark_names = {c: f"_c{i}" for i, c in enumerate(names)}
-    renamed = raw.toDF(*spark_names.values())
-    cleaned = renamed.select(*[F.col(spark_names[c]).alias(_clean(c)) for c in names])
-    rows = (cleaned.withColumn("__file", F.input_file_name())
-            .withColumn(_ORDINAL, F.monotonically_increasing_id()))
+    """CSV files of one feed as landed records; headers are normalised, every value stays text.
+
+    Columns are matched by each file's own header, so files may order them differently.
+    Files with the same header are read together.
+    """
+    ds = spec.DATASETS[feed]
+    first_lines = (spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value",
+                                                F.monotonically_increasing_id().alias("at"))
+                   .where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header")))
+    alike = first_lines.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()
+    parts = []
+    for row in sorted(alike, key=lambda r: r.files):
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(row.files)
+        place = {_clean(c): f"_c{k}" for k, c in enumerate(raw.columns)}
+        values = raw.toDF(*(f"_c{k}" for k in range(len(raw.columns))))
+        parts.append(values.select(*(F.col(place[c]).alias(c) if c in place else F.lit(None).cast("string").alias(c)
+                                     for c in ds.column_names), F.input_file_name().alias("__file")))
+    empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in (*ds.column_names, "__file")))
+    rows = reduce(DataFrame.union, parts, empty).withColumn(_ORDINAL, F.monotonically_increasing_id())
     return _as_landed(rows, feed, "csv", fetched_at)
 
 

@@ -4,11 +4,20 @@ A store is a folder holding one Parquet table per name at ``<root>/<name>.parque
 (a single file or a folder of part files; Spark reads both the same way).  Raw
 feeds, staged tables and marts all live in stores, so the same code reads a
 published snapshot and a warehouse that ingestion appends to.
+
+Writes are all or nothing.  Each goes to a folder of its own under
+``<root>/<name>.versions`` and counts once a commit record, a single small file,
+lists it.  Readers see the latest record's folders only, so a write that stopped
+halfway changes nothing and can be repeated.  Replaced folders stay until they are
+cleaned up from outside.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from metroframe import spec
@@ -18,6 +27,46 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+class Versions:
+    """Folders of Parquet files that become visible together, by one commit record each time."""
+
+    SCHEMA = "version bigint, parts array<string>, note string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def latest(self) -> Row | None:
+        """The latest commit record (version, parts, note), or None before the first."""
+        try:
+            log = self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/log")
+            return log.orderBy(F.desc("version")).first()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def new_part(self) -> str:
+        """A fresh folder to write to; invisible until it is published."""
+        return f"{self.path}/data-{uuid.uuid4().hex}"
+
+    def publish(self, parts: list[str], note: str | None = None) -> None:
+        """Makes exactly these folders the content of the table."""
+        last = self.latest()
+        record = self.spark.createDataFrame([((last.version if last else 0) + 1, parts, note)], self.SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+
+def versions(spark: SparkSession, root: str, name: str) -> Versions:
+    return Versions(spark, f"{root.rstrip('/')}/{name}.versions")
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table as last committed, or its plain snapshot if nothing was committed yet."""
+    last = versions(spark, root, name).latest()
+    return spark.read.parquet(*(last.parts if last else [table_path(root, name)]))
+
+
 class TableStore:
     """Named Parquet tables under one root folder."""
 
@@ -29,29 +78,35 @@ class TableStore:
         return table_path(self.root, name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return read_table(self.spark, self.root, name)
 
     def read_or_none(self, name: str) -> DataFrame | None:
         """The table, or None when it does not exist yet."""
         try:
-            df = self.spark.read.parquet(self.path(name))
-            df.schema  # resolves the file listing now
-            return df
-        except AnalysisException:
+            return self.read(name)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def exists(self, name: str) -> bool:
         return self.read_or_none(name) is not None
 
     def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        log = versions(self.spark, self.root, name)
+        last = log.latest()
+        held = list(last.parts) if last else [self.path(name)] if self.exists(name) else []
+        df.write.parquet(part := log.new_part())
+        log.publish([*held, part])
 
     def replace(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+        log = versions(self.spark, self.root, name)
+        df.write.parquet(part := log.new_part())
+        log.publish([part])
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw feed with its declared columns (plus ``_loaded_at``) in declared order."""
     ds = spec.DATASETS[name]
-    df = spark.read.parquet(table_path(root, name))
+    df = read_table(spark, root, name)
     return df.select(*ds.column_names, spec.LOADED_AT)

@@ -21,6 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from metroframe import spec
 from metroframe.operators import ingest as I
@@ -45,7 +46,9 @@ def _start_mark(spark: SparkSession, store: TableStore, feed: str, checkpoint: s
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         return bool(spark.read.text(path).take(1))
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
