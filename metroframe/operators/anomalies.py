@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroframe.functions import exprs as X
+from metroframe.operators.ranking import with_position
 
 Z_SCALE = 0.6745
 
@@ -50,18 +51,34 @@ def robust_z_approx(mart: DataFrame, accuracy: int = 10_000, value: str = "otp_p
         "line_name", "period", "division", "month", "otp_pct", "median_otp", "z", "abs_dev", "direction")
 
 
+def beyond(scored: DataFrame, z_threshold: float = 3.5, min_dev: float = 8.0) -> DataFrame:
+    """Line-months that lie far from the line's norm, by score and in points."""
+    return scored.where((F.abs("z") >= z_threshold) & (F.col("abs_dev") >= min_dev))
+
+
+def causes(scored: DataFrame, delay_causes: DataFrame) -> DataFrame:
+    """Delay causes of each unusually bad line-month, by their excess over the line's own median."""
+    bad = beyond(scored).where("z < 0").select("line_name", "period").distinct()
+    typical = delay_causes.groupBy("line_name", "reporting_category").agg(F.median("delays").alias("typical_delays"))
+    month = Window.partitionBy("line_name", "period").orderBy(F.desc("excess_delays"), "reporting_category")
+    return (delay_causes.select("line_name", "period", "reporting_category", "delays")
+            .join(bad, ["line_name", "period"]).join(typical, ["line_name", "reporting_category"])
+            .withColumn("excess_delays", F.col("delays") - F.col("typical_delays"))
+            .select("line_name", "period", "reporting_category", "delays", "typical_delays", "excess_delays",
+                    F.row_number().over(month).alias("cause_rank")))
+
+
 def flag(scored: DataFrame, events: DataFrame, z_threshold: float = 3.5, min_dev: float = 8.0) -> DataFrame:
     """Flagged line-months, worst first, each with the service event of its month.
 
     Events match on the exact month label; unmatched rows carry a null event.
     """
-    flagged = scored.where((F.abs("z") >= z_threshold) & (F.col("abs_dev") >= min_dev))
+    flagged = beyond(scored, z_threshold, min_dev)
     ev = events.select(F.col("month").alias("_ev_month"), F.col("description").alias("event"))
     joined = flagged.join(ev, flagged.month == ev._ev_month, "left").drop("_ev_month")
-    order = Window.orderBy(F.col("z").asc(), F.col("line_name").asc_nulls_first(),
-                           F.col("period").asc_nulls_first(), F.col("division").asc_nulls_first())
-    return joined.select(F.row_number().over(order).alias("anomaly_rank"), "line_name", "period", "division",
-                         "month", "otp_pct", "z", "abs_dev", "direction", "event")
+    order = [F.col(c).asc_nulls_first() for c in ("z", "line_name", "period", "division")]
+    return with_position(joined, "anomaly_rank", order).select(
+        "anomaly_rank", "line_name", "period", "division", "month", "otp_pct", "z", "abs_dev", "direction", "event")
 
 
 def summary(scored: DataFrame, flagged: DataFrame, z_threshold: float = 3.5) -> DataFrame:

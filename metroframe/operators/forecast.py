@@ -96,9 +96,8 @@ def _profile_fit(y: np.ndarray, alpha, beta, gamma, season: int):
     """SSE with the least-squares initial state for each weight triple, and that state."""
     pc, pa, final = _affine_run(y, alpha, beta, gamma, season)
     r = y[None, :] - pc
-    ata = np.einsum("ptk,ptl->pkl", pa, pa)
-    atr = np.einsum("ptk,pt->pk", pa, r)
-    x0 = np.einsum("pkl,pl->pk", np.linalg.pinv(ata), atr)
+    turned = pa.transpose(0, 2, 1)
+    x0 = (np.linalg.pinv(turned @ pa, hermitian=True) @ (turned @ r[..., None]))[..., 0]
     resid = r - np.einsum("ptk,pk->pt", pa, x0)
     return (resid * resid).sum(axis=1), x0, final
 
@@ -127,15 +126,34 @@ def _heuristic_sse(y: np.ndarray, alpha, beta, gamma, season: int) -> np.ndarray
     return sse
 
 
-def fit_holt_winters(y: np.ndarray, season: int = SEASON, refine: int = 16):
-    """Fit additive-trend, additive-season smoothing; returns a forecast function.
+_AROUND = np.stack(np.meshgrid(*[[-1, 0, 1]] * 3, indexing="ij"), -1).reshape(-1, 3)
+
+
+def _descend(y: np.ndarray, weights: np.ndarray, season: int, steps: int = 12) -> np.ndarray:
+    """Moves to the best of the neighbouring weights, each with its least-squares initial state.
+
+    The distance to the neighbours is halved when none of them is better.
+    """
+    distance = 0.15
+    for _ in range(steps):
+        near = np.clip(weights + distance * _AROUND, 1e-4, 1 - 1e-4)
+        near[:, 2] = np.minimum(near[:, 2], 1 - near[:, 0])
+        best = near[_profile_fit(y, *near.T, season)[0].argmin()]
+        if np.allclose(best, weights):
+            distance /= 2
+        weights = best
+    return weights
+
+
+def fit_states(y: np.ndarray, season: int = SEASON, refine: int = 16) -> tuple[float, float, float, np.ndarray]:
+    """Fit additive-trend, additive-season smoothing: squared error, then final level, trend and seasonals.
 
     The smoothing weights (alpha, beta in (0, 1), gamma in (0, 1 - alpha)) are
     searched on three rounds of a shrinking grid with a simple initial state.
     The ``refine`` best candidates of the last round then get their
-    least-squares initial level, trend and seasonals, and the candidate with
-    the least one-step-ahead SSE wins.  Raises ValueError when the series is
-    too short or not finite.
+    least-squares initial level, trend and seasonals, and the search goes on from
+    the one with the least one-step-ahead SSE.  Raises ValueError when the series
+    is too short or not finite.
     """
     y = np.asarray(y, dtype=float)
     if len(y) < 2 * season or not np.all(np.isfinite(y)):
@@ -155,11 +173,18 @@ def fit_holt_winters(y: np.ndarray, season: int = SEASON, refine: int = 16):
         width /= 4
     top = np.argsort(sse)[:refine]
     cand = (np.append(a[top], best[1]), np.append(b[top], best[2]), np.append(g[top], best[3]))
-    psse, x0, (lc, la, tc, ta, sc, sa) = _profile_fit(y, *cand, season)
-    j = int(np.nanargmin(psse))
+    start = np.array(cand)[:, int(np.nanargmin(_profile_fit(y, *cand, season)[0]))]
+    psse, x0, (lc, la, tc, ta, sc, sa) = _profile_fit(y, *_descend(y, start, season)[:, None], season)
+    j = 0
     level = lc[j] + la[j] @ x0[j]
     trend = tc[j] + ta[j] @ x0[j]
     seas = sc[j] + sa[j] @ x0[j]
+    return float(psse[j]), level, trend, seas
+
+
+def fit_holt_winters(y: np.ndarray, season: int = SEASON):
+    """Fits the smoothing to a series and returns its forecast function."""
+    _, level, trend, seas = fit_states(y, season)
     n = len(y)
 
     def forecast(h: int) -> np.ndarray:

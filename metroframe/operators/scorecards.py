@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroframe import spec
+from metroframe.functions import exprs as X
 
 
 def line_month(reliability: DataFrame, delays: DataFrame, causes: DataFrame) -> DataFrame:
@@ -96,3 +97,16 @@ def cause_trend(causes: DataFrame, latest, months: int = 12) -> DataFrame:
                 F.sum(F.when(prior, F.col("delays")).otherwise(0.0)).alias("prior_delays")))
     return out.withColumn("change_pct", F.try_divide((F.col("recent_delays") - F.col("prior_delays")) * 100,
                                                      F.when(F.col("prior_delays") != 0, F.col("prior_delays"))))
+
+
+def rider_time_lost(stg_journey: DataFrame) -> DataFrame:
+    """Hours that passengers lost to waiting and slow trains, per line and month, with the line's share of the month."""
+    measures = ("num_passengers", "additional_platform_time", "additional_train_time")
+    riders, platform, train = map(F.col, measures)
+    known = stg_journey.where(~(X.missing(riders) | X.missing(platform) | X.missing(train)))
+    lines = known.groupBy("line_name", "period").agg(
+        F.sum(riders).alias("passengers"), (F.sum(riders * (platform + train)) / 60).alias("lost_hours"))
+    month = F.sum("lost_hours").over(Window.partitionBy("period"))
+    return lines.select("line_name", "period", "passengers", "lost_hours",
+                        F.try_divide(F.col("lost_hours") * 60, F.col("passengers")).alias("minutes_per_passenger"),
+                        F.try_divide(F.col("lost_hours"), month).alias("share_of_month"))

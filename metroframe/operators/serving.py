@@ -1,8 +1,8 @@
 """Dashboard serving queries over the marts.
 
 Filters are applied first so they reach the mart scan; the "latest month in
-view" is an uncorrelated scalar subquery evaluated once; rankings run over the
-rows of one month (one row per line), never over a whole table.
+view" is an uncorrelated scalar subquery evaluated once; rankings cover the rows of
+one month only and are numbered range by range, not in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from metroframe import spec
 from metroframe.functions import exprs as X
+from metroframe.operators.ranking import with_position
 
 
 def filter_lines_dates(mart: DataFrame, lines: Sequence[str] = (), start=None, end=None) -> DataFrame:
@@ -45,8 +46,8 @@ def line_options(mart: DataFrame) -> DataFrame:
     first = mart.agg(F.min("period")).scalar()
     last = mart.agg(F.max("period")).scalar()
     lines = mart.where(F.col("line_name").isNotNull()).select("line_name").distinct()
-    return lines.select(F.row_number().over(Window.orderBy("line_name")).alias("position"), "line_name",
-                        first.alias("min_period"), last.alias("max_period"))
+    return with_position(lines, "position", [F.col("line_name")]).select(
+        "position", "line_name", first.alias("min_period"), last.alias("max_period"))
 
 
 def kpi_snapshot(filtered: DataFrame) -> DataFrame:
@@ -64,22 +65,20 @@ def kpi_snapshot(filtered: DataFrame) -> DataFrame:
 
 
 def line_ranking(filtered: DataFrame) -> DataFrame:
-    rows = at_latest_period(filtered)
-    everything = Window.partitionBy("period")
-    order = everything.orderBy(F.col("otp_pct").asc_nulls_last(), "line_name", "division")
-    return rows.select(
-        "line_name", "division", F.row_number().over(order).alias("ranking"), "otp_pct",
-        "line_health_score", "reliability_tier",
-        F.size(F.collect_set("line_name").over(everything)).cast("bigint").alias("lines_in_view"),
-        F.max("otp_pct").over(everything).alias("best_otp_pct"))
+    """Lines of the latest period from the least punctual on, with the number of lines and the best value."""
+    order = [F.col("otp_pct").asc_nulls_last(), F.col("line_name"), F.col("division")]
+    ranked = with_position(at_latest_period(filtered), "ranking", order)
+    return ranked.select(
+        "line_name", "division", "ranking", "otp_pct", "line_health_score", "reliability_tier",
+        ranked.agg(F.count_distinct("line_name")).scalar().alias("lines_in_view"),
+        ranked.agg(F.max("otp_pct")).scalar().alias("best_otp_pct"))
 
 
 def latest_detail(filtered: DataFrame) -> DataFrame:
-    rows = at_latest_period(filtered)
-    order = Window.partitionBy("period").orderBy(F.col("line_health_score").desc_nulls_last(),
-                                                 "line_name", "division")
-    return rows.select(F.row_number().over(order).alias("position"), "line_name", "division", "otp_pct",
-                       "wait_assessment_pct", "cjt_pct", "line_health_score", "reliability_tier")
+    order = [F.col("line_health_score").desc_nulls_last(), F.col("line_name"), F.col("division")]
+    return with_position(at_latest_period(filtered), "position", order).select(
+        "position", "line_name", "division", "otp_pct", "wait_assessment_pct", "cjt_pct", "line_health_score",
+        "reliability_tier")
 
 
 def station_tiers(stations: DataFrame, reliability: DataFrame, lines: Sequence[str] = ()) -> DataFrame:

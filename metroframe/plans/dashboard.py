@@ -219,3 +219,14 @@ def delay_cause_trend_by_line(spark: SparkSession, data_dir: str, months: int =
     layers = Layers(spark, data_dir)
     causes = layers.mart_delay_causes
     return SC.cause_trend(causes, causes.agg(F.max("period")).scalar(), months)
+
+
+def anomaly_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay causes behind each unusually bad line-month."""
+    layers = Layers(spark, data_dir)
+    return A.causes(A.robust_z(layers.mart_line_reliability), layers.mart_delay_causes)
+
+
+def rider_time_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger hours lost per line and month."""
+    return SC.rider_time_lost(Layers(spark, data_dir).stg_customer_journey)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from metroframe import spec
 from metroframe.operators import ingest as I
-from metroframe.sources.landed import ARRIVAL, conform, read_landed
+from metroframe.sources.landed import ARRIVAL, conform, field_value, payload_fields, read_landed
 from metroframe.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -86,17 +86,28 @@ def incremental_window(spark: SparkSession, data_dir: str, feed: str = "terminal
 
 
 def batch_stats(landed: DataFrame, store: TableStore, feeds: list[str] | None = None) -> DataFrame:
-    """Dry run of every feed's load: fetched, ready and skipped records; nothing is written."""
-    feeds = feeds if feeds is not None else [f for f in _landed_feeds(landed) if f in spec.DATASETS]
-    parts = []
-    for feed in feeds:
-        conformed = conform(landed, feed, keep=_KEEP)
-        mark = I.high_water_mark(None if spec.DATASETS[feed].is_dimension else store.read_or_none(feed))
-        fetched = I.after_mark(conformed, feed, mark)
-        parts.append(I.batch_counts(fetched, feed).select(
-            F.lit(feed).alias("feed"), "rows_fetched", "rows_ready", "rows_skipped",
-            F.lit(0).cast("bigint").alias("rows_loaded")))
-    return reduce(DataFrame.unionByName, parts)
+    """Dry run of every landed feed's load: fetched, ready and skipped records; nothing is written.
+
+    All feeds are counted in one pass over the landed records.
+    """
+    key = passes = None
+    for feed in feeds if feeds is not None else list(spec.DATASETS):
+        ds = spec.DATASETS[feed]
+        own_key = F.array(*(field_value(ds, c).cast("string") for c in ds.key))
+        if ds.is_dimension:
+            newer = F.lit(True)
+        else:
+            mark = I.high_water_mark(store.read_or_none(feed))
+            newer = mark.isNull() | (field_value(ds, ds.date_column) > mark)
+        is_feed = F.col("feed") == feed
+        key = F.when(is_feed, own_key) if key is None else key.when(is_feed, own_key)
+        passes = F.when(is_feed, newer) if passes is None else passes.when(is_feed, newer)
+    per_key = (payload_fields(landed).select("feed", key.alias("_key"), passes.alias("_passes")).where("_key is not null")
+               .groupBy("feed", "_key").agg(F.count_if("_passes").alias("_n")))
+    return per_key.groupBy("feed").agg(
+        F.sum("_n").alias("rows_fetched"), F.count_if(F.col("_n") > 0).alias("rows_ready")).select(
+        "feed", "rows_fetched", "rows_ready", (F.col("rows_fetched") - F.col("rows_ready")).alias("rows_skipped"),
+        F.lit(0).cast("bigint").alias("rows_loaded"))
 
 
 def ingest_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:

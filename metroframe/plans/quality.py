@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroframe import spec
+from metroframe.operators import coverage as C
 from metroframe.operators import quality as Q
 from metroframe.operators.audit import revisions
 from metroframe.plans.layers import STAGED_AND_MARTS, Layers
@@ -83,3 +84,14 @@ def feed_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month-keyed raw table and month: repeated keys, surplus rows, changed keys."""
     layers = Layers(spark, data_dir)
     return reduce(DataFrame.unionByName, [revisions(layers.raw(t), t) for t in spec.MONTH_KEYED])
+
+
+#: What a series of each month-keyed feed belongs to.
+SERIES = {"terminal_otp": "line_name", "customer_journey": "line_name", "trains_delayed": "line_name",
+          "wait_assessment": "line_name", "mdbf": "car_class", "station_ridership": "station_complex_id"}
+
+
+def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of months that are missing inside a feed's series."""
+    layers = Layers(spark, data_dir)
+    return C.gaps([C.reported_months(layers.get(f"stg_{feed}"), feed, entity) for feed, entity in SERIES.items()])

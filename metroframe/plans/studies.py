@@ -102,9 +102,9 @@ def _drivers_doc(spark, layers: Layers) -> DataFrame:
 
 def _forecast_doc(spark, layers: Layers) -> DataFrame:
     s = FC.series(layers.mart_line_reliability)
-    summary = FC.backtest_summary(FC.holt_winters_backtest(FC.holt_winters_steps(s)))
-    if summary.select("n_lines").first()[0] == 0:
+    if FC.eligible(s).isEmpty():
         raise ValueError("no line has enough history since the regime start to backtest")
+    summary = FC.backtest_summary(FC.holt_winters_backtest(FC.holt_winters_steps(s)))
     fwd = FC.forward(s)
     example = fwd.agg(F.max("line_name").alias("l"),
                       F.array_sort(F.collect_list(F.struct("horizon", "month", "forecast_otp_pct"))).alias("f"))
@@ -171,10 +171,6 @@ def publish_studies(spark: SparkSession, data_dir: str, publish_dir: str,
     return statuses
 
 
-class StudiesFailed(RuntimeError):
-    pass
-
-
 def run_studies(spark: SparkSession, data_dir: str, publish_dir: str | None = None) -> DataFrame:
     """Run the four studies in order; one row per study with status 'ok' or 'failed'."""
     publish_dir = publish_dir or new_work_dir(spark, "studies")

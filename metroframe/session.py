@@ -41,15 +41,17 @@ def work_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``.  Only a local session without
     it gets a fresh local folder; on a cluster the setting is required.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder: intermediate tables and "
-                               "checkpoints must survive the loss of any machine")
-        root = tempfile.mkdtemp(prefix="metroframe-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        context.setCheckpointDir(root)
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder: intermediate tables and "
+                           "checkpoints must survive the loss of any machine")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="metroframe-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

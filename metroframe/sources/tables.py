@@ -93,16 +93,24 @@ class TableStore:
         return self.read_or_none(name) is not None
 
     def append(self, df: DataFrame, name: str) -> None:
+        self.swap(df, name, replaced=[])
+
+    def parts(self, name: str) -> list[str]:
+        """The folders or files that make up the table now; none when it does not exist."""
+        last = versions(self.spark, self.root, name).latest()
+        return list(last.parts) if last else [self.path(name)] if self.exists(name) else []
+
+    def swap(self, df: DataFrame, name: str, replaced: list[str]) -> None:
+        """Adds ``df`` and drops the ``replaced`` parts in one commit."""
         log = versions(self.spark, self.root, name)
-        last = log.latest()
-        held = list(last.parts) if last else [self.path(name)] if self.exists(name) else []
+        kept = [p for p in self.parts(name) if p not in replaced]
         df.write.parquet(part := log.new_part())
-        log.publish([*held, part])
+        log.publish([*kept, part])
 
-    def replace(self, df: DataFrame, name: str) -> None:
+    def replace(self, df: DataFrame, name: str, note: str | None = None) -> None:
         log = versions(self.spark, self.root, name)
         df.write.parquet(part := log.new_part())
-        log.publish([part])
+        log.publish([part], note)
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -10,7 +10,6 @@ twice; the state holds one row per feed and month.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metroframe import spec
 from metroframe.functions import exprs as X
-from metroframe.sources.landed import conform, landed_stream
+from metroframe.sources.landed import field_value, landed_stream, payload_fields
 
 # Monitored feeds: metric column, inclusive valid range, whether the feed has a line.
 MONITORED = {
@@ -30,18 +29,22 @@ MONITORED = {
 
 
 def violations(landed: DataFrame) -> DataFrame:
-    """Per landed record of a monitored feed: feed, month and its violation flags."""
-    parts = []
+    """Per landed record of a monitored feed: feed, month and its violation flags.
+
+    The stream is read once; each record is checked by the rules of its feed.
+    """
+    rules = []
     for feed, (metric, low, high, has_line) in MONITORED.items():
-        rows = conform(landed, feed, keep=())
-        m = F.col(metric)
-        line = F.col("line") if has_line else F.lit(None).cast("string")
-        parts.append(rows.select(
-            F.lit(feed).alias("feed"), "month",
-            X.missing(m).alias("null_metric"),
-            (~X.missing(m) & ~m.between(low, high)).alias("out_of_range"),
-            (line.isNotNull() & ~line.isin(list(spec.LINE_CODES))).alias("bad_line")))
-    return reduce(DataFrame.unionByName, parts)
+        ds = spec.DATASETS[feed]
+        value = field_value(ds, metric)
+        line = field_value(ds, "line") if has_line else F.lit(None).cast("string")
+        rules.append(F.when(F.col("feed") == feed, F.struct(
+            field_value(ds, ds.date_column).alias("month"),
+            X.missing(value).alias("null_metric"),
+            (~X.missing(value) & ~value.between(low, high)).alias("out_of_range"),
+            (line.isNotNull() & ~line.isin(list(spec.LINE_CODES))).alias("bad_line"))))
+    monitored = payload_fields(landed.where(F.col("feed").isin(list(MONITORED))))
+    return monitored.select("feed", F.coalesce(*rules).alias("_checked")).select("feed", "_checked.*")
 
 
 def counts(flags: DataFrame) -> DataFrame:

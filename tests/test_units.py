@@ -255,6 +255,23 @@ def test_holt_winters_exact_on_noiseless_series():
     assert np.allclose(fc, y[-6:], atol=1e-6)
 
 
+@pytest.mark.parametrize("alpha, beta, gamma", [(0.3, 0.1, 0.2), (0.1, 0.02, 0.05), (0.5, 0.3, 0.4), (0.8, 0.1, 0.1)])
+def test_holt_winters_fits_noisy_series_as_well_as_its_true_weights(alpha, beta, gamma):
+    import numpy as np
+    noise = np.random.default_rng(5).normal(0, 1.5, 60)
+    level, trend, season, y = 80.0, 0.1, list(5 * np.sin(np.arange(12) * np.pi / 6)), []
+    error = 0.0
+    for t, e in enumerate(noise):
+        i, guess = t % 12, level + trend
+        y.append(guess + season[i] + e)
+        error += e * e  # of the true weights from the true start
+        new = alpha * (y[-1] - season[i]) + (1 - alpha) * guess
+        trend = beta * (new - level) + (1 - beta) * trend
+        season[i] = gamma * (y[-1] - new) + (1 - gamma) * season[i]
+        level = new
+    assert FC.fit_states(np.array(y))[0] <= error
+
+
 def test_stations_load_replaces_the_dimension(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
 
