@@ -11,7 +11,7 @@ from metroframe.session import work_root
 
 
 def with_position(df: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
-    """``df`` with each row's position (from 1) under ``order``.
+    """``df`` in the given order, with each row's position (from 1).
 
     The rows are sorted by range, numbered within each range, and shifted by the number of
     rows in the ranges before.  Only one row per range meets in a single task.
@@ -23,4 +23,5 @@ def with_position(df: DataFrame, name: str, order: Sequence[Column]) -> DataFram
         "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return (ranges.withColumn("_within", within).join(shifts, "_range")
-            .select(*df.columns, (F.col("_within") + F.col("_before")).cast("int").alias(name)))
+            .select(*df.columns, (F.col("_within") + F.col("_before")).cast("int").alias(name))
+            .orderBy(name))
