@@ -4,7 +4,7 @@ Every text, with white space normalised, gets a 64-bit key.  Index entries (key,
 smallest id, rows) are combined within each batch first, so a group of copies reaches
 the index as a few entries however many rows it has.  The entries are written to
 the shared work folder.  A directory over the leading key bits doubles until no bucket
-holds more than ``bucket_rows`` entries (or further bits do not help), and each bucket
+holds more than ``bucket_rows`` entries or it has its full size, and each bucket
 is one range of keys owned by one task.  The owner chains entries of equal key and
 compares their bytes, so different texts with the same key stay apart.
 
@@ -18,12 +18,15 @@ import hashlib
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metroframe.session import new_work_dir
 
+#: The directory has at most 2 ** MAX_DEPTH slots, whatever the size of the corpus; buckets are streamed, so they may grow.
+MAX_DEPTH = 17
 ENTRY = "key bigint, text string, keep_id bigint, group_size bigint"
 
 
@@ -39,30 +42,22 @@ def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [("id", "min"), ("id", "count")]).rename_columns(["key", "text", "keep_id", "group_size"]).to_batches()
 
 
-def grow_directory(loads: dict[int, int], depth: int, capacity: int) -> list[int]:
-    """Bucket of each directory slot; ``loads`` has the entries per ``depth`` leading key bits.
+def grow_directory(loads: np.ndarray, capacity: int) -> np.ndarray:
+    """Bucket of each directory slot; ``loads`` has the entries per slot of the largest directory allowed.
 
-    Starts with one bucket and splits overfull ones, doubling the directory when a
-    bucket's own depth has reached the directory's.
+    Starts with one bucket and splits all overfull ones, doubling the directory each time,
+    until none is overfull or the largest directory is reached.
     """
-    directory, own_depth, used = [0], [0], 0
-    while True:
-        step = (1 << depth) // len(directory)
-        filled: dict[int, int] = {}
-        for slot, bucket in enumerate(directory):
-            filled[bucket] = filled.get(bucket, 0) + sum(loads.get(k, 0) for k in range(slot * step, (slot + 1) * step))
-        over = [b for b, n in filled.items() if n > capacity and own_depth[b] < depth]
-        if not over:
-            return directory
-        if any((1 << own_depth[b]) == len(directory) for b in over):
-            directory = [b for b in directory for _ in range(2)]
-        for bucket in over:
-            slots = [k for k, b in enumerate(directory) if b == bucket]
-            own_depth[bucket] += 1
-            own_depth.append(own_depth[bucket])
-            used += 1
-            for k in slots[len(slots) // 2:]:
-                directory[k] = used
+    directory, overfull, used = np.zeros(1, np.int64), np.ones(1, bool), 1
+    while len(directory) < len(loads):
+        overfull &= loads.reshape(len(directory), -1).sum(axis=1) > capacity
+        if not overfull.any():
+            break
+        directory, overfull = np.repeat(directory, 2), np.repeat(overfull, 2)
+        upper = np.flatnonzero(overfull)[1::2]
+        directory[upper] = np.arange(used, used + len(upper))
+        used += len(upper)
+    return directory
 
 
 def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,11 +102,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .mapInArrow(combine, ENTRY).write.parquet(index)
     entries = spark.read.schema(ENTRY).parquet(index)
 
-    # The histogram has at most 16 slots for each bucket that the entries fill.
-    depth = 4 + max(0, math.ceil(math.log2(max(1, entries.count()) / bucket_rows)))
+    # At most 16 slots for each bucket that the entries fill.
+    depth = min(MAX_DEPTH, 4 + max(0, math.ceil(math.log2(max(1, entries.count()) / bucket_rows))))
     slot = F.shiftrightunsigned("key", 64 - depth)
-    loads = {r["slot"]: r["count"] for r in entries.groupBy(slot.alias("slot")).count().collect()}
-    directory = grow_directory(loads, depth, bucket_rows)
+    loads = np.zeros(1 << depth, np.int64)
+    for filled in entries.groupBy(slot.alias("slot")).count().collect():
+        loads[filled["slot"]] = filled["count"]
+    directory = grow_directory(loads, bucket_rows).tolist()
     wide = (1 << depth) // len(directory)
     owner = spark.createDataFrame([(k, b) for k, b in enumerate(directory)], "place long, bucket int")
     groups = (entries.join(F.broadcast(owner), (slot / wide).cast("long") == F.col("place"))

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+
 from metroframe.llm.components import components
 from metroframe.llm.exact_dedup import exact_duplicates, grow_directory
 from metroframe.llm.near_dedup import near_duplicates
@@ -58,11 +60,13 @@ def test_exact_duplicates_of_an_empty_table(make):
 
 
 def test_directory_doubles_only_where_needed():
-    assert grow_directory({}, 4, 10) == [0]
-    directory = grow_directory({0: 8, 1: 8, 15: 3}, 4, 10)
+    loads = np.zeros(16, int)
+    assert grow_directory(loads, 10).tolist() == [0]
+    loads[[0, 1, 15]] = 8, 8, 3
+    directory = grow_directory(loads, 10).tolist()
     assert directory[0] != directory[1] and len(directory) == 16
     assert len(set(directory[8:])) == 1
-    assert len(grow_directory({3: 100}, 4, 10)) == 16  # one hot slot ends the splitting
+    assert len(grow_directory(np.eye(16, dtype=int)[3] * 100, 10)) == 16  # one hot slot ends the splitting
 
 
 def test_components_of_chains_and_stars(spark):
