@@ -70,26 +70,34 @@ def suite(table: str, max_rows: int | None = None) -> list[Check]:
 KINDS = ("not_null", "between", "in_set", "row_count", "pair")
 
 
-def _violations(check: Check, df: DataFrame) -> Column:
-    """Aggregate expression counting the rows that violate ``check``."""
-    if check.kind not in KINDS:
-        raise ValueError(f"unknown check kind {check.kind}")
+def violates(check: Check, df: DataFrame) -> Column:
+    """Whether a row of ``df`` violates ``check``, which must be of a kind that judges single rows."""
     a = check.args
-    if check.kind == "row_count":
-        return F.count(F.lit(1))
     c = F.col(check.column)
     is_double = dict(df.dtypes).get(check.column) in ("double", "float")
     absent = X.missing(c) if is_double else c.isNull()
     if check.kind == "not_null":
-        bad = absent
-    elif check.kind == "between":
-        bad = ~absent & ~c.between(a["low"], a["high"])
-    elif check.kind == "in_set":
-        bad = c.isNotNull() & ~c.isin(list(a["values"]))
-    else:  # pair: column strictly later than the other column's midnight
-        other = F.col(a["other"]).cast("timestamp")
-        bad = other.isNull() | c.isNull() | ~(c.cast("timestamp") > other)
-    return F.count_if(bad)
+        return absent
+    if check.kind == "between":
+        return ~absent & ~c.between(a["low"], a["high"])
+    if check.kind == "in_set":
+        return c.isNotNull() & ~c.isin(list(a["values"]))
+    # pair: column strictly later than the other column's midnight
+    other = F.col(a["other"]).cast("timestamp")
+    return other.isNull() | c.isNull() | ~(c.cast("timestamp") > other)
+
+
+def failed_checks(df: DataFrame, table: str) -> Column:
+    """The ids of all checks of the table's suite that a row violates; checks of the whole table don't apply."""
+    ids = [F.when(violates(ch, df), F.lit(ch.check_id(table))) for ch in RAW_SUITES[table] if ch.kind != "row_count"]
+    return F.array_compact(F.array(*ids))
+
+
+def _violations(check: Check, df: DataFrame) -> Column:
+    """Aggregate expression counting the rows that violate ``check``."""
+    if check.kind not in KINDS:
+        raise ValueError(f"unknown check kind {check.kind}")
+    return F.count(F.lit(1)) if check.kind == "row_count" else F.count_if(violates(check, df))
 
 
 def _passed(check: Check, failed: Column) -> Column:
