@@ -7,10 +7,13 @@ recomputes an earlier one.  All stages but the last return the columns of their
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroframe.llm.exact_dedup import exact_duplicates
+from metroframe.llm.intermediate import removed_after
 from metroframe.llm.near_dedup import near_duplicates
 from metroframe.llm.packing import pack_documents
 from metroframe.llm.personal_data import find_personal_data
@@ -18,23 +21,26 @@ from metroframe.llm.quality_rules import judge
 from metroframe.session import new_work_dir
 
 
-def _only_kept(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _only_kept(docs: DataFrame, judged: Callable[[], DataFrame]) -> DataFrame:
+    """The documents that are ``kept``; the operator's own tables go as soon as its verdicts are stored."""
+    with removed_after(docs.sparkSession):
+        kept = judged().where("kept").select("doc_id").checkpoint()
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the learned quality rules do not reject."""
-    return _only_kept(docs, judge(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    return _only_kept(docs, lambda: judge(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _only_kept(docs, exact_duplicates(docs))
+    return _only_kept(docs, lambda: exact_duplicates(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _only_kept(docs, near_duplicates(docs))
+    return _only_kept(docs, lambda: near_duplicates(docs))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metroframe.session import new_work_dir
+from metroframe.llm.intermediate import new_table
 
 #: The directory has at most 2 ** MAX_DEPTH slots, whatever the size of the corpus; buckets are streamed, so they may grow.
 MAX_DEPTH = 17
@@ -97,7 +97,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     spark = docs.sparkSession
     text = normalised(F.col(text_col))
     key = F.shiftleft(F.xxhash64(text), 64 - key_bits) if key_bits < 64 else F.xxhash64(text)
-    index = new_work_dir(spark, "text-index")
+    index = new_table(spark, "text-index")
     docs.select(key.alias("key"), text.alias("text"), F.col(id_col).cast("long").alias("id")) \
         .mapInArrow(combine, ENTRY).write.parquet(index)
     entries = spark.read.schema(ENTRY).parquet(index)

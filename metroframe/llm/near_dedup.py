@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metroframe.llm.components import components
+from metroframe.llm.intermediate import new_table
 from metroframe.llm.textbytes import Texts, mix, signed, slices, windows
-from metroframe.session import new_work_dir
 
 COORDINATES = 64
 #: Coordinates that decide whether a document can have any partner: 0.25 ** 10 of the links at the threshold are missed.
@@ -202,7 +202,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     min_matches = max(1, math.floor(COORDINATES * share - 4.6 * math.sqrt(COORDINATES * share * (1 - share))))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    stored = new_work_dir(spark, "signatures")
+    stored = new_table(spark, "signatures")
     signatures(texts, width).write.parquet(stored)
     every = spark.read.parquet(stored)
     heads = every.where("n_shingles > 0").groupBy("key1", "key2").agg(F.min("id").alias("head")).checkpoint()
@@ -218,7 +218,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     postings = rarity.select("id", "weight", F.explode(F.slice(
         "tokens", F.lit(1), F.size("tokens") - (min_matches - 1))).alias("token"))
 
-    kept_sets = new_work_dir(spark, "shingle-sets")
+    kept_sets = new_table(spark, "shingle-sets")
     full_sets(texts.join(rarity.select("id"), "id").select("id", "text"), width).write.parquet(kept_sets)
     sets = spark.read.parquet(kept_sets)
 

@@ -33,8 +33,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from metroframe.llm.intermediate import new_table
 from metroframe.llm.textbytes import Recent, slices
-from metroframe.session import new_work_dir
 
 #: Texts tokenised together, so that a word they share is encoded once.
 TOGETHER_BYTES = 16 << 20
@@ -244,6 +244,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
     ``tokenizer_file`` defaults to word_bpe_49k.json in the folder TOKENIZER_DIR.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    stored = new_work_dir(docs.sparkSession, "pieces")
+    stored = new_table(docs.sparkSession, "pieces")
     token_pieces(docs, path, capacity, end_id, id_col, text_col, with_ids).write.parquet(stored)
     return pack(docs.sparkSession.read.parquet(stored), capacity, (id_col, "piece"))

@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metroframe.llm.intermediate import new_table
 from metroframe.llm.textbytes import Texts, mix, signed, slices
-from metroframe.session import new_work_dir
 
 #: Stretches of this many neighbouring starts are compared together in the second pass.
 NODE = 16
@@ -123,7 +123,7 @@ def compared(suffixes: DataFrame) -> DataFrame:
     decide, either for this row or, with it as their partner, for others.
     """
     spark = suffixes.sparkSession
-    stored = new_work_dir(spark, "suffixes")
+    stored = new_table(spark, "suffixes")
     fields = "id bigint, k1 bigint, k2 bigint, anchor bigint, lo bigint, hi bigint"
     (suffixes.select("id", "k1", "k2", "anchor", "lo", "hi").repartitionByRange("k1", "k2", "id", "lo")
      .sortWithinPartitions("k1", "k2")
@@ -200,7 +200,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    sampled, held = new_work_dir(spark, "sampled"), new_work_dir(spark, "repeating-texts")
+    sampled, held = new_table(spark, "sampled"), new_table(spark, "repeating-texts")
     first_pass(docs, length, max(4, length // 5)).write.parquet(sampled)
     sizes = spark.read.parquet(sampled)
 
