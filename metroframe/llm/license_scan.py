@@ -12,6 +12,7 @@ text are not read.
 
 from __future__ import annotations
 
+import json
 import string
 from collections import defaultdict
 
@@ -31,14 +32,21 @@ def spaced_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
 
 
+def _any_of(keys: list[str]) -> str:
+    """A pattern for any of the words, grouped by first letter so that most words fail at once."""
+    by_letter = defaultdict(list)
+    for key in keys:
+        by_letter[key[0]].append(key[1:])
+    return "|".join(f"{letter}(?:{'|'.join(ends)})" for letter, ends in by_letter.items())
+
+
 def _table(found: list[Rule]) -> Column:
-    """Keyword -> its rules, as a constant map."""
+    """Keyword -> its rules, as a constant map.  Read from one string, since a plan with a literal for each part is slow to build."""
     by_key = defaultdict(list)
     for r in found:
-        by_key[r.key].append(F.struct(
-            F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority"), F.lit(r.base).alias("base"),
-            F.lit(f"(?<![^ ]){r.head}$").alias("head"), F.lit(f"^{r.tail}(?![^ ])").alias("tail")))
-    return F.create_map(*(c for key, own in by_key.items() for c in (F.lit(key), F.array(*own))))
+        by_key[r.key].append({"label": r.label, "priority": r.priority, "base": r.base,
+                              "head": f"(?<![^ ]){r.head}$", "tail": f"^{r.tail}(?![^ ])"})
+    return F.from_json(F.lit(json.dumps(by_key)), "map<string,array<struct<label:string,priority:int,base:boolean,head:string,tail:string>>>")
 
 
 def _matched_words(text: Column, pattern: Column) -> Column:
@@ -57,7 +65,7 @@ def detections(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         id_col,
         F.when(F.col("_spaced") == "", 0).otherwise(
             F.length("_spaced") - F.length(F.replace("_spaced", F.lit(" "), F.lit(""))) + 1).cast("long").alias("n_words"),
-        F.when(F.col("_spaced").rlike(rf"(?<![^ ])(?:{'|'.join(keys)})(?![^ ])"), F.split("_spaced", " ")).alias("_words"))
+        F.when(F.col("_spaced").rlike(rf"(?<![^ ])(?:{_any_of(keys)})(?![^ ])"), F.split("_spaced", " ")).alias("_words"))
 
     def around(place: Column) -> Column:
         at = place["at"]
@@ -69,7 +77,7 @@ def detections(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def match(place: Column) -> Column:
         own = F.filter(F.element_at(table, place["word"]),
-                       lambda r: F.rlike(place["before"], r["head"]) & F.rlike(place["after"], r["tail"]))
+                       lambda r: F.rlike(place["after"], r["tail"]) & F.rlike(place["before"], r["head"]))
         return F.transform(own, lambda r: F.struct(
             r["label"].alias("label"), r["priority"].alias("priority"), r["base"].alias("base"),
             (place["at"] - _matched_words(place["before"], r["head"])).alias("start"),
