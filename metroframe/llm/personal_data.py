@@ -5,7 +5,8 @@ be checked, and every match is reported.  A linear-chain conditional random fiel
 shapes, trained on a small labelled table, adds what has no fixed format: passwords, keys
 and tokens, and phone numbers written without a country code.  Words whose label cannot
 depend on their neighbours are settled without decoding, so the chains are the short
-stretches around words with digits, ``@`` or ``=``.
+stretches around words with digits, ``@`` or ``=`` and around what follows a cue such as
+``password:``.
 
 Defined results: null counts as the empty text, which has no spans.  Positions are code
 points with an exclusive end.  A learned span that touches one of the fixed formats is dropped.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -84,6 +86,9 @@ def base_spans(text: str) -> list[Span]:
 
 #: Words with a digit, @ or = (first group), and all others.
 _WORD = re.compile(r"([^\s0-9@=]*+[0-9@=]\S*+)|\S++")
+_SIGNS = re.compile("[0-9@=]")
+#: A secret's name, a sign and the value, which may have letters only.
+_NAMED = re.compile(r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|auth|(?:api|access|private|secret)[_-]?key)[\"']?\s?[:=]\s*\S+", re.I)
 _CUES = ("pass", "pwd", "secret", "token", "key", "auth", "phone", "tel", "call", "mobile", "fax",
          "order", "invoice", "page", "version", "isbn", "room", "year")
 
@@ -111,8 +116,21 @@ def _cue(word: str) -> str:
     return next((c for c in _CUES if c in low), "")
 
 
+def _words(text: str) -> tuple[list[tuple[int, int]], list[tuple[str, bool]]]:
+    """Places of the words, and the words with whether they are marked: by a sign or as part of a named value."""
+    found = list(_WORD.finditer(text))
+    places = [m.span() for m in found]
+    words = [(m[0], m[1] is not None) for m in found]
+    if ":" in text or "=" in text:
+        starts = [start for start, _ in places]
+        for m in _NAMED.finditer(text):
+            for k in range(bisect_right(starts, m.start()) - 1, bisect_right(starts, m.end() - 1)):
+                words[k] = (words[k][0], True)
+    return places, words
+
+
 def features(words: list[tuple[str, bool]], k: int) -> tuple:
-    """``words`` are (word, whether it has a digit, @ or =); plain words only know their neighbours' shapes."""
+    """``words`` are (word, whether it is marked); plain words only know their neighbours' shapes."""
     word, marked = words[k]
     near = [shape(words[j][0])[:6] if 0 <= j < len(words) and words[j][1] else "" for j in (k - 1, k + 1)]
     if not marked:
@@ -144,6 +162,17 @@ def labelled_rows(seed: int = 7) -> list[str]:
             f"{a} {{phone|+{rng.randint(1, 99)} ({pick(digits, 3)}) {pick(digits, 3)}-{pick(digits, 4)}}} {{card|4{pick(digits, 15)}}} {b}",
             f"{a} x={rng.randint(1, 99)} {b} a1 {a} {rng.choice(('covid19', 'mp3', '3rd', '2nd', 'h2o', 'b2b'))}",
         ]
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    for _ in range(30):
+        a, b = (" ".join(rng.sample(words, rng.randint(2, 6))) for _ in range(2))
+        name = rng.choice(("password", "Password", "passwd", "token", "api_key", "secret"))
+        humps = "".join(pick(letters[:26], rng.randint(3, 7)).capitalize() for _ in range(rng.randint(3, 4)))
+        rows += [
+            f"{a} {{secret|{name}: {rng.choice((humps, pick(letters, rng.randint(12, 24))))}}} {b}",
+            f"{a} {{secret|{name}: {pick(alnum, rng.randint(12, 24))}}} {b}",
+            f"{a} {name}: {b}",
+            f"{a} {name}: {b.capitalize()}",
+        ]
     return rows
 
 
@@ -154,11 +183,17 @@ def train(rows: list[str] | None = None) -> ChainModel:
     """Learns from a labelled table in the form of ``labelled_rows``."""
     chains = []
     for row in labelled_rows() if rows is None else rows:
-        words, names = [], []
+        text, spans = "", []
         for kind, inside, plain in re.findall(r"\{(\w+)\|([^}]*)\}|([^{]+)", row):
-            for k, m in enumerate(_WORD.finditer(inside or plain)):
-                words.append((m[0], m[1] is not None))
-                names.append(f"{'I' if k else 'B'}-{kind}" if kind else "O")
+            if kind:
+                spans.append((kind, len(text), len(text) + len(inside)))
+            text += inside or plain
+        places, words = _words(text)
+        names = ["O"] * len(words)
+        for kind, start, end in spans:
+            own = [k for k, (a, b) in enumerate(places) if a < end and start < b]
+            for k in own:
+                names[k] = f"{'B' if k == own[0] else 'I'}-{kind}"
         chains.append(([features(words, k) for k in range(len(words))], names))
     return ChainModel(LABELS).train(chains)
 
@@ -168,8 +203,8 @@ def learned_spans(texts: list[str], model: ChainModel) -> list[list[Span]]:
     reach = 2 if model.certain(("plain", "plain", "", "", "", ""), "O") else None
     items, places, lengths = [], [], []
     for t, text in enumerate(texts):
-        marks = list(_WORD.finditer(text)) if re.search("[0-9@=]", text) else []
-        words = [(m[0], m[1] is not None) for m in marks]
+        searched = reach is None or _SIGNS.search(text) or ":" in text and _NAMED.search(text)
+        marks, words = _words(text) if searched else ([], [])
         wanted = range(len(words)) if reach is None else sorted(
             {j for k, w in enumerate(words) if w[1] for j in range(max(0, k - reach), min(len(words), k + reach + 1))})
         last = (-1, -2)
@@ -180,7 +215,7 @@ def learned_spans(texts: list[str], model: ChainModel) -> list[list[Span]]:
                 lengths.append(1)
             last = (t, k)
             items.append(features(words, k))
-            places.append((t, *marks[k].span()))
+            places.append((t, *marks[k]))
     found: list[list[Span]] = [[] for _ in texts]
     labels = model.decode(items, lengths)
     begins, at = set(), 0

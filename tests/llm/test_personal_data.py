@@ -43,6 +43,18 @@ def test_learned_spans_on_held_out_rows():
     assert right / (right + wrong) > 0.95 and right / (right + missed) > 0.95
 
 
+def test_secrets_of_letters_behind_their_name():
+    text = "so password: CorrectHorseBattery was it"
+    assert learned_spans([text], train()) == [[("secret", 3, 32)]]
+    for plain in ("the password: we said it was fine", "Password: They met in town", "only words here"):
+        assert learned_spans([plain], train()) == [[]]
+
+
+def test_own_table_without_signs_is_used():
+    rows = ["{secret|hidden} {secret|hidden}"] * 20
+    assert learned_spans(["words only"], train(rows))[0]
+
+
 def test_spans_and_redaction(make):
     rows = list(enumerate(TEXTS + ["so token = \"9f12bb34f56789a12\" and password=1a2b3c4d5e6f7a8b. mail a@b.cd now", "clean words only"]))
     got = {r.doc_id: r for r in find_personal_data(make(rows), redact=True).collect()}
