@@ -112,7 +112,7 @@ def _mixed(word: str) -> str:
 
 
 def _cue(word: str) -> str:
-    low = word[:40].lower()
+    low = word.lower()
     return next((c for c in _CUES if c in low), "")
 
 
@@ -135,8 +135,8 @@ def features(words: list[tuple[str, bool]], k: int) -> tuple:
     near = [shape(words[j][0])[:6] if 0 <= j < len(words) and words[j][1] else "" for j in (k - 1, k + 1)]
     if not marked:
         return ("plain", "plain", *near, "", "=" if word == "=" else "")
-    before = " ".join(w for w, _ in words[max(0, k - 2):k])
-    return (shape(word), _mixed(word), *near, _cue(before), _cue(word) + "=" * ("=" in word))
+    before = next(filter(None, (_cue(w) for w, _ in reversed(words[max(0, k - 2):k]))), "")
+    return (shape(word), _mixed(word), *near, before, _cue(word) + "=" * ("=" in word))
 
 
 def labelled_rows(seed: int = 7) -> list[str]:

@@ -2,7 +2,7 @@
 
 import re
 
-from metroframe.llm.personal_data import base_spans, find_personal_data, labelled_rows, luhn, train, learned_spans
+from metroframe.llm.personal_data import base_spans, features, find_personal_data, labelled_rows, luhn, train, learned_spans
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -50,6 +50,14 @@ def test_secrets_of_letters_behind_their_name():
         assert learned_spans([plain], train()) == [[]]
 
 
+def test_cues_count_in_and_behind_long_words():
+    url = "https://example.org/" + "a/" * 30
+    assert features([(url, False), ("password:", True), ("9f12bb34f56789a12", True)], 2)[4] == "pass"
+    assert features([(url + "?token=9f12bb34f56789a12", True)], 0)[5] == "token="
+    text = f"see {url} password: 9f12bb34f56789a12 now"
+    assert learned_spans([text], train()) == [[("secret", text.index("password"), text.index(" now"))]]
+
+
 def test_own_table_without_signs_is_used():
     rows = ["{secret|hidden} {secret|hidden}"] * 20
     assert learned_spans(["words only"], train(rows))[0]
