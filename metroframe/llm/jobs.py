@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metroframe.llm.byte_bpe import encode_documents
 from metroframe.llm.exact_dedup import exact_duplicates
+from metroframe.llm.fill_in_middle import fill_in_middle, restored
 from metroframe.llm.license_scan import license_scan
 from metroframe.llm.near_dedup import near_duplicates
 from metroframe.llm.packing import pack_documents
@@ -15,6 +16,7 @@ from metroframe.llm.page_text import extract_text
 from metroframe.llm.personal_data import BASE_KINDS, find_personal_data
 from metroframe.llm.quality_rules import judge
 from metroframe.llm.repeats import remove_repeats
+from metroframe.llm.target_resampling import resample
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.join(changed, "id", "left").select(
         F.col("id").alias("doc_id"), "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is drawn."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text restored from it."""
+    made = fill_in_middle(_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(made.form, made.output), 256).alias("restored_sha256"))
