@@ -15,6 +15,7 @@ from metroframe.llm.packing import pack_documents
 from metroframe.llm.page_text import extract_text
 from metroframe.llm.personal_data import BASE_KINDS, find_personal_data
 from metroframe.llm.quality_rules import judge
+from metroframe.llm.repeated_spans import remove_repeated_spans
 from metroframe.llm.repeats import remove_repeats
 from metroframe.llm.target_resampling import resample
 
@@ -92,3 +93,12 @@ def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
     made = fill_in_middle(_table(spark, folder, "documents"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(restored(made.form, made.output), 256).alias("restored_sha256"))
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 13 words that an earlier document has."""
+    every, left = remove_repeated_spans(_table(spark, folder, "documents"))
+    changed = left.select("key", "n_removed", F.sha2("text", 256).alias("left_sha256"))
+    whole = every.select("key", F.col("id").alias("doc_id"), "n_words", F.sha2("text", 256).alias("whole_sha256"))
+    return whole.join(changed, "key", "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("left_sha256", "whole_sha256").alias("kept_sha256"))

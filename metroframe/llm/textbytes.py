@@ -125,6 +125,27 @@ class Texts:
             np.cumsum(_CODES[self.data] * _power("up", n), out=self._sums[1:])
         return mix((self._sums[ends] - self._sums[starts]) * _power("down", len(self.data) + 1)[starts])
 
+    def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each stretch, for stretches in order that don't overlap.
+
+        Each byte is mixed with its place before the sum, so no texts are known to collide;
+        ``hashes`` is cheaper for stretches that overlap.
+        """
+        found, sizes = np.zeros(len(starts), np.uint64), np.cumsum(ends - starts)
+        first = 0
+        while first < len(starts):
+            done = sizes[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
+            lengths = ends[first:last] - starts[first:last]
+            begins = np.cumsum(lengths) - lengths
+            place = np.arange(lengths.sum()) - np.repeat(begins, lengths)
+            codes = mix((place * 256 + self.data[np.repeat(starts[first:last], lengths) + place] + 1).astype(np.uint64))
+            sums = np.zeros(len(codes) + 1, np.uint64)
+            np.cumsum(codes, out=sums[1:])
+            found[first:last] = mix(sums[begins + lengths] - sums[begins] + lengths.astype(np.uint64))
+            first = last
+        return found
+
 
 def span_sums(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sum of ``flags`` over each half-open span."""
