@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from metroframe.session import new_work_dir
 
@@ -27,6 +27,15 @@ def new_table(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def in_buckets(rows: DataFrame, key: str, purpose: str) -> DataFrame:
+    """``rows`` stored in buckets by ``key``, so that later joins by it don't shuffle them again."""
+    spark = rows.sparkSession
+    path = new_table(spark, purpose)
+    name, buckets = path.rsplit("/", 1)[-1].replace("-", "_"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.repartition(buckets, key).write.bucketBy(buckets, key).options(path=path, compression="zstd").format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
 @contextmanager
 def removed_after(spark: SparkSession) -> Iterator[None]:
     """Removes the tables that operators write inside the block when it ends, and no others."""
@@ -37,5 +46,6 @@ def removed_after(spark: SparkSession) -> Iterator[None]:
     finally:
         _made.reset(outer)
         for table in made:
+            spark.sql(f"DROP TABLE IF EXISTS {table.rsplit('/', 1)[-1].replace('-', '_')}")
             path = spark._jvm.org.apache.hadoop.fs.Path(table)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -5,7 +5,7 @@ its last ``width - 1`` words.  A word goes if one of the edges over it also star
 document with a smaller id.  The graph is never held edge by edge:
 
 * Successive edges with the same anchor (the gram of words with the smallest hash in each of
-  them) form a path.  Paths whose anchor stands in a single document are dropped at once.
+  them) form a path.  Anchors are sorted in ranges; one that stands alone drops its path.
 * A path that is the same wherever its anchor stands doesn't branch: it is settled as one.
   Where paths branch, one copy of each is taken apart into edges.
 * Joins attach the source, the place in the smallest document, to every other occurrence.
@@ -29,14 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metroframe.llm.intermediate import new_table
+from metroframe.llm.intermediate import in_buckets, new_table
 from metroframe.llm.textbytes import SLICE_BYTES, Texts, mix, signed, slices
 
 _LOW = np.uint64(0xFFFFFFFF)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: So many spans of one source document are verified together; its text is sent once for each such group.
 _SPANS_TOGETHER = 5_000
-_PLACES = "array<struct<a:bigint,n:bigint,digest:binary>>"
 
 
 def spaced(docs: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def run_hashes(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 
 def anchor_rows(texts: DataFrame, width: int, gram: int) -> DataFrame:
-    """(anchor, id, key): the anchors in each text, once each."""
+    """(anchor, key): the anchors in each text, once each."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, text in blocks(batches, width):
@@ -120,51 +119,86 @@ def anchor_rows(texts: DataFrame, width: int, gram: int) -> DataFrame:
             order = np.lexsort((anchor, owner))
             owner, anchor = owner[order], anchor[order]
             new = np.diff(owner, prepend=-1).astype(bool) | (np.concatenate([[0], anchor[:-1]]) != anchor)
-            take = pa.array(owner[new])
-            yield pa.RecordBatch.from_arrays([pa.array(signed(anchor[new])), batch.column("id").take(take), batch.column("key").take(take)],
-                                             ["anchor", "id", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(signed(anchor[new])), batch.column("key").take(pa.array(owner[new]))],
+                                             ["anchor", "key"])
 
-    return texts.select("key", "id", "text").mapInArrow(find, "anchor bigint, id bigint, key bigint")
+    return texts.select("key", "text").mapInArrow(find, "anchor bigint, key bigint")
+
+
+def in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows, sorted by anchor, with the anchor of a neighbour.  The first and last of a batch stay too: a few
+    anchors too many do no harm, as only equal paths count later."""
+    for batch in batches:
+        anchor = batch.column("anchor").to_numpy()
+        same = np.ones(len(anchor) + 1, bool)
+        same[1:-1] = anchor[1:] == anchor[:-1]
+        yield batch.filter(pa.array(same[1:] | same[:-1]))
+
+
+def _flat(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The structs in a column of lists: their row, and their fields."""
+    lists = batch.column(column)
+    items = lists.flatten()
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), [f.to_numpy() for f in items.flatten()]
 
 
 def shared_paths(texts: DataFrame, width: int, gram: int) -> DataFrame:
-    """Paths with an anchor from the text's list ``anchors``, with the hashes of the whole path and of each edge."""
+    """Paths with an anchor from the text's list ``anchors``: anchor, path (hash of its words), id, key, lo, hi."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, before, text in blocks(batches, width):
             owner, lo, hi, anchor, words, first = paths(text, width, gram)
             shared = np.flatnonzero(np.isin(signed(anchor), batch.column("anchors").flatten().to_numpy()))
             owner, lo, hi, anchor = owner[shared], lo[shared], hi[shared], anchor[shared]
-            n = hi - lo + 1
-            edges = np.arange(n.sum()) + np.repeat(lo - np.cumsum(n) + n, n)
-            hashes = run_hashes(words, edges, np.full(len(edges), width))
             base, take = before - first[owner], pa.array(owner)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(anchor)), pa.array(signed(run_hashes(words, lo, n + width - 1))), batch.column("id").take(take),
-                 batch.column("key").take(take), pa.array(lo + base), pa.array(hi + base),
-                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pa.array(signed(hashes)))],
-                ["anchor", "path", "id", "key", "lo", "hi", "edges"])
+                [pa.array(signed(anchor)), pa.array(signed(run_hashes(words, lo, hi - lo + width))), batch.column("id").take(take),
+                 batch.column("key").take(take), pa.array(lo + base), pa.array(hi + base)], ["anchor", "path", "id", "key", "lo", "hi"])
 
     return texts.select("key", "id", "text", "anchors").mapInArrow(
-        find, "anchor bigint, path bigint, id bigint, key bigint, lo bigint, hi bigint, edges array<bigint>")
+        find, "anchor bigint, path bigint, id bigint, key bigint, lo bigint, hi bigint")
+
+
+def single_edges(texts: DataFrame, width: int) -> DataFrame:
+    """The edges of the text's list ``places`` (anchor, lo, hi): anchor, edge (hash of its words), id, key, lo."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, before, text in blocks(batches, width):
+            held = Texts(text)
+            starts, ends, first = held.words()
+            words = held.digests(starts, ends)
+            owner, (anchor, lo, hi) = _flat(batch, "places")
+            n = hi - lo + 1
+            pick = np.repeat(np.arange(len(n)), n)
+            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + lo[pick]
+            here = at - before + first[owner[pick]]
+            inside = np.flatnonzero((at >= before) & (here + width <= first[owner[pick] + 1]))
+            pick, here = pick[inside], here[inside]
+            take = pa.array(owner[pick])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[pick]), pa.array(signed(run_hashes(words, here, np.full(len(here), width)))),
+                 batch.column("id").take(take), batch.column("key").take(take), pa.array(at[inside])], ["anchor", "edge", "id", "key", "lo"])
 
+    return texts.select("key", "id", "text", "places").mapInArrow(
+        find, "anchor bigint, edge bigint, id bigint, key bigint, lo bigint")
 
-def with_sources(found: DataFrame) -> DataFrame:
+
+def with_sources(found: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Runs of edges that also start in a document with a smaller id: key, lo, hi, and the source's key and place.
 
     ``found`` holds the shared paths.
     """
     source = F.min(F.struct("id", "key", F.col("lo").alias("at"))).alias("source")
-    heads = found.groupBy("anchor", "path").agg(source)
-    branching = heads.groupBy("anchor").agg(F.count("*").alias("paths")).where("paths > 1")
+    heads = found.groupBy("anchor", "path").agg(source).checkpoint()
+    branching = heads.groupBy("anchor").agg(F.count("*").alias("paths")).where("paths > 1").select("anchor")
     columns = ["key", "lo", "hi", F.col("source.key").alias("source_key"), F.col("source.at").alias("source_at")]
-    placed = found.select("anchor", "path", "id", "key", "lo", "hi").join(heads, ["anchor", "path"])
+    placed = found.join(heads, ["anchor", "path"])
     whole = placed.where("id > source.id").select(columns)
 
     # The first document of each path answers for all others, so only its edges are compared.
-    edges = (found.join(heads, ["anchor", "path"]).where("id = source.id").join(branching, "anchor")
-             .select("anchor", "id", "key", "lo", F.posexplode("edges").alias("step", "edge"))
-             .select("anchor", "edge", "id", "key", (F.col("lo") + F.col("step")).alias("lo")))
+    open_places = (placed.where("id = source.id").select("anchor", "key", "lo", "hi").join(branching, "anchor")
+                   .groupBy("key").agg(F.collect_list(F.struct("anchor", "lo", "hi")).alias("places")))
+    edges = single_edges(texts.join(open_places, "key"), width).checkpoint()
     single = (edges.join(edges.groupBy("anchor", "edge").agg(source), ["anchor", "edge"]).where("id > source.id")
               .withColumn("hi", F.col("lo")).select(columns))
     return whole.union(single)
@@ -244,20 +278,17 @@ def remove_repeated_spans(docs: DataFrame, width: int = 13, id_col: str = "doc_i
     """
     spark, gram = docs.sparkSession, max(1, width // 2)
     last = F.lit((1 << 63) - 1)
-    spaced_texts, holding, found = (new_table(spark, purpose) for purpose in ("spaced-texts", "sharing-texts", "shared-paths"))
-    spaced(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))).withColumn(
-        "key", F.monotonically_increasing_id()).write.parquet(spaced_texts)
-    every = spark.read.parquet(spaced_texts)
-
+    every = in_buckets(spaced(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))).withColumn(
+        "key", F.monotonically_increasing_id()), "key", "spaced-texts")
     texts = every.withColumn("id", F.coalesce("id", last))
-    anchors = anchor_rows(texts, width, gram)
-    shared = anchors.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    lists = anchors.select("anchor", "key").join(shared.select("anchor"), "anchor").groupBy("key").agg(
-        F.collect_set("anchor").alias("anchors"))
-    texts.join(lists, "key").write.parquet(holding)
-    held = spark.read.parquet(holding)
-    shared_paths(held, width, gram).write.parquet(found)
-
-    spans = compacted(with_sources(spark.read.parquet(found)), width).checkpoint()
-    checked = spans.join(source_digests(held, spans), ["source_key", "source_a", "n"])
-    return every, without(held, checked.select("key", "a", "n", "digest"))
+
+    anchors, found = new_table(spark, "anchors"), new_table(spark, "shared-paths")
+    anchor_rows(texts, width, gram).write.parquet(anchors)
+    shared = spark.read.parquet(anchors).repartitionByRange("anchor", "key").sortWithinPartitions("anchor").mapInArrow(
+        in_company, "anchor bigint, key bigint")
+    lists = shared.groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
+    shared_paths(texts.join(lists, "key"), width, gram).write.parquet(found)
+
+    spans = compacted(with_sources(spark.read.parquet(found), texts, width), width).checkpoint()
+    checked = spans.join(source_digests(texts, spans), ["source_key", "source_a", "n"])
+    return every, without(texts, checked.select("key", "a", "n", "digest"))
