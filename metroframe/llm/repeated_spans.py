@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metroframe.llm.intermediate import in_buckets, new_table
+from metroframe.llm.intermediate import in_buckets, new_table, removed_after
 from metroframe.llm.textbytes import SLICE_BYTES, Texts, mix, signed, slices
 
 _LOW = np.uint64(0xFFFFFFFF)
@@ -183,25 +183,37 @@ def single_edges(texts: DataFrame, width: int) -> DataFrame:
         find, "anchor bigint, edge bigint, id bigint, key bigint, lo bigint")
 
 
-def with_sources(found: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Runs of edges that also start in a document with a smaller id: key, lo, hi, and the source's key and place.
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, written to a table and read from it."""
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
-    ``found`` holds the shared paths.
+
+_SOURCE = F.min(F.struct("id", "key", F.col("lo").alias("at"))).alias("source")
+
+
+def with_sources(found: DataFrame) -> DataFrame:
+    """The shared paths (``found``) with the place of each in its smallest document."""
+    return found.join(found.groupBy("anchor", "path").agg(_SOURCE), ["anchor", "path"]).select(
+        "anchor", "path", "key", "lo", "hi", (F.col("id") > F.col("source.id")).alias("repeated"),
+        F.col("source.key").alias("source_key"), F.col("source.at").alias("source_at"))
+
+
+def branching_places(placed: DataFrame) -> DataFrame:
+    """By text, the first documents' paths with anchors that stand on several paths: key, places.
+
+    The first document of each path answers for all others, so only its edges need comparing.
     """
-    source = F.min(F.struct("id", "key", F.col("lo").alias("at"))).alias("source")
-    heads = found.groupBy("anchor", "path").agg(source).checkpoint()
-    branching = heads.groupBy("anchor").agg(F.count("*").alias("paths")).where("paths > 1").select("anchor")
-    columns = ["key", "lo", "hi", F.col("source.key").alias("source_key"), F.col("source.at").alias("source_at")]
-    placed = found.join(heads, ["anchor", "path"])
-    whole = placed.where("id > source.id").select(columns)
-
-    # The first document of each path answers for all others, so only its edges are compared.
-    open_places = (placed.where("id = source.id").select("anchor", "key", "lo", "hi").join(branching, "anchor")
-                   .groupBy("key").agg(F.collect_list(F.struct("anchor", "lo", "hi")).alias("places")))
-    edges = single_edges(texts.join(open_places, "key"), width).checkpoint()
-    single = (edges.join(edges.groupBy("anchor", "edge").agg(source), ["anchor", "edge"]).where("id > source.id")
-              .withColumn("hi", F.col("lo")).select(columns))
-    return whole.union(single)
+    first = placed.where("not repeated").select("anchor", "path", "key", "lo", "hi")
+    branching = first.groupBy("anchor").agg((F.min("path") < F.max("path")).alias("branches")).where("branches").select("anchor")
+    return first.join(branching, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "lo", "hi")).alias("places"))
+
+
+def repeated_runs(placed: DataFrame, edges: DataFrame) -> DataFrame:
+    """Runs of edges that also start in a document with a smaller id: key, lo, hi, source_key, source_at."""
+    single = edges.join(edges.groupBy("anchor", "edge").agg(_SOURCE), ["anchor", "edge"]).where("id > source.id")
+    return placed.where("repeated").select("key", "lo", "hi", "source_key", "source_at").union(
+        single.select("key", "lo", F.col("lo").alias("hi"), "source.key", "source.at"))
 
 
 def compacted(runs: DataFrame, width: int) -> DataFrame:
@@ -282,13 +294,16 @@ def remove_repeated_spans(docs: DataFrame, width: int = 13, id_col: str = "doc_i
         "key", F.monotonically_increasing_id()), "key", "spaced-texts")
     texts = every.withColumn("id", F.coalesce("id", last))
 
-    anchors, found = new_table(spark, "anchors"), new_table(spark, "shared-paths")
-    anchor_rows(texts, width, gram).write.parquet(anchors)
-    shared = spark.read.parquet(anchors).repartitionByRange("anchor", "key").sortWithinPartitions("anchor").mapInArrow(
-        in_company, "anchor bigint, key bigint")
-    lists = shared.groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
-    shared_paths(texts.join(lists, "key"), width, gram).write.parquet(found)
-
-    spans = compacted(with_sources(spark.read.parquet(found), texts, width), width).checkpoint()
+    placed_paths, long_spans = new_table(spark, "placed-paths"), new_table(spark, "spans")
+    with removed_after(spark):
+        anchors = stored(anchor_rows(texts, width, gram), new_table(spark, "anchors"))
+        shared = anchors.repartitionByRange("anchor", "key").sortWithinPartitions("anchor").mapInArrow(
+            in_company, "anchor bigint, key bigint")
+        lists = shared.groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
+        found = stored(shared_paths(texts.join(lists, "key"), width, gram), new_table(spark, "shared-paths"))
+        placed = stored(with_sources(found), placed_paths)
+    with removed_after(spark):
+        edges = stored(single_edges(texts.join(branching_places(placed), "key"), width), new_table(spark, "edges"))
+        spans = stored(compacted(repeated_runs(placed, edges), width), long_spans)
     checked = spans.join(source_digests(texts, spans), ["source_key", "source_a", "n"])
     return every, without(texts, checked.select("key", "a", "n", "digest"))
