@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroframe.llm.intermediate import in_buckets, new_table, removed_after
@@ -189,12 +189,13 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-_SOURCE = F.min(F.struct("id", "key", F.col("lo").alias("at"))).alias("source")
+def _source() -> Column:
+    return F.min(F.struct("id", "key", F.col("lo").alias("at"))).alias("source")
 
 
 def with_sources(found: DataFrame) -> DataFrame:
     """The shared paths (``found``) with the place of each in its smallest document."""
-    return found.join(found.groupBy("anchor", "path").agg(_SOURCE), ["anchor", "path"]).select(
+    return found.join(found.groupBy("anchor", "path").agg(_source()), ["anchor", "path"]).select(
         "anchor", "path", "key", "lo", "hi", (F.col("id") > F.col("source.id")).alias("repeated"),
         F.col("source.key").alias("source_key"), F.col("source.at").alias("source_at"))
 
@@ -211,7 +212,7 @@ def branching_places(placed: DataFrame) -> DataFrame:
 
 def repeated_runs(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """Runs of edges that also start in a document with a smaller id: key, lo, hi, source_key, source_at."""
-    single = edges.join(edges.groupBy("anchor", "edge").agg(_SOURCE), ["anchor", "edge"]).where("id > source.id")
+    single = edges.join(edges.groupBy("anchor", "edge").agg(_source()), ["anchor", "edge"]).where("id > source.id")
     return placed.where("repeated").select("key", "lo", "hi", "source_key", "source_at").union(
         single.select("key", "lo", F.col("lo").alias("hi"), "source.key", "source.at"))
 
