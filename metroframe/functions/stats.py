@@ -95,3 +95,11 @@ def sse_from_gram(gram: np.ndarray, coef: np.ndarray) -> float:
     a = gram[:-1, :-1]
     b = gram[:-1, -1]
     return float(gram[-1, -1] - 2.0 * coef @ b + coef @ a @ coef)
+
+
+def ridge(gram: np.ndarray, penalty: float) -> np.ndarray:
+    """Least squares coefficients from the Gram matrix of [x..., y], drawn towards zero by ``penalty`` (a share)."""
+    a, b = gram[:-1, :-1], gram[:-1, -1]
+    size = np.sqrt(np.diag(a))
+    size[size == 0] = 1.0
+    return np.linalg.solve(a / np.outer(size, size) + penalty * np.eye(len(b)), b / size) / size
