@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metroframe.llm.intermediate import new_table
+from metroframe.llm.textbytes import give_back_memory
 
 #: The directory has at most 2 ** MAX_DEPTH slots, whatever the size of the corpus; buckets are streamed, so they may grow.
 MAX_DEPTH = 17
@@ -86,6 +87,8 @@ def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done = []
     if found:
         yield closed([(key, hashlib.sha256(t.encode()).hexdigest(), i, m) for t, i, m in found])
+    del found, done
+    give_back_memory()
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -25,6 +25,7 @@ import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from metroframe.llm.intermediate import new_table
-from metroframe.llm.textbytes import Recent, slices
+from metroframe.llm.textbytes import Texts, slices
 
 #: Texts tokenised together, so that a word they share is encoded once.
-TOGETHER_BYTES = 16 << 20
-#: Words remembered between slices.
-MEMORY = 400_000
+TOGETHER_BYTES = 4 << 20
+#: Words remembered between slices, at about 40 bytes each.
+MEMORY = 1_000_000
 #: Parts in which pieces of one length are numbered.
 SPREAD = 32
 
@@ -51,13 +52,55 @@ _BYTE_SIGNS = {b: 256 + k for k, b in enumerate(sorted(set(range(256)).differenc
 _TAIL = ".,;:!?*#$%&|"
 
 
+class WordMemory:
+    """Token ids of words, in arrays: a word's two hashes, then the place and number of its ids.
+
+    When it is full, only the words asked for since it was last full stay.
+    """
+
+    def __init__(self, size: int):
+        self.size = size
+        self.key, self.check = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.used, self.ids = np.zeros(0, bool), np.zeros(0, np.uint32)
+
+    def find(self, key: np.ndarray, check: np.ndarray) -> np.ndarray:
+        """The place of each word, or -1."""
+        if not len(self.key):
+            return np.full(len(key), -1)
+        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        known = (self.key[at] == key) & (self.check[at] == check)
+        self.used[at[known]] = True
+        return np.where(known, at, -1)
+
+    def add(self, key: np.ndarray, check: np.ndarray, ids: list[list[int]]) -> None:
+        if len(self.key) + len(key) > self.size:
+            stay = np.flatnonzero(self.used)
+            self.ids, self.start = self.of(stay), np.cumsum(self.count[stay]) - self.count[stay]
+            self.key, self.check, self.count = self.key[stay], self.check[stay], self.count[stay]
+            self.used = np.zeros(len(stay), bool)
+        count = np.fromiter(map(len, ids), np.int64, len(ids))
+        joined = np.concatenate([self.key, key])
+        order = np.argsort(joined, kind="stable")
+        self.key, self.check = joined[order], np.concatenate([self.check, check])[order]
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(count) - count])[order]
+        self.count = np.concatenate([self.count, count])[order]
+        self.used = np.concatenate([self.used, np.ones(len(ids), bool)])[order]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, count.sum())])
+
+    def of(self, places: np.ndarray) -> np.ndarray:
+        """The ids of the words at these places, one after the other."""
+        count = self.count[places]
+        return self.ids[np.arange(count.sum()) + np.repeat(self.start[places] - np.cumsum(count) + count, count)]
+
+
 class WordEncoder:
     """Token ids of words without white space, for a tokenizer that never joins words."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known = Recent(MEMORY)
+        self.known = WordMemory(MEMORY)
 
     def _encode(self, word: str) -> list[int]:
         if word.isalpha():  # one pre-token; the model can be asked without the steps before it
@@ -85,14 +128,16 @@ class WordEncoder:
         """The ids of each text as little-endian 32-bit numbers."""
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(column, "")))
         flat = words.flatten().dictionary_encode()
-        distinct = flat.dictionary.to_pylist()
-        coded, new = self.known.recall(distinct)
-        for k in new:
-            coded[k] = self.known[distinct[k]] = np.array(self._encode(distinct[k]), "<u4").tobytes()
-        places, end = flat.indices.to_numpy(), 0
-        for n in pc.list_value_length(words).to_pylist():
-            yield b"".join([coded[k] for k in places[end:end + n].tolist()])
-            end += n
+        distinct = Texts(flat.dictionary)
+        key, check = (distinct.digests(distinct.bounds[:-1], distinct.bounds[1:], salt) for salt in (1, 2))
+        new = np.flatnonzero(self.known.find(key, check) < 0)
+        self.known.add(key[new], check[new], [self._encode(w) for w in flat.dictionary.take(pa.array(new)).to_pylist()])
+        at = self.known.find(key, check)[flat.indices.to_numpy()]
+        ends = np.concatenate([[0], np.cumsum(self.known.count[at])])
+        ids = self.known.of(at)
+        last = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
+        for a, b in zip(ends[last[:-1]].tolist(), ends[last[1:]].tolist()):
+            yield ids[a:b].astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=1)

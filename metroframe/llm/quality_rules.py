@@ -54,12 +54,12 @@ def count_texts(texts: Texts) -> dict[str, np.ndarray]:
     lines, line_ends, first_line = texts.runs(data != 10)
     spoken = span_sums(in_words, lines, line_ends) > 0
     line_text = np.repeat(np.arange(len(texts)), np.diff(first_line))[spoken]
-    keys = mix(texts.hashes(lines[spoken], line_ends[spoken]) + mix(line_text.astype(np.uint64) + np.uint64(1)))
+    keys = mix(texts.digests(lines[spoken], line_ends[spoken]) + mix(line_text.astype(np.uint64) + np.uint64(1)))
     _, once = np.unique(keys, return_index=True)
     n_lines = np.bincount(line_text, minlength=len(texts))
     n_distinct = np.bincount(line_text[once], minlength=len(texts))
 
-    grams, at = windows(texts.hashes(starts, ends), first, REPEAT_WINDOW)
+    grams, at = windows(texts.digests(starts, ends), first, REPEAT_WINDOW)
     word_text = np.repeat(np.arange(len(texts), dtype=np.uint64), n_words)
     grams = grams + mix(word_text[at] + np.uint64(1))
     order = np.argsort(grams)

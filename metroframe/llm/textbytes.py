@@ -7,6 +7,7 @@ depend on the batch, only on the longest single text.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+_HASHED_TOGETHER = 1 << 17
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -44,6 +46,14 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system: a Python worker lives on after its task, beside the executor's heap."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``limit`` bytes of text (a longer text comes alone)."""
     for batch in batches:
@@ -55,6 +65,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    give_back_memory()
 
 
 class Recent(dict):
@@ -125,8 +136,8 @@ class Texts:
             np.cumsum(_CODES[self.data] * _power("up", n), out=self._sums[1:])
         return mix((self._sums[ends] - self._sums[starts]) * _power("down", len(self.data) + 1)[starts])
 
-    def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each stretch, for stretches in order that don't overlap.
+    def digests(self, starts: np.ndarray, ends: np.ndarray, salt: int = 1) -> np.ndarray:
+        """A 64-bit hash of each stretch, for stretches in order that don't overlap; another for each salt.
 
         Each byte is mixed with its place before the sum, so no texts are known to collide;
         ``hashes`` is cheaper for stretches that overlap.
@@ -135,11 +146,11 @@ class Texts:
         first = 0
         while first < len(starts):
             done = sizes[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
+            last = max(first + 1, int(np.searchsorted(sizes, done + _HASHED_TOGETHER, "right")))
             lengths = ends[first:last] - starts[first:last]
             begins = np.cumsum(lengths) - lengths
             place = np.arange(lengths.sum()) - np.repeat(begins, lengths)
-            codes = mix((place * 256 + self.data[np.repeat(starts[first:last], lengths) + place] + 1).astype(np.uint64))
+            codes = mix((place * 256 + self.data[np.repeat(starts[first:last], lengths) + place]).astype(np.uint64) + np.uint64(salt << 56))
             sums = np.zeros(len(codes) + 1, np.uint64)
             np.cumsum(codes, out=sums[1:])
             found[first:last] = mix(sums[begins + lengths] - sums[begins] + lengths.astype(np.uint64))

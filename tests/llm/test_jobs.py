@@ -2,9 +2,11 @@
 
 import hashlib
 import re
+from collections import Counter
 
 from metroframe.llm import jobs
 from metroframe.llm.personal_data import BASE_KINDS, base_spans
+from metroframe.llm.quality_rules import text_statistics
 
 
 def test_personal_data_digests(spark, data_root):
@@ -37,3 +39,25 @@ def test_page_texts_are_the_articles(spark, data_root):
         words = lambda markup: re.sub("<[^>]*>", " ", markup).replace("&amp;", "&").replace("&quot;", '"').split()
         wrong += r.text.split() != words("".join(article.findall(pages[r.page_id]))) or r.n_chars != len(r.text)
     assert wrong == 0
+
+
+def quality_counts(text):
+    """The statistics of a text, counted word by word."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    runs = Counter(tuple(words[k:k + 8]) for k in range(len(words) - 7))
+    repeated = {k + j for k in range(len(words) - 7) if runs[tuple(words[k:k + 8])] > 1 for j in range(8)}
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+
+
+def thue_morse(first, second):
+    """1,024 letters; swapping both letters gives a text that weak polynomial hashes can't tell from it."""
+    return "".join(second if k.bit_count() % 2 else first for k in range(1024))
+
+
+def test_quality_statistics_equal_plain_counts(spark, data_root, make):
+    texts = [r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()]
+    texts += ["", "a\n a\na\n\n\n", "x " * 30, f"{thue_morse('a', 'b')}\n{thue_morse('b', 'a')}", "é€ <b>\r\né€ <b>\r"]
+    got = {r.doc_id: tuple(r[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+           for r in text_statistics(make(list(enumerate(texts)))).collect()}
+    assert got == {k: quality_counts(t) for k, t in enumerate(texts)}
