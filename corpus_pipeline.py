@@ -3,6 +3,9 @@
 Each stage gets all documents that the one before kept.  Its result is written to the
 shared work folder and read again, so a stopped run loses at most one stage and no stage
 recomputes an earlier one.  All stages but the last return the columns of their input.
+
+The filtering stages choose documents by id: rows that share an id stay or go together.  Rows
+without an id are one document to the quality rules and are never taken for copies.
 """
 
 from __future__ import annotations
@@ -24,8 +27,8 @@ from metroframe.session import new_work_dir
 def _only_kept(docs: DataFrame, judged: Callable[[], DataFrame]) -> DataFrame:
     """The documents that are ``kept``; the operator's own tables go as soon as its verdicts are stored."""
     with removed_after(docs.sparkSession):
-        kept = judged().where("kept").select("doc_id").checkpoint()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+        kept = judged().where("coalesce(kept, true)").select(F.col("doc_id").alias("kept_id")).checkpoint()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
