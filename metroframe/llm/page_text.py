@@ -26,9 +26,13 @@ from metroframe.llm.crf import ChainModel
 from metroframe.llm.textbytes import slices
 
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
-                    "strong sub sup time tt u var wbr".split())
+                    "strong sub sup time tt u var wbr label output ruby rb rt rp picture map".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SILENT = frozenset("head title script style noscript template iframe svg object select option textarea button".split())
+#: Elements whose content is not text of the page.
+_SILENT = frozenset("head title script style noscript template iframe svg object select option textarea button audio video canvas".split())
+#: Elements that stand inside a line of text without ending it.
+_WITHIN = (_SILENT | _VOID) - {"head", "title", "col", "hr"}
+_OF_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Tags that an opening tag of the same group closes.
 _CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
            "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
@@ -77,6 +81,13 @@ class _Blocks(HTMLParser):
             if tag == "br":
                 self.parts.append(" ")
             return
+        if self.in_head() and tag not in _OF_HEAD:  # its end tag may be left out
+            self.pop()
+        if self.silent or tag in _WITHIN:
+            if tag not in _VOID:
+                self.open.append((tag, ""))
+                self.silent += tag in _SILENT
+            return
         self.end_block()
         self.links = 0
         closes = _CLOSES.get(tag, set()) | ({"p"} if tag in _ENDS_P else set())
@@ -88,24 +99,35 @@ class _Blocks(HTMLParser):
             self.open.append((tag, hint))
             self.silent += tag in _SILENT
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def pop(self) -> str:
         tag = self.open.pop()[0]
         self.silent -= tag in _SILENT
         return tag
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
+        # Only drawings and formulas may close themselves; elsewhere the slash means nothing.
+        if tag not in ("svg", "math") and not any(t == "svg" for t, _ in self.open):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _INLINE:
             self.links -= tag == "a" and self.links > 0
             return
-        self.end_block()
-        if any(t == tag for t, _ in self.open):
+        tags = [t for t, _ in self.open]
+        known = tag in tags
+        around = tags[:len(tags) - 1 - tags[::-1].index(tag)] if known else tags
+        if tag not in _WITHIN and _SILENT.isdisjoint(around):
+            self.end_block()
+        if known:
             while self.pop() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.pop()
         if not self.silent:
             self.parts.append(data)
             self.linked += len(data) * (self.links > 0)

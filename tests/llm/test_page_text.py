@@ -18,6 +18,19 @@ def test_held_out_pages():
     assert right / total > 0.95
 
 
+def test_omitted_and_self_closed_tags_lose_no_text():
+    texts = lambda html: [b.text for b in leaf_blocks(html)]
+    assert texts("<html><head><title>t</title><body><p>one<p>two") == ["one", "two"]
+    assert texts("<head><title>t</title><meta charset=x><p>one") == ["one"]
+    assert texts("<head><title>t</title>one<p>two") == ["one", "two"]
+    assert texts("<p>one <svg/> two</p><p>three") == ["one two", "three"]
+    assert texts("<p>one <svg><path d='x'/><title>no</title></svg>two</p>") == ["one two"]
+    assert texts("<p>one <script>var a = '<p>no</p>';</script>two <style>p{}</style>three</p>") == ["one two three"]
+    assert texts("<p>one <noscript><div>no</div></noscript><img src=x>two<hr>three</p>") == ["one two", "three"]
+    assert texts("<div>one <button>no</div><div>two</div>") == ["one", "two"]
+    assert texts("<div/>one</div><select><option>no<option>no</select>two") == ["one", "two"]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", PAGE, "x"), (2, None, None, None), (3, "u", "", "x"), (4, "u", "<article><p>" + "long words " * 9000, "x"),
             (5, "u", "<" * 500 + "<!-- open", "x")]
