@@ -20,7 +20,7 @@ from metroframe.operators import marts as M
 from metroframe.operators.staging import stage_trains_delayed
 from metroframe.session import work_root
 from metroframe.sources.landed import ARRIVAL, conform
-from metroframe.sources.tables import TableStore, read_raw, versions
+from metroframe.sources.tables import TableStore, versions
 
 DELAY_MART = "mart_delay_analysis"
 
@@ -68,7 +68,10 @@ def backfill_revisions(landed: DataFrame, store: TableStore, feed: str, load_tim
     month, key = F.col(ds.date_column), list(ds.key)
     values = [c for c in ds.column_names if c not in key]
     plain = lambda c: X.nan_to_null(c) if ds.type_of(c) == "double" else F.col(c)
-    raw = read_raw(store.spark, store.root, feed)
+    raw = store.read_or_none(feed)
+    if raw is None:  # nothing is loaded yet, so no month was passed over
+        raw = store.spark.createDataFrame([], ds.schema(with_loaded_at=True))
+    raw = raw.select(*ds.column_names, spec.LOADED_AT)
     loaded_to = raw.agg(F.max(ds.date_column)).first()[0]
     known = conform(landed, feed, keep=("record_id", *ARRIVAL)).where(month <= F.lit(loaded_to).cast("date"))
     candidates = I.keep_first_records(known, feed).select(*(plain(c).alias(c) for c in ds.column_names))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -83,39 +83,33 @@ def forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 # Publication -------------------------------------------------------------------
 
 def _drivers_doc(spark, layers: Layers) -> DataFrame:
+    """One row per driver, with how well all drivers together explain punctuality."""
     panel = DR.panel(layers.mart_line_reliability)
-    reg = DR.regression(spark, panel)
-    cv = DR.cross_validated_r2(spark, panel)
-    labels = F.create_map(*[x for k, v in DR.LABELS.items() for x in (F.lit(k), F.lit(v))])
-    feat = F.struct(F.col("driver_rank").alias("rank"), "feature", labels[F.col("feature")].alias("label"),
-                    F.round("std_coef", 3).alias("std_coef"), F.round("p_value", 4).alias("p_value"),
-                    F.round("corr_with_otp", 3).alias("corr_with_otp"))
-    return reg.agg(F.max("n_observations").alias("n_observations"),
-                   F.round(F.max("r_squared"), 3).alias("r_squared"),
-                   F.array_sort(F.collect_list(feat)).alias("features")).select(
-        "n_observations", "r_squared",
-        F.round(cv.select("cv_r_squared_mean").scalar(), 3).alias("cv_r_squared_mean"),
-        F.round(cv.select("cv_r_squared_std").scalar(), 3).alias("cv_r_squared_std"),
-        "features",
-        F.transform("features", lambda f: f["feature"]).alias("ranked_drivers"))
+    meaning = F.create_map(*[F.lit(x) for pair in DR.LABELS.items() for x in pair])
+    unseen = DR.cross_validated_r2(spark, panel)
+    return DR.regression(spark, panel).select(
+        F.col("feature").alias("driver"), meaning[F.col("feature")].alias("meaning"), F.col("driver_rank").alias("place"),
+        F.round("std_coef", 3).alias("effect"), F.round("corr_with_otp", 3).alias("correlation"), F.round("p_value", 4).alias("chance"),
+        F.round("r_squared", 3).alias("explained"),
+        F.round(unseen.select("cv_r_squared_mean").scalar(), 3).alias("explained_unseen"),
+        F.round(unseen.select("cv_r_squared_std").scalar(), 3).alias("explained_unseen_spread"),
+        F.col("n_observations").alias("line_months"))
 
 
 def _forecast_doc(spark, layers: Layers) -> DataFrame:
+    """One row per method: its errors, the lines it forecasts best, and for smoothing the months ahead."""
     s = FC.series(layers.mart_line_reliability)
     if FC.eligible(s).isEmpty():
         raise ValueError("no line has enough history since the regime start to backtest")
-    summary = FC.backtest_summary(FC.holt_winters_backtest(FC.holt_winters_steps(s)))
-    fwd = FC.forward(s)
-    example = fwd.agg(F.max("line_name").alias("l"),
-                      F.array_sort(F.collect_list(F.struct("horizon", "month", "forecast_otp_pct"))).alias("f"))
-    return summary.select(
-        F.lit(FC.REGIME_START).alias("regime_start"), F.lit(FC.BACKTEST_STEPS).alias("backtest_months"),
-        "n_lines",
-        F.struct(F.round("hw_mae", 2).alias("mae"), F.round("hw_rmse", 2).alias("rmse")).alias("holt_winters"),
-        F.struct(F.round("naive_mae", 2).alias("mae"), F.round("naive_rmse", 2).alias("rmse")).alias("seasonal_naive"),
-        F.col("hw_wins").alias("holt_winters_wins"), "verdict",
-        example.select("l").scalar().alias("example_line"),
-        example.select("f").scalar().alias("example_forecast"))
+    ahead = FC.forward(s).agg(F.array_sort(F.collect_list(F.struct("month", "line_name", "forecast_otp_pct"))).alias("a"))
+    method = lambda name, short, lines_won, outlook: F.struct(
+        F.lit(name).alias("method"), F.round(f"{short}_mae", 2).alias("typical_error"), F.round(f"{short}_rmse", 2).alias("squared_error"),
+        lines_won.alias("lines_won"), outlook.alias("outlook"))
+    months = ahead.select("a").scalar()
+    return FC.backtest_summary(FC.holt_winters_backtest(FC.holt_winters_steps(s))).select(
+        F.inline(F.array(method("smoothing", "hw", F.col("hw_wins"), months),
+                         method("seasonal_naive", "naive", F.col("n_lines") - F.col("hw_wins"), F.slice(months, 1, 0)))),
+        F.col("n_lines").alias("lines"), F.col("verdict").alias("better_method"))
 
 
 def _anomalies_doc(spark, layers: Layers, top: int = 25) -> DataFrame:
@@ -211,18 +205,15 @@ def insights(spark: SparkSession, publish_dir: str, anomalies_shown: int = 12) -
     parts = []
     drivers = read_doc(spark, publish_dir, "drivers")
     if drivers is not None:
-        # The document keeps features sorted by rank; reversed, the weakest driver comes first.
-        feats = drivers.select(F.posexplode(F.reverse("features")).alias("i", "f"))
-        parts.append(feats.select(F.lit("driver").alias("section"), (F.col("i") + 1).cast("int").alias("position"),
-                                  F.col("f.feature").alias("item"), F.col("f.std_coef").cast("double").alias("value"),
-                                  F.col("f.label").alias("detail")))
+        weakest_first = F.max("place").over(Window.partitionBy()) - F.col("place") + 1  # over a few rows
+        parts.append(drivers.select(F.lit("driver").alias("section"), weakest_first.cast("int").alias("position"), F.col("driver").alias("item"),
+                                    F.col("effect").cast("double").alias("value"), F.col("meaning").alias("detail")).orderBy("position"))
     forecast = read_doc(spark, publish_dir, "forecast")
     if forecast is not None:
-        rows = F.array(
-            _entry(1, "holt_winters_mae", F.col("holt_winters.mae"), F.col("verdict")),
-            _entry(2, "seasonal_naive_mae", F.col("seasonal_naive.mae"), F.col("verdict")),
-            _entry(3, "holt_winters_wins", F.col("holt_winters_wins"),
-                  F.concat(F.col("n_lines").cast("string"), F.lit(" lines"))))
+        smoothing = F.col("method") == "smoothing"
+        won = _entry(3, "holt_winters_wins", F.col("lines_won"), F.concat(F.col("lines").cast("string"), F.lit(" lines")))
+        rows = F.when(smoothing, F.array(_entry(1, "holt_winters_mae", F.col("typical_error"), F.col("better_method")), won)).otherwise(
+            F.array(_entry(2, "seasonal_naive_mae", F.col("typical_error"), F.col("better_method"))))
         parts.append(forecast.select(F.explode(rows).alias("r")).select(
             F.lit("forecast").alias("section"), F.col("r.p").cast("int").alias("position"),
             F.col("r.i").alias("item"), F.col("r.v").alias("value"), F.col("r.d").alias("detail")))

@@ -71,6 +71,8 @@ def test_backfill_adds_new_and_revised_records_once(spark, tmp_path):
     assert store.read("terminal_otp").count() == 5
     assert backfill_revisions(landed, store, "terminal_otp", later(2)).count() == 0
     assert store.read("terminal_otp").count() == 5
+    nowhere = TableStore(spark, str(tmp_path / "new"))
+    assert backfill_revisions(landed, nowhere, "terminal_otp", later(1)).count() == 0 and not nowhere.exists("terminal_otp")
 
 
 def test_refresh_reports_every_row_that_a_late_record_moves(spark, tmp_path):
