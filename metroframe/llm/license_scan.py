@@ -6,8 +6,8 @@ inside another of at least its priority is dropped; the occurrences of the base
 always stay.
 
 Defined results: null and empty texts have no words and score 0.  Lower-casing covers A-Z
-only.  Repeated statements count each time, their label once.  Columns other than id and
-text are not read.
+only.  Repeated statements count each time, their label once.  Each row gives one row, also
+when its id is null or repeated.  Columns other than id and text are not read.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import json
 import string
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metroframe.llm.license_rules import Rule, rules
@@ -89,25 +89,43 @@ def detections(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         id_col, "n_words", F.flatten(F.transform("_places", match)).alias("found"))
 
 
+def _left_after_suppression(ordered: Column) -> Column:
+    """Labels (distinct) and highest priority of the detections that are not inside an earlier one of at least their priority.
+
+    ``ordered`` begins with the detections that start first and, of these, the longest.  ``reached`` holds how
+    far the detections so far go, for each priority or a higher one.
+    """
+    start = F.struct(F.array(*[F.lit(-1)] * len(PRIORITIES)).alias("reached"), F.array().cast("array<string>").alias("labels"),
+                     F.lit(0).alias("best"))
+
+    def add(so_far: Column, d: Column) -> Column:
+        stays = d["base"] | (F.element_at(so_far["reached"], d["priority"]) < d["end"])
+        labels = so_far["labels"]
+        return F.struct(
+            F.transform(so_far["reached"], lambda end, k: F.when(k < d["priority"], F.greatest(end, d["end"])).otherwise(end)).alias("reached"),
+            F.when(stays & ~F.array_contains(labels, d["label"]), F.array_append(labels, d["label"])).otherwise(labels).alias("labels"),
+            F.when(stays, F.greatest(so_far["best"], d["priority"])).otherwise(so_far["best"]).alias("best"))
+
+    return F.aggregate(ordered, start, add)
+
+
 def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: n_words, the base phrases' places and labels, all labels left after suppression, a score.
 
     The score is the highest priority among what is left, as a share of the highest there is.
+    A document's detections are settled within its row, so nothing is shuffled.
     """
-    rows = detections(docs, id_col, text_col).select(id_col, "n_words", F.explode_outer("found").alias("d")).select(
-        id_col, "n_words", "d.*")
-    earlier = Window.partitionBy(id_col).orderBy("start", F.desc("end"), F.desc("priority"), "label").rowsBetween(
-        Window.unboundedPreceding, -1)
-    reached = [F.max(F.when(F.col("priority") >= p, F.col("end"))).over(earlier) for p in PRIORITIES]
-    inside = F.element_at(F.array(*reached), F.col("priority")) >= F.col("end")
-    base = F.coalesce("base", F.lit(False))
-    stays = F.col("label").isNotNull() & (base | ~F.coalesce(inside, F.lit(False)))
-    labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
-    return rows.withColumn("_stays", stays).groupBy(id_col).agg(
-        F.max("n_words").alias("n_words"),
-        F.count(F.when(base, 1)).alias("n_base"),
-        F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
-        F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
-        labels(base).alias("base_labels"),
-        labels(F.col("_stays")).alias("labels"),
-        (F.coalesce(F.max(F.when(F.col("_stays"), F.col("priority"))), F.lit(0)) / F.lit(PRIORITIES[-1])).alias("score"))
+    by_place = F.array_sort(F.transform(F.coalesce("found", F.array()), lambda d: F.struct(
+        d["start"].alias("start"), (-d["end"]).alias("back"), (-d["priority"]).alias("below"), d["label"].alias("label"),
+        d["base"].alias("base"), d["end"].alias("end"), d["priority"].alias("priority"))))
+    rows = detections(docs, id_col, text_col).select(id_col, "n_words", by_place.alias("_found")).select(
+        id_col, "n_words", F.filter("_found", lambda d: d["base"]).alias("_base"), _left_after_suppression(F.col("_found")).alias("_left"))
+    written = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return rows.select(
+        id_col, "n_words",
+        F.size("_base").cast("long").alias("n_base"),
+        F.array_min("_base.start").cast("long").alias("first_word"),
+        F.array_max("_base.start").cast("long").alias("last_word"),
+        written(F.col("_base.label")).alias("base_labels"),
+        written(F.col("_left.labels")).alias("labels"),
+        (F.col("_left.best") / F.lit(PRIORITIES[-1])).alias("score"))
