@@ -4,12 +4,13 @@ Every text, with white space normalised, gets a 64-bit key.  Index entries (key,
 smallest id, rows) are combined within each batch first, so a group of copies reaches
 the index as a few entries however many rows it has.  The entries are written to
 the shared work folder.  A directory over the leading key bits doubles until no bucket
-holds more than ``bucket_rows`` entries or it has its full size, and each bucket
+holds more than ``bucket_bytes`` of entries or it has its full size, and each bucket
 is one range of keys owned by one task.  The owner chains entries of equal key and
 compares their bytes, so different texts with the same key stay apart.
 
 Defined results: null counts as the empty text; all empty texts are equal.  Of equal
-texts the smallest id stays.  Columns other than id and text are not read.
+texts the smallest id stays, in each row that has it.  Rows without an id count in the
+group, and stay only if no row of it has an id.  Columns other than id and text are not read.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ from metroframe.llm.textbytes import give_back_memory
 #: The directory has at most 2 ** MAX_DEPTH slots, whatever the size of the corpus; buckets are streamed, so they may grow.
 MAX_DEPTH = 17
 ENTRY = "key bigint, text string, keep_id bigint, group_size bigint"
+#: What an entry takes besides its text.
+ENTRY_BYTES = 32
+#: Stands for a missing id, so that any other is smaller.
+NO_ID = (1 << 63) - 1
 
 
 def normalised(text: Column) -> Column:
@@ -44,7 +49,7 @@ def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def grow_directory(loads: np.ndarray, capacity: int) -> np.ndarray:
-    """Bucket of each directory slot; ``loads`` has the entries per slot of the largest directory allowed.
+    """Bucket of each directory slot; ``loads`` has the load of each slot of the largest directory allowed.
 
     Starts with one bucket and splits all overfull ones, doubling the directory each time,
     until none is overfull or the largest directory is reached.
@@ -92,7 +97,7 @@ def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     bucket_rows: int = 50_000, key_bits: int = 64) -> DataFrame:
+                     bucket_bytes: int = 32 << 20, key_bits: int = 64) -> DataFrame:
     """One row per document: id, keep_id, group_size, kept, text_sha256 (of the normalised text).
 
     ``key_bits`` below 64 shortens the keys, which makes unequal texts collide.
@@ -101,24 +106,27 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text = normalised(F.col(text_col))
     key = F.shiftleft(F.xxhash64(text), 64 - key_bits) if key_bits < 64 else F.xxhash64(text)
     index = new_table(spark, "text-index")
-    docs.select(key.alias("key"), text.alias("text"), F.col(id_col).cast("long").alias("id")) \
+    docs.select(key.alias("key"), text.alias("text"),
+                F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id")) \
         .mapInArrow(combine, ENTRY).write.parquet(index)
     entries = spark.read.schema(ENTRY).parquet(index)
 
     # At most 16 slots for each bucket that the entries fill.
-    depth = min(MAX_DEPTH, 4 + max(0, math.ceil(math.log2(max(1, entries.count()) / bucket_rows))))
+    load = F.coalesce(F.sum(F.octet_length("text") + ENTRY_BYTES), F.lit(0)).alias("load")
+    depth = min(MAX_DEPTH, 4 + max(0, math.ceil(math.log2(max(1, entries.agg(load).first()["load"]) / bucket_bytes))))
     slot = F.shiftrightunsigned("key", 64 - depth)
     loads = np.zeros(1 << depth, np.int64)
-    for filled in entries.groupBy(slot.alias("slot")).count().collect():
-        loads[filled["slot"]] = filled["count"]
-    directory = grow_directory(loads, bucket_rows).tolist()
+    for filled in entries.groupBy(slot.alias("slot")).agg(load).collect():
+        loads[filled["slot"]] = filled["load"]
+    directory = grow_directory(loads, bucket_bytes).tolist()
     wide = (1 << depth) // len(directory)
     owner = spark.createDataFrame([(k, b) for k, b in enumerate(directory)], "place long, bucket int")
     groups = (entries.join(F.broadcast(owner), (slot / wide).cast("long") == F.col("place"))
               .select("bucket", *(f.split()[0] for f in ENTRY.split(", ")))
-              .repartition(max(directory) + 1, "bucket").sortWithinPartitions("key", "keep_id")
+              .repartitionById(max(directory) + 1, "bucket").sortWithinPartitions("key", "keep_id")
               .mapInArrow(chain, "key bigint, text_sha256 string, keep_id bigint, group_size bigint"))
 
     rows = docs.select(F.col(id_col), key.alias("key"), F.sha2(text, 256).alias("text_sha256"))
     return rows.join(groups, ["key", "text_sha256"]).select(
-        id_col, "keep_id", "group_size", (F.col(id_col) == F.col("keep_id")).alias("kept"), "text_sha256")
+        id_col, F.nullif("keep_id", F.lit(NO_ID)).alias("keep_id"), "group_size",
+        (F.coalesce(F.col(id_col), F.lit(NO_ID)) == F.col("keep_id")).alias("kept"), "text_sha256")

@@ -47,7 +47,7 @@ def test_exact_duplicates_match_plain_grouping(make):
     rows = sample()
     norm = {i: re.sub(r"[ \t-\r]+", " ", t or "") for i, t in rows}
     for bits in (64, 2):  # with 2-bit keys nearly all texts collide
-        got = exact_duplicates(make(rows), bucket_rows=10, key_bits=bits).collect()
+        got = exact_duplicates(make(rows), bucket_bytes=1_000, key_bits=bits).collect()
         assert len(got) == len(rows)
         for r in got:
             same = [i for i in norm if norm[i] == norm[r.doc_id]]
