@@ -77,8 +77,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     sizes, left = remove_repeats(_table(spark, folder, "documents"))
-    changed = left.select("id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
-    return sizes.join(changed, "id", "left").select(
+    changed = left.select("key", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return sizes.join(changed, "key", "left").select(
         F.col("id").alias("doc_id"), "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
 

@@ -13,7 +13,8 @@ stands for occurs twice.  Only where a repeated passage begins or ends, finer su
 are sorted in two further passes, down to single bytes, so the result is exact.
 
 Defined results: null counts as the empty text; texts shorter than ``length`` lose nothing.
-Matches never cross documents.  Columns other than id and text are not read.
+Matches never cross documents.  Every row counts as a document of its own, also when its id is
+null or repeated.  Columns other than id and text are not read.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def _structs(fields: tuple[np.ndarray, ...], counts: np.ndarray) -> pa.Array:
 
 
 def first_pass(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    """Per text: size, digest and its sampled suffixes with their leading tokens."""
+    """Per row (key, id, text): also size, digest and the text's sampled suffixes with their leading tokens."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -75,10 +76,11 @@ def first_pass(docs: DataFrame, length: int, gram: int) -> DataFrame:
             base = texts.bounds[owner]
             runs = _structs((signed(k1), signed(k2), anchor - base, lo - base, hi - base), np.bincount(owner, minlength=len(texts)))
             whole = [hashlib.sha256(texts.data[a:b]).hexdigest() for a, b in zip(texts.bounds, texts.bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(texts.bounds)), pa.array(whole, pa.string()), runs],
-                                             ["id", "n_bytes", "whole_sha256", "runs"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["key", "id", "text"]).columns, pa.array(np.diff(texts.bounds)), pa.array(whole, pa.string()), runs],
+                ["key", "id", "text", "n_bytes", "whole_sha256", "runs"])
 
-    return docs.mapInArrow(sample, f"id bigint, n_bytes bigint, whole_sha256 string, runs {RUN_TYPE}")
+    return docs.mapInArrow(sample, f"key bigint, id bigint, text string, n_bytes bigint, whole_sha256 string, runs {RUN_TYPE}")
 
 
 def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,15 +119,15 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def compared(suffixes: DataFrame) -> DataFrame:
-    """``suffixes`` (id, k1, k2, anchor, lo, hi) with two flags.
+    """``suffixes`` (key, k1, k2, anchor, lo, hi) with two flags.
 
     every: all starts from lo to hi begin a repeated stretch.  open: finer suffixes must
     decide, either for this row or, with it as their partner, for others.
     """
     spark = suffixes.sparkSession
     stored = new_table(spark, "suffixes")
-    fields = "id bigint, k1 bigint, k2 bigint, anchor bigint, lo bigint, hi bigint"
-    (suffixes.select("id", "k1", "k2", "anchor", "lo", "hi").repartitionByRange("k1", "k2", "id", "lo")
+    fields = "key bigint, k1 bigint, k2 bigint, anchor bigint, lo bigint, hi bigint"
+    (suffixes.select("key", "k1", "k2", "anchor", "lo", "hi").repartitionByRange("k1", "k2", "key", "lo")
      .sortWithinPartitions("k1", "k2")
      .mapInArrow(neighbours, f"{fields}, some boolean, every boolean, head boolean, border boolean")
      .where("some or border").write.parquet(stored))
@@ -136,12 +138,12 @@ def compared(suffixes: DataFrame) -> DataFrame:
     both = [k for k, n in Counter((r.k1, r.k2) for r in ends).items() if n > 1]
     some = F.col("some") | F.col("k1").isin(firsts)
     every = F.col("every") | (F.col("k1").isin([k for k, _ in both]) & F.col("k2").isin([k for _, k in both]))
-    return rows.where(some).select("id", "anchor", "lo", "hi", every.alias("every"), (~every | F.col("head")).alias("open"))
+    return rows.where(some).select("key", "anchor", "lo", "hi", every.alias("every"), (~every | F.col("head")).alias("open"))
 
 
 def finer(texts: DataFrame, rows: DataFrame, length: int, node: int) -> DataFrame:
     """Suffixes for parts of ``node`` starts each, counted from the anchor so that equal stretches are cut alike."""
-    places = rows.groupBy("id").agg(F.collect_list(F.struct("anchor", "lo", "hi")).alias("places"))
+    places = rows.groupBy("key").agg(F.collect_list(F.struct("anchor", "lo", "hi")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -162,16 +164,16 @@ def finer(texts: DataFrame, rows: DataFrame, length: int, node: int) -> DataFram
             # A part that the anchor does not own in full equals no other as a whole.
             whole = (low == far) & (high == near)
             k2 = np.where(whole, held.hashes(base + low, base + high + length),
-                          mix(batch.column("id").to_numpy()[owner[pick]].astype(np.uint64) * _LOW + low.astype(np.uint64)))
-            columns = (batch.column("id").to_numpy()[owner[pick]], signed(k1), signed(k2), anchor[pick], low, high)
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["id", "k1", "k2", "anchor", "lo", "hi"])
+                          mix(batch.column("key").to_numpy()[owner[pick]].astype(np.uint64) * _LOW + low.astype(np.uint64)))
+            columns = (batch.column("key").to_numpy()[owner[pick]], signed(k1), signed(k2), anchor[pick], low, high)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "k1", "k2", "anchor", "lo", "hi"])
 
-    return texts.join(places, "id").mapInArrow(cut, "id bigint, k1 bigint, k2 bigint, anchor bigint, lo bigint, hi bigint")
+    return texts.join(places, "key").mapInArrow(cut, "key bigint, k1 bigint, k2 bigint, anchor bigint, lo bigint, hi bigint")
 
 
 def _without(texts: DataFrame, covers: DataFrame, length: int) -> DataFrame:
-    """Texts with covered bytes taken out: id, n_removed, n_spans, kept (bytes)."""
-    places = covers.groupBy("id").agg(F.collect_list(F.struct("lo", "hi")).alias("places"))
+    """Texts with covered bytes taken out: key, n_removed, n_spans, kept (bytes)."""
+    places = covers.groupBy("key").agg(F.collect_list(F.struct("lo", "hi")).alias("places"))
 
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -186,28 +188,29 @@ def _without(texts: DataFrame, covers: DataFrame, length: int) -> DataFrame:
             _, _, first = held.runs(gone)
             kept = [held.data[a:b][~gone[a:b]].tobytes() for a, b in zip(held.bounds, held.bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(held.per_text(gone)), pa.array(np.diff(first), pa.int64()), pa.array(kept, pa.binary())],
-                ["id", "n_removed", "n_spans", "kept"])
+                [batch.column("key"), pa.array(held.per_text(gone)), pa.array(np.diff(first), pa.int64()), pa.array(kept, pa.binary())],
+                ["key", "n_removed", "n_spans", "kept"])
 
-    return texts.join(places, "id").mapInArrow(take_out, "id bigint, n_removed bigint, n_spans bigint, kept binary")
+    return texts.join(places, "key").mapInArrow(take_out, "key bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """Two tables: size and digest of every text, and what is left of those that lose bytes.
 
-    The first has id, n_bytes, whole_sha256; the second id, n_removed, n_spans and kept, the
-    remaining bytes end to end (they need not be valid UTF-8).
+    The first has key, id, n_bytes, whole_sha256; the second key, n_removed, n_spans and kept, the
+    remaining bytes end to end (they need not be valid UTF-8).  ``key`` is the row's own.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    docs = docs.select(F.monotonically_increasing_id().alias("key"), F.col(id_col).cast("long").alias("id"),
+                       F.coalesce(text_col, F.lit("")).alias("text"))
     sampled, held = new_table(spark, "sampled"), new_table(spark, "repeating-texts")
-    first_pass(docs, length, max(4, length // 5)).write.parquet(sampled)
-    sizes = spark.read.parquet(sampled)
+    first_pass(docs, length, max(4, length // 5)).write.option("compression", "zstd").parquet(sampled)
+    rows = spark.read.parquet(sampled)
 
-    runs = compared(sizes.select("id", F.explode("runs").alias("r")).select("id", "r.*"))
-    docs.join(runs.select("id").distinct(), "id").write.parquet(held)
+    runs = compared(rows.select("key", F.explode("runs").alias("r")).select("key", "r.*"))
+    rows.select("key", "text").join(runs.select("key").distinct(), "key").write.parquet(held)
     texts = spark.read.parquet(held)
     parts = compared(finer(texts, runs.where("open"), length, NODE))
     single = compared(finer(texts, parts.where("open"), length, 1))
     covers = runs.where("every").union(parts.where("every")).union(single.where("every"))
-    return sizes.select("id", "n_bytes", "whole_sha256"), _without(texts, covers, length)
+    return rows.select("key", "id", "n_bytes", "whole_sha256"), _without(texts, covers, length)

@@ -23,10 +23,10 @@ def plain(rows, length):
 
 def result(docs, length):
     sizes, left = remove_repeats(docs, length)
-    changed = {r.id: r for r in left.collect()}
+    changed = {r.key: r for r in left.collect()}
     found = {}
     for r in sizes.collect():
-        c = changed.get(r.id)
+        c = changed.get(r.key)
         found[r.id] = (r.n_bytes, c.n_removed, c.n_spans, hashlib.sha256(c.kept).hexdigest()) if c else (r.n_bytes, 0, 0, r.whole_sha256)
     return found
 
