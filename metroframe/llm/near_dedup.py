@@ -16,8 +16,9 @@ never looks at all pairs:
 Every link is confirmed on the full sets before it counts.
 
 Defined results: lower-casing covers A-Z only.  A text with fewer words than a
-shingle is one shingle; a null or empty text has no shingle and no link.  Columns other
-than id and text are not read.
+shingle is one shingle; a null or empty text has no shingle and no link.  Rows that share
+an id are one document.  A row without an id is linked by an equal set only, and stays
+if no document with an id has that set.  Columns other than id and text are not read.
 """
 
 from __future__ import annotations
@@ -231,4 +232,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = heads.join(part, "head", "left").select("key1", "key2", F.coalesce("component", "head").alias("group"))
     component = F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("group"))
     return every.select("id", "n_shingles", "key1", "key2").join(groups, ["key1", "key2"], "left").select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))
+        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))

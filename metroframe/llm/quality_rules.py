@@ -210,8 +210,12 @@ def train(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id", labe
         F.col(id_col), (F.col(label_col) == 0).alias("is_low_quality"))
     rows = (statistics.where(~base_failed()).join(known, id_col)
             .select(F.xxhash64(id_col).alias("spread"), "is_low_quality",
-                    *(c.cast("double").alias(k) for k, c in rates().items()))
-            .orderBy("spread").limit(max_rows).toPandas())
+                    *(c.cast("double").alias(k) for k, c in rates().items())))
+    # Only the smallest hashes are sorted and sent: a fifth more rows than are wanted.
+    share = 1.2 * max_rows / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(F.col("spread") < int((2 * share - 1) * (1 << 63)))
+    rows = rows.orderBy("spread").limit(max_rows).toPandas()
     if rows.empty:
         return []
     return learn_rules({k: rows[k].to_numpy() for k in rates()}, rows["is_low_quality"].to_numpy(dtype=bool))
