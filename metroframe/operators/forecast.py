@@ -57,10 +57,6 @@ def naive_backtest(series_df: DataFrame, steps: int = BACKTEST_STEPS, season: in
 
 # Holt-Winters ----------------------------------------------------------------
 
-def _grid(lo: float, hi: float, k: int) -> np.ndarray:
-    return np.linspace(lo, hi, k)
-
-
 def _affine_run(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray, season: int):
     """Run the additive recursion with every state kept as an affine function of the initial state.
 
@@ -74,36 +70,45 @@ def _affine_run(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.nd
     lc, tc = np.zeros(p), np.zeros(p)
     la, ta = np.zeros((p, k)), np.zeros((p, k))
     la[:, 0], ta[:, 1] = 1.0, 1.0
-    sc, sa = np.zeros((p, m)), np.zeros((p, m, k))
+    sc, sa = np.zeros((m, p)), np.zeros((m, p, k))
     for i in range(m):
-        sa[:, i, 2 + i] = 1.0
-    pc, pa = np.zeros((p, n)), np.zeros((p, n, k))
+        sa[i, :, 2 + i] = 1.0
+    pc, pa = np.zeros((n, p)), np.zeros((n, p, k))
     a, b, g = alpha[:, None], beta[:, None], gamma[:, None]
     for t in range(n):
         i = t % m
-        pc[:, t] = lc + tc + sc[:, i]
-        pa[:, t, :] = la + ta + sa[:, i, :]
-        nlc = alpha * (y[t] - sc[:, i]) + (1 - alpha) * (lc + tc)
-        nla = -a * sa[:, i, :] + (1 - a) * (la + ta)
-        tc, ta = beta * (nlc - lc) + (1 - beta) * tc, b * (nla - la) + (1 - b) * ta
-        sc[:, i] = gamma * (y[t] - nlc) + (1 - gamma) * sc[:, i]
-        sa[:, i, :] = -g * nla + (1 - g) * sa[:, i, :]
+        ahead_c, ahead_a = lc + tc, la + ta
+        pc[t] = ahead_c + sc[i]
+        pa[t] = ahead_a + sa[i]
+        nlc = alpha * (y[t] - sc[i]) + (1 - alpha) * ahead_c
+        nla = ahead_a - a * pa[t]
+        tc, ta = beta * (nlc - lc) + (1 - beta) * tc, ta + b * (nla - la - ta)
+        sc[i] = gamma * (y[t] - nlc) + (1 - gamma) * sc[i]
+        sa[i] -= g * (nla + sa[i])
         lc, la = nlc, nla
-    return pc, pa, (lc, la, tc, ta, sc, sa)
+    return pc.T, pa.transpose(1, 0, 2), (lc, la, tc, ta, sc.T, sa.transpose(1, 0, 2))
+
 
+def _profile_fit(y: np.ndarray, ends: np.ndarray, alpha, beta, gamma, season: int):
+    """SSE over the first ``ends`` values with the least-squares initial state for each weight triple, and that state.
 
-def _profile_fit(y: np.ndarray, alpha, beta, gamma, season: int):
-    """SSE with the least-squares initial state for each weight triple, and that state."""
+    Moving the level up and all seasonals down by the same amount changes no prediction.  The
+    term for that direction makes the normal equations solvable and picks the state nearest to zero.
+    """
     pc, pa, final = _affine_run(y, alpha, beta, gamma, season)
-    r = y[None, :] - pc
+    counts = np.arange(len(y)) < ends[:, None]
+    r, pa = (y - pc) * counts, pa * counts[..., None]
     turned = pa.transpose(0, 2, 1)
-    x0 = (np.linalg.pinv(turned @ pa, hermitian=True) @ (turned @ r[..., None]))[..., 0]
-    resid = r - np.einsum("ptk,pk->pt", pa, x0)
-    return (resid * resid).sum(axis=1), x0, final
+    squares = turned @ pa
+    shift = np.array([1.0, 0.0] + [-1.0] * season) / np.sqrt(season + 1)
+    squares += squares.trace(axis1=1, axis2=2)[:, None, None] * np.outer(shift, shift)
+    x0 = np.linalg.solve(squares, turned @ r[..., None])
+    resid = r - (pa @ x0)[..., 0]
+    return (resid * resid).sum(axis=1), x0[..., 0], final
 
 
-def _heuristic_sse(y: np.ndarray, alpha, beta, gamma, season: int) -> np.ndarray:
-    """One-step-ahead SSE for each weight triple from a simple initial state.
+def _heuristic_sse(y: np.ndarray, ends: np.ndarray, alpha, beta, gamma, season: int) -> np.ndarray:
+    """One-step-ahead SSE over the first ``ends`` values for each weight triple from a simple initial state.
 
     Level = mean of the first season, trend = change of the seasonal means per
     step, seasonals = first season minus its mean.
@@ -113,38 +118,80 @@ def _heuristic_sse(y: np.ndarray, alpha, beta, gamma, season: int) -> np.ndarray
     p = alpha.shape[0]
     level = np.full(p, level0)
     trend = np.full(p, (y[m:2 * m].mean() - level0) / m)
-    seas = np.tile(y[:m] - level0, (p, 1))
+    seas = np.tile((y[:m] - level0)[:, None], p)
     sse = np.zeros(p)
     for t in range(len(y)):
         i = t % m
-        err = y[t] - (level + trend + seas[:, i])
-        sse += err * err
-        new_level = alpha * (y[t] - seas[:, i]) + (1 - alpha) * (level + trend)
+        err = y[t] - (level + trend + seas[i])
+        sse += err * err * (t < ends)
+        new_level = alpha * (y[t] - seas[i]) + (1 - alpha) * (level + trend)
         trend = beta * (new_level - level) + (1 - beta) * trend
-        seas[:, i] = gamma * (y[t] - new_level) + (1 - gamma) * seas[:, i]
+        seas[i] = gamma * (y[t] - new_level) + (1 - gamma) * seas[i]
         level = new_level
     return sse
 
 
 _AROUND = np.stack(np.meshgrid(*[[-1, 0, 1]] * 3, indexing="ij"), -1).reshape(-1, 3)
+_GRID = np.stack(np.meshgrid(*[np.linspace(0, 1, 9)] * 3, indexing="ij"), -1).reshape(-1, 3)
+
 
+def _each(error, y: np.ndarray, ends: np.ndarray, weights: np.ndarray, season: int) -> np.ndarray:
+    """The errors of several weight triples (fits, triples, 3) for each fit, from one run over the series."""
+    fits, triples, _ = weights.shape
+    return error(y, np.repeat(ends, triples), *weights.reshape(-1, 3).T, season).reshape(fits, triples)
 
-def _descend(y: np.ndarray, weights: np.ndarray, season: int, steps: int = 12) -> np.ndarray:
-    """Moves to the best of the neighbouring weights, each with its least-squares initial state.
+
+def _profile_sse(*fit) -> np.ndarray:
+    return _profile_fit(*fit)[0]
+
+
+def _descend(y: np.ndarray, ends: np.ndarray, weights: np.ndarray, season: int, steps: int = 12) -> np.ndarray:
+    """Moves each fit to the best of the neighbouring weights, each with its least-squares initial state.
 
     The distance to the neighbours is halved when none of them is better.
     """
-    distance = 0.15
+    distance, fits = np.full(len(ends), 0.15), np.arange(len(ends))
     for _ in range(steps):
-        near = np.clip(weights + distance * _AROUND, 1e-4, 1 - 1e-4)
-        near[:, 2] = np.minimum(near[:, 2], 1 - near[:, 0])
-        best = near[_profile_fit(y, *near.T, season)[0].argmin()]
-        if np.allclose(best, weights):
-            distance /= 2
+        near = np.clip(weights[:, None] + distance[:, None, None] * _AROUND, 1e-4, 1 - 1e-4)
+        near[..., 2] = np.minimum(near[..., 2], 1 - near[..., 0])
+        best = near[fits, _each(_profile_sse, y, ends, near, season).argmin(axis=1)]
+        distance[np.isclose(best, weights).all(axis=1)] /= 2
         weights = best
     return weights
 
 
+def fit_beginnings(y: np.ndarray, ends: np.ndarray, season: int = SEASON,
+                   refine: int = 16) -> list[tuple[float, float, float, np.ndarray]]:
+    """Fits the smoothing to the first ``n`` values for each n in ``ends``: see ``fit_states``.
+
+    The fits are independent, but their recursions run side by side.
+    """
+    ends, fits = np.asarray(ends), np.arange(len(ends))
+    least, best = np.full(len(ends), np.inf), np.full((len(ends), 3), 0.5)
+    width = 0.5
+    for _ in range(3):
+        low, high = np.maximum(best - width, 0.01)[:, None], np.minimum(best + width, 0.99)[:, None]
+        weights = low + (high - low) * _GRID
+        sse = np.where(weights[..., 2] <= 1 - weights[..., 0], _each(_heuristic_sse, y, ends, weights, season), np.inf)
+        found = np.nanargmin(sse, axis=1)
+        better = sse[fits, found] < least
+        least = np.where(better, sse[fits, found], least)
+        best = np.where(better[:, None], weights[fits, found], best)
+        width /= 4
+    top = np.argsort(sse, axis=1)[:, :refine]
+    candidates = np.concatenate([np.take_along_axis(weights, top[..., None], axis=1), best[:, None]], axis=1)
+    start = candidates[fits, np.nanargmin(_each(_profile_sse, y, ends, candidates, season), axis=1)]
+    done = []
+    for n, chosen in zip(ends, _descend(y, ends, start, season)):
+        (sse,), (x0,), (lc, la, tc, ta, sc, sa) = _profile_fit(y[:n], np.array([n]), *chosen[:, None], season)
+        done.append((float(sse), lc[0] + la[0] @ x0, tc[0] + ta[0] @ x0, sc[0] + sa[0] @ x0))
+    return done
+
+
+def _can_fit(y: np.ndarray, season: int) -> bool:
+    return len(y) >= 2 * season and bool(np.all(np.isfinite(y)))
+
+
 def fit_states(y: np.ndarray, season: int = SEASON, refine: int = 16) -> tuple[float, float, float, np.ndarray]:
     """Fit additive-trend, additive-season smoothing: squared error, then final level, trend and seasonals.
 
@@ -156,30 +203,9 @@ def fit_states(y: np.ndarray, season: int = SEASON, refine: int = 16) -> tuple[f
     is too short or not finite.
     """
     y = np.asarray(y, dtype=float)
-    if len(y) < 2 * season or not np.all(np.isfinite(y)):
+    if not _can_fit(y, season):
         raise ValueError("series too short or not finite for seasonal smoothing")
-    best = None
-    centre, width = (0.5, 0.5, 0.5), 0.5
-    for _ in range(3):
-        axes = [_grid(max(c - width, 0.01), min(c + width, 0.99), 9) for c in centre]
-        a, b, g = (v.ravel() for v in np.meshgrid(*axes, indexing="ij"))
-        ok = g <= 1 - a
-        a, b, g = a[ok], b[ok], g[ok]
-        sse = _heuristic_sse(y, a, b, g, season)
-        i = int(np.nanargmin(sse))
-        if best is None or sse[i] < best[0]:
-            best = (float(sse[i]), float(a[i]), float(b[i]), float(g[i]))
-        centre = best[1:]
-        width /= 4
-    top = np.argsort(sse)[:refine]
-    cand = (np.append(a[top], best[1]), np.append(b[top], best[2]), np.append(g[top], best[3]))
-    start = np.array(cand)[:, int(np.nanargmin(_profile_fit(y, *cand, season)[0]))]
-    psse, x0, (lc, la, tc, ta, sc, sa) = _profile_fit(y, *_descend(y, start, season)[:, None], season)
-    j = 0
-    level = lc[j] + la[j] @ x0[j]
-    trend = tc[j] + ta[j] @ x0[j]
-    seas = sc[j] + sa[j] @ x0[j]
-    return float(psse[j]), level, trend, seas
+    return fit_beginnings(y, np.array([len(y)]), season, refine)[0]
 
 
 def fit_holt_winters(y: np.ndarray, season: int = SEASON):
@@ -208,16 +234,19 @@ def _backtest_line(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("pos")
     values = pdf["x"].to_numpy(dtype=float)
     n = len(values)
+    ends = [n - step for step in range(1, BACKTEST_STEPS + 1)]
+    able = [end for end in ends if _can_fit(values[:end], SEASON)]
+    try:
+        fits = dict(zip(able, fit_beginnings(values[:max(able)], np.array(able)))) if able else {}
+    except np.linalg.LinAlgError:
+        fits = {}
     rows = []
-    for step in range(1, BACKTEST_STEPS + 1):
-        train, truth = values[: n - step], float(values[n - step])
-        naive = float(train[-SEASON])
-        try:
-            pred = float(fit_holt_winters(train)(1)[0])
-            ok = bool(np.isfinite(pred))
-        except (ValueError, np.linalg.LinAlgError, FloatingPointError):
-            pred, ok = naive, False
-        rows.append({"line_name": pdf["line_name"].iloc[0], "step": step, "truth": truth,
+    for step, end in enumerate(ends, 1):
+        naive = float(values[end - SEASON])
+        _, level, trend, seas = fits.get(end, (0.0, np.nan, np.nan, np.zeros(SEASON)))
+        pred = float(level + trend + seas[end % SEASON])
+        ok = bool(np.isfinite(pred))
+        rows.append({"line_name": pdf["line_name"].iloc[0], "step": step, "truth": float(values[end]),
                      "hw_pred": pred if ok else naive, "naive_pred": naive, "fit_ok": ok})
     return pd.DataFrame(rows, columns=[f.name for f in BACKTEST_SCHEMA.fields])
 
