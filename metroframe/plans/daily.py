@@ -18,15 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metroframe.operators import quality as Q
 from metroframe.plans.ingest import IngestReport, ingest_all
-from metroframe.plans.layers import MART_TABLES, STAGING_TABLES, Layers
+from metroframe.plans.layers import MART_TABLES, STAGING_TABLES, Layers, rebuild_marts
 from metroframe.plans.quality import raw_check_results
 from metroframe.sources.tables import TableStore
 
 
-# Staged feeds that feed more than one mart.
-SHARED_MART_INPUTS = ("terminal_otp", "customer_journey", "trains_delayed", "station_ridership")
-
-
 @dataclass
 class DailyResult:
     ingest: IngestReport
@@ -54,14 +50,7 @@ def daily_run(spark: SparkSession, landed: DataFrame, raw: TableStore, marts: Ta
     gate = not failed
     failed_tests: list[str] = []
     if gate:
-        # Staged feeds read by two or more marts are materialised once for the rebuild.
-        shared = [layers.mart_input(feed).persist(StorageLevel.MEMORY_AND_DISK) for feed in SHARED_MART_INPUTS]
-        try:
-            for name in MART_TABLES:
-                marts.replace(layers.get(name), name)
-        finally:
-            for df in shared:
-                df.unpersist()
+        rebuild_marts(layers, marts)
         # The model tests read each staged table several times: materialise each once.
         staged = {name: layers.get(name).persist(StorageLevel.MEMORY_AND_DISK) for name in STAGING_TABLES}
         try:

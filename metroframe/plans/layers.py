@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from metroframe import spec
@@ -15,7 +16,7 @@ from metroframe.functions import exprs as X
 from metroframe.operators import marts as M
 from metroframe.operators import staging as S
 from metroframe.session import work_root
-from metroframe.sources.tables import read_raw, read_table
+from metroframe.sources.tables import TableStore, read_raw, read_table
 
 
 class Layers:
@@ -143,3 +144,16 @@ STAGING_TABLES = ("stg_terminal_otp", "stg_customer_journey", "stg_trains_delaye
 MART_TABLES = ("mart_delay_analysis", "mart_delay_causes", "mart_line_reliability",
                "mart_time_trends", "mart_station_performance", "mart_ridership_recovery")
 STAGED_AND_MARTS = STAGING_TABLES + MART_TABLES
+# Staged feeds that feed more than one mart.
+SHARED_MART_INPUTS = ("terminal_otp", "customer_journey", "trains_delayed", "station_ridership")
+
+
+def rebuild_marts(layers: Layers, marts: TableStore) -> None:
+    """Replaces every mart; staged feeds that several marts read are computed once."""
+    shared = [layers.mart_input(feed).persist(StorageLevel.MEMORY_AND_DISK) for feed in SHARED_MART_INPUTS]
+    try:
+        for name in MART_TABLES:
+            marts.replace(layers.get(name), name)
+    finally:
+        for staged in shared:
+            staged.unpersist()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from metroframe.operators import quality as Q
 from metroframe.plans.ingest import ingest_all
-from metroframe.plans.layers import MART_TABLES, Layers
+from metroframe.plans.layers import MART_TABLES, Layers, rebuild_marts
 from metroframe.sources.tables import TableStore
 
 
@@ -52,7 +52,7 @@ def quarantine_and_rebuild(spark: SparkSession, landed: DataFrame, raw: TableSto
         quarantine.replace(quarantined(rows, name), name)
         aside = quarantine.read(name).count()
         counts.append((name, "raw", rows.count() - aside, aside))
+    rebuild_marts(sound, marts)
     for name in MART_TABLES:
-        marts.replace(sound.get(name), name)
         counts.append((name, "mart", marts.read(name).count(), None))
     return spark.createDataFrame(counts, "name string, layer string, row_count bigint, quarantined bigint")
