@@ -1,28 +1,24 @@
 """On-time figures per line and hour from a live feed of train reports.
 
-A trip may be reported several times and counts once, by its latest report.  The stream
-keeps the best report of each trip as keyed state.  When a later one arrives, the trip's
-earlier contribution is taken back and the new one is added, even if it belongs to another
-line or hour.  Only these changes leave the state; each micro-batch adds them to the stored
-figures.
+A trip may be reported several times and counts once, by its latest report.  A table keeps
+the reports that were counted.  When a later one arrives, the trip's earlier contribution is
+taken back and the new one is added, even if it belongs to another line or hour.  A
+micro-batch appends only these changes to the table and adds them to the stored figures.
 
 Figures are sums of decimals, so neither the order of arrival nor a taken back report leaves
 a trace.  They lie in one folder per month, and a micro-batch writes the touched months only.
-The commit record holds the micro-batch's number: one that is replayed after a stop finds
-itself counted.  State and checkpoint belong to one store of figures.
+The commit records of both tables hold the micro-batch's number: one that is replayed after a
+stop finds its changes, or finds itself counted.  The checkpoint belongs to one store of figures.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from metroframe.functions import exprs as X
 from metroframe.sources.tables import Versions, versions
@@ -31,34 +27,47 @@ from metroframe.sources.tables import Versions, versions
 LATE_AFTER = 5.0
 TABLE = "live_delays"
 _MONTH = "_month"
-_STATE = "at bigint, delay_minutes double, reporter bigint, line_name string"
-_CHANGE = "line_name string, at bigint, delay_minutes double, trips int"
+COUNTED = "live_reports"
+#: Once the table of counted reports has this many folders, they become one, with the latest report of each trip.
+MOST_PARTS = 100
 
 
-def _latest(key: tuple, reports: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a trip's new reports change: minus the report counted so far, plus the latest."""
-    counted = state.get if state.exists else None
-    best = counted
-    for batch in reports:
-        columns = (batch[c].tolist() for c in ("at", "delay_minutes", "reporter", "line_name"))
-        best = max(([best] if best else []) + list(zip(*columns)))
-    if best != counted:
-        state.update(best)
-        changes = [(line, at, delay, sign) for sign, report in ((-1, counted), (1, best)) if report
-                   for at, delay, _, line in [report]]
-        yield pd.DataFrame(changes, columns=["line_name", "at", "delay_minutes", "trips"])
+def _latest(reports: DataFrame, name: str) -> DataFrame:
+    """Each trip's latest report."""
+    return reports.groupBy("trip").agg(F.max(F.struct("at", "delay_minutes", "reporter", "line_name")).alias(name))
 
 
-def changes(reports: DataFrame) -> DataFrame:
-    """Changes to the figures from a stream of reports.
+def changes(table: Versions, reports: DataFrame, batch_id: int, most_parts: int = MOST_PARTS) -> DataFrame:
+    """What a micro-batch of reports changes: minus the trips' reports counted so far, plus their latest.
 
     ``reports`` has trip, reported (timestamp), line_name, delay_minutes and reporter (bigint).
     The latest report of a trip is the one with the greatest time, then delay, then reporter.
-    Reports that lack one of these values are ignored.
+    Reports that lack one of these values are ignored.  ``table`` keeps the changes of all
+    micro-batches; of a trip's reports in it, the latest one is counted.
     """
-    whole = reports.dropna(subset=["trip", "reported", "line_name", "delay_minutes", "reporter"]).where(~X.missing("delay_minutes"))
-    return whole.select("trip", F.unix_micros("reported").alias("at"), "delay_minutes", "reporter", "line_name").groupBy(
-        "trip").applyInPandasWithState(_latest, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout)
+    last = table.latest()
+    parts = list(last.parts) if last is not None else []
+    if last is None or int(last.note) < batch_id:
+        whole = reports.dropna(subset=["trip", "reported", "line_name", "delay_minutes", "reporter"]).where(~X.missing("delay_minutes"))
+        new = _latest(whole.withColumn("at", F.unix_micros("reported")), "new")
+        added = F.struct("new.*", F.lit(1).alias("trips"))
+        if parts:
+            held = table.spark.read.parquet(*parts)
+            if len(parts) >= most_parts:
+                parts = [table.new_part()]
+                _latest(held, "old").select("trip", "old.*", F.lit(1).alias("trips")).write.parquet(parts[0])
+                held = table.spark.read.parquet(*parts)
+            counted = _latest(held.join(new.select("trip"), "trip", "left_semi"), "old")
+            taken_back = F.when(F.col("old").isNotNull(), F.struct("old.*", F.lit(-1).alias("trips")))
+            new = new.join(counted, "trip", "left").where("old is null or new > old")
+            change = F.explode(F.array_compact(F.array(taken_back, added)))
+        else:
+            change = added
+        part = table.new_part()
+        new.select("trip", change.alias("change")).select("trip", "change.*").write.parquet(part)
+        parts = [*parts, part]
+        table.publish(parts, str(batch_id))
+    return table.spark.read.parquet(parts[-1])
 
 
 def _sums(minutes: Column, late: Column, trips: Column) -> list[Column]:
@@ -94,12 +103,12 @@ def add_changes(table: Versions, batch: DataFrame, batch_id: int, late_after: fl
 
 def start(reports: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Follows a stream of reports and keeps the figures under ``root`` up to date."""
-    table = versions(reports.sparkSession, root, TABLE)
+    table, counted = (versions(reports.sparkSession, root, name) for name in (TABLE, COUNTED))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        add_changes(table, batch, batch_id)
+        add_changes(table, changes(counted, batch, batch_id), batch_id)
 
-    writer = (changes(reports).writeStream.outputMode("update").foreachBatch(publish)
+    writer = (reports.writeStream.foreachBatch(publish)
               .option("checkpointLocation", os.path.join(checkpoint, "stream")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -56,6 +56,23 @@ def test_any_order_over_restarts(spark, tmp_path, seed):
         assert got[key] == pytest.approx(want[key], abs=1e-9)
 
 
+def test_changes_are_appended_and_merged(spark, tmp_path):
+    """Each micro-batch stores its changes only; a replayed one finds them; merged folders keep each trip's latest report."""
+    table, rows = versions(spark, str(tmp_path), live_delays.COUNTED), reports()
+    total = {}
+    for batch_id in range(5):
+        batch = spark.createDataFrame(rows[batch_id::5], SCHEMA)
+        found = [live_delays.changes(table, batch, batch_id, most_parts=3).collect() for _ in range(2)]
+        assert sorted(found[0]) == sorted(found[1])
+        assert len(found[0]) <= 2 * len({r[0] for r in rows[batch_id::5]})
+        assert len(table.latest().parts) <= 3
+        for r in found[0]:
+            total[r[:5]] = total.get(r[:5], 0) + r.trips
+    assert set(total.values()) <= {0, 1}
+    counted = [key for key, trips in total.items() if trips]
+    assert len(counted) == len({key[0] for key in counted}) == sum(v[0] for v in plain(rows).values())
+
+
 def test_a_replayed_batch_counts_once(spark, tmp_path):
     table = versions(spark, str(tmp_path), live_delays.TABLE)
     change = spark.createDataFrame([("A", 0, 7.5, 1), ("A", 60_000_000, 1.0, 1)], "line_name string, at long, delay_minutes double, trips int")
