@@ -57,54 +57,58 @@ def naive_backtest(series_df: DataFrame, steps: int = BACKTEST_STEPS, season: in
 
 # Holt-Winters ----------------------------------------------------------------
 
-def _affine_run(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray, season: int):
-    """Run the additive recursion with every state kept as an affine function of the initial state.
-
-    For fixed smoothing weights the one-step predictions are affine in the
-    initial state x0 = (level, trend, s_0 .. s_{m-1}): pred = c + A x0.  The
-    recursion is evaluated for all P weight triples at once.  Returns c (P, T),
-    A (P, T, k) and the final states in the same affine form.
-    """
-    m, p, n = season, alpha.shape[0], len(y)
-    k = m + 2
-    lc, tc = np.zeros(p), np.zeros(p)
-    la, ta = np.zeros((p, k)), np.zeros((p, k))
-    la[:, 0], ta[:, 1] = 1.0, 1.0
-    sc, sa = np.zeros((m, p)), np.zeros((m, p, k))
-    for i in range(m):
-        sa[i, :, 2 + i] = 1.0
-    pc, pa = np.zeros((n, p)), np.zeros((n, p, k))
-    a, b, g = alpha[:, None], beta[:, None], gamma[:, None]
+def _errors(series: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray, season: int) -> np.ndarray:
+    """One-step errors (S, P, T) of S series under P weight triples, from an initial state of zeros."""
+    count, n = series.shape
+    level, trend = np.zeros((2, count, len(alpha)))
+    seas, errors = np.zeros((season, count, len(alpha))), np.empty((n, count, len(alpha)))
+    pull, turn = alpha * beta, gamma * (1 - alpha)
     for t in range(n):
-        i = t % m
-        ahead_c, ahead_a = lc + tc, la + ta
-        pc[t] = ahead_c + sc[i]
-        pa[t] = ahead_a + sa[i]
-        nlc = alpha * (y[t] - sc[i]) + (1 - alpha) * ahead_c
-        nla = ahead_a - a * pa[t]
-        tc, ta = beta * (nlc - lc) + (1 - beta) * tc, ta + b * (nla - la - ta)
-        sc[i] = gamma * (y[t] - nlc) + (1 - gamma) * sc[i]
-        sa[i] -= g * (nla + sa[i])
-        lc, la = nlc, nla
-    return pc.T, pa.transpose(1, 0, 2), (lc, la, tc, ta, sc.T, sa.transpose(1, 0, 2))
+        i = t % season
+        level += trend
+        error = np.subtract(series[:, t, None], level + seas[i], out=errors[t])
+        level += alpha * error
+        trend += pull * error
+        seas[i] += turn * error
+    return errors.transpose(1, 2, 0)
 
 
 def _profile_fit(y: np.ndarray, ends: np.ndarray, alpha, beta, gamma, season: int):
     """SSE over the first ``ends`` values with the least-squares initial state for each weight triple, and that state.
 
+    The smoothing is linear.  So the errors from an initial state x0 = (level, trend, s_0 .. s_{m-1})
+    are those of the series less x0 times those of what each part of x0 alone would predict: ones,
+    1, 2, 3 .. and, for a seasonal, a one in each season.  The seasonals' errors are the same but for
+    their start, so four series are enough.
+
     Moving the level up and all seasonals down by the same amount changes no prediction.  The
     term for that direction makes the normal equations solvable and picks the state nearest to zero.
     """
-    pc, pa, final = _affine_run(y, alpha, beta, gamma, season)
-    counts = np.arange(len(y)) < ends[:, None]
-    r, pa = (y - pc) * counts, pa * counts[..., None]
-    turned = pa.transpose(0, 2, 1)
-    squares = turned @ pa
+    at = np.arange(len(y))
+    r, of_level, of_trend, of_season = _errors(np.stack([y, np.ones(len(y)), at + 1.0, at % season == 0]), alpha, beta, gamma, season)
+    parts = np.zeros((len(alpha), season + 2, len(y)))
+    parts[:, 0], parts[:, 1] = of_level, of_trend
+    for i in range(season):
+        parts[:, 2 + i, i:] = of_season[:, :len(y) - i]
+    counts = at < ends[:, None]
+    r = r * counts
+    parts *= counts[:, None]
+    squares = parts @ parts.transpose(0, 2, 1)
     shift = np.array([1.0, 0.0] + [-1.0] * season) / np.sqrt(season + 1)
     squares += squares.trace(axis1=1, axis2=2)[:, None, None] * np.outer(shift, shift)
-    x0 = np.linalg.solve(squares, turned @ r[..., None])
-    resid = r - (pa @ x0)[..., 0]
-    return (resid * resid).sum(axis=1), x0[..., 0], final
+    x0 = np.linalg.solve(squares, parts @ r[..., None])[..., 0]
+    resid = r - (x0[:, None] @ parts)[:, 0]
+    return (resid * resid).sum(axis=1), x0
+
+
+def _final_state(y: np.ndarray, x0: np.ndarray, alpha: float, beta: float, gamma: float, season: int) -> tuple[float, float, np.ndarray]:
+    """Level, trend and seasonals after the series, from the initial state."""
+    level, trend, *seas = x0.tolist()
+    for t, value in enumerate(y.tolist()):
+        error = value - (level + trend + seas[t % season])
+        level, trend = level + trend + alpha * error, trend + alpha * beta * error
+        seas[t % season] += gamma * (1 - alpha) * error
+    return level, trend, np.array(seas)
 
 
 def _heuristic_sse(y: np.ndarray, ends: np.ndarray, alpha, beta, gamma, season: int) -> np.ndarray:
@@ -119,15 +123,17 @@ def _heuristic_sse(y: np.ndarray, ends: np.ndarray, alpha, beta, gamma, season:
     level = np.full(p, level0)
     trend = np.full(p, (y[m:2 * m].mean() - level0) / m)
     seas = np.tile((y[:m] - level0)[:, None], p)
+    pull, turn = alpha * beta, gamma * (1 - alpha)
     sse = np.zeros(p)
     for t in range(len(y)):
         i = t % m
-        err = y[t] - (level + trend + seas[i])
-        sse += err * err * (t < ends)
-        new_level = alpha * (y[t] - seas[i]) + (1 - alpha) * (level + trend)
-        trend = beta * (new_level - level) + (1 - beta) * trend
-        seas[i] = gamma * (y[t] - new_level) + (1 - gamma) * seas[i]
-        level = new_level
+        level += trend
+        error = y[t] - level
+        error -= seas[i]
+        sse += error * error * (t < ends)
+        level += alpha * error
+        trend += pull * error
+        seas[i] += turn * error
     return sse
 
 
@@ -181,11 +187,9 @@ def fit_beginnings(y: np.ndarray, ends: np.ndarray, season: int = SEASON,
     top = np.argsort(sse, axis=1)[:, :refine]
     candidates = np.concatenate([np.take_along_axis(weights, top[..., None], axis=1), best[:, None]], axis=1)
     start = candidates[fits, np.nanargmin(_each(_profile_sse, y, ends, candidates, season), axis=1)]
-    done = []
-    for n, chosen in zip(ends, _descend(y, ends, start, season)):
-        (sse,), (x0,), (lc, la, tc, ta, sc, sa) = _profile_fit(y[:n], np.array([n]), *chosen[:, None], season)
-        done.append((float(sse), lc[0] + la[0] @ x0, tc[0] + ta[0] @ x0, sc[0] + sa[0] @ x0))
-    return done
+    weights = _descend(y, ends, start, season)
+    return [(float(sse), *_final_state(y[:n], x0, *chosen.tolist(), season))
+            for n, chosen, sse, x0 in zip(ends, weights, *_profile_fit(y, ends, *weights.T, season))]
 
 
 def _can_fit(y: np.ndarray, season: int) -> bool:
@@ -255,9 +259,12 @@ def holt_winters_steps(series_df: DataFrame, min_points: int = MIN_POINTS) -> Da
     """Rolling-origin one-step forecasts: one row per (line, step).
 
     One group per line holds the line's positioned series (one row per month),
-    and the nine expanding-window fits run inside it.
+    and the nine expanding-window fits run inside it.  The series are small but
+    the fits are not, so the lines are dealt to all cores: by size alone, adaptive
+    execution would put them into a single task.
     """
-    s = eligible(series_df, min_points).select("line_name", "pos", "x")
+    tasks = 4 * series_df.sparkSession.sparkContext.defaultParallelism
+    s = eligible(series_df, min_points).select("line_name", "pos", "x").repartition(tasks, "line_name")
     return s.groupBy("line_name").applyInPandas(_backtest_line, BACKTEST_SCHEMA)
 
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from metroframe.functions import stats
 from metroframe.operators import drivers as DR
@@ -104,6 +105,12 @@ def test_holt_winters_backtest_per_step(spark, sf001):
             assert math.isclose(r.hw_pred, FC.fit_holt_winters(train)(1)[0], rel_tol=1e-9)
 
 
+def test_holt_winters_fits_are_dealt_to_several_tasks(spark):
+    rows = [(line, pos, 36, 80.0 + pos % 12 + len(line)) for line in ("A", "BB", "CCC", "DDDD", "E", "F", "G", "H") for pos in range(1, 37)]
+    series = spark.createDataFrame(rows, "line_name string, pos int, n long, x double")
+    assert FC.holt_winters_steps(series).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_robust_z_matches_numpy(spark, sf001):
     rows = dashboard.otp_robust_z(spark, sf001).collect()
     by_line = defaultdict(list)
