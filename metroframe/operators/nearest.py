@@ -1,10 +1,11 @@
 """The nearest point of another set on the globe, without comparing all pairs.
 
 Points lie on the unit sphere in three dimensions, so neither the poles nor the date line are
-special.  Cubes of halving size form a grid of levels.  A first join finds for each point the
-smallest cube that it shares with any target; the distance to that one is an upper bound.  A
-second join looks at the targets in the 27 cubes around the point, at the level whose cubes
-are at least as wide as the bound: the nearest target must be among them.
+special.  Cubes of halving size form a grid of levels.  A first join compares each point with
+one target from every cube that it shares with any; the least distance is an upper bound.  A
+second join looks at the targets in the cubes that lie within this bound, at the level whose
+cubes are just wider than it: the nearest target must be among them.  The smallest cubes are
+so small that the number of targets to compare doesn't grow as places get denser.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_KM = 6371.0
-#: The smallest cubes are about 800 m wide.
-LEVELS = 14
+#: The smallest cubes are about 3 m wide.
+LEVELS = 22
+#: Up to this level, with cubes 50 km wide, all points of a city may share a cube, but the globe has few cubes.
+WIDE = 8
 _AXES = ("x", "y", "z")
 
 
@@ -29,13 +32,42 @@ def _on_sphere(points: DataFrame) -> DataFrame:
     return points.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
 
 
-def _cube(axis: str, level: Column) -> Column:
+def _cube(at: Column, level: Column) -> Column:
     """Which cube of a level a coordinate from -1 to 1 falls into; level 0 has a single cube, 2.1 wide."""
-    return F.floor((F.col(axis) + 1) / (2.1 / F.pow(F.lit(2.0), level))).cast("int")
+    return F.floor((at + 1) / (2.1 / F.pow(F.lit(2.0), level))).cast("int")
 
 
-def _cubes() -> list[Column]:
-    return [_cube(a, F.col("level")).alias(f"c{a}") for a in _AXES]
+def _in_cubes(places: DataFrame, first: int = 0, last: int = LEVELS) -> DataFrame:
+    """Each place once a level, with a hash of its cube. A collision adds a comparison, but loses none."""
+    levels = _on_sphere(places).withColumn("level", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    cube = F.xxhash64("level", *(_cube(F.col(a), F.col("level")) for a in _AXES))
+    return levels.withColumn("cube", cube).drop("level", *_AXES)
+
+
+def candidates(points: DataFrame, targets: DataFrame) -> DataFrame:
+    """The pairs to compare: id, nearest_id and distance_km, with all nearest targets of each point among them."""
+    points = points.select("id", "latitude", "longitude").dropna()
+    places = targets.dropna(subset=["latitude", "longitude"]).groupBy("latitude", "longitude").agg(F.min("id").alias("nearest_id"))
+    lat2, lon2 = F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2")
+    distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat2"), F.col("lon2"))
+
+    def sharing(first: int, last: int, hint=lambda table: table) -> DataFrame:
+        held = _in_cubes(places, first, last).select("cube", lat2, lon2).groupBy("cube").agg(
+            F.first("lat2").alias("lat2"), F.first("lon2").alias("lon2"))
+        return _in_cubes(points, first, last).join(hint(held), "cube").select("id", "latitude", "longitude", distance.alias("km"))
+
+    bounds = sharing(0, WIDE, F.broadcast).unionByName(sharing(WIDE + 1, LEVELS)).groupBy(
+        "id", "latitude", "longitude").agg((F.min("km") * 1.000001 + 1e-6).alias("bound"))
+    reach = F.col("bound") / EARTH_KM
+    # The highest level with cubes wider than the bound.
+    fitting = F.greatest(F.least(F.floor(F.log2(2.1 / reach)), F.lit(LEVELS)), F.lit(0)).cast("int")
+    asking = _on_sphere(bounds).withColumn("level", fitting)
+    for a in _AXES:
+        within = F.sequence(_cube(F.col(a) - reach, F.col("level")), _cube(F.col(a) + reach, F.col("level")))
+        asking = asking.withColumn(f"c{a}", F.explode(within))
+    asking = asking.select("id", "latitude", "longitude", "bound", F.xxhash64("level", *(f"c{a}" for a in _AXES)).alias("cube"))
+    return (asking.join(_in_cubes(places).select("cube", "nearest_id", lat2, lon2), "cube")
+            .select("id", "nearest_id", distance.alias("distance_km"), "bound").where("distance_km <= bound").drop("bound"))
 
 
 def nearest(points: DataFrame, targets: DataFrame) -> DataFrame:
@@ -43,25 +75,7 @@ def nearest(points: DataFrame, targets: DataFrame) -> DataFrame:
 
     On equal distances the smaller id wins.  Without targets there are no rows.
     """
-    points, targets = _on_sphere(points), _on_sphere(targets)
-    cube = ["level", *(f"c{a}" for a in _AXES)]
-    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level")
-    held = targets.select("*", levels).groupBy("level", *_cubes()).agg(
-        F.min(F.struct(*_AXES)).alias("other"))
-    meeting = (points.select("*", levels).select("*", *_cubes()).join(held, cube).groupBy("id")
-               .agg(F.max_by("other", "level").alias("other")))
-    gap = F.sqrt(sum((F.pow(F.col(a) - F.col(f"other.{a}"), 2) for a in _AXES), F.lit(0.0)))
-    # The highest level with cubes wider than the bound, which is raised a little against rounding.
-    fitting = F.least(F.floor(F.log2(2.1 / (gap * 1.000001 + 1e-9))), F.lit(LEVELS)).cast("int")
-    around = lambda a: F.explode(F.sequence(F.col(f"c{a}") - 1, F.col(f"c{a}") + 1)).alias(f"c{a}")
-    asking = points.join(meeting, "id").withColumn("level", F.greatest(fitting, F.lit(0))).select(
-        "id", "latitude", "longitude", "level", *_cubes())
-    for a in _AXES:
-        asking = asking.select(*(c for c in asking.columns if c != f"c{a}"), around(a))
-    near = targets.select(F.col("id").alias("nearest_id"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"), *_AXES, levels)
-    distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat2"), F.col("lon2"))
-    return (asking.join(near.select("nearest_id", "lat2", "lon2", "level", *_cubes()), cube)
-            .groupBy("id").agg(F.min(F.struct(distance.alias("distance_km"), "nearest_id")).alias("best"))
+    return (candidates(points, targets).groupBy("id").agg(F.min(F.struct("distance_km", "nearest_id")).alias("best"))
             .select("id", "best.nearest_id", "best.distance_km"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metroframe import spec
 from metroframe.operators import known, prediction, shifts
-from metroframe.operators.nearest import nearest
+from metroframe.operators.nearest import candidates, nearest
 from metroframe.operators.totals import delay_totals
 from metroframe.operators.trips import city_trends, monthly_feed
 from metroframe.plans import reports
@@ -66,6 +66,16 @@ def test_nearest_is_found_anywhere_on_the_globe(spark):
     assert nearest(spark.createDataFrame(points, schema), spark.createDataFrame([], schema)).count() == 0
 
 
+def test_dense_places_need_few_comparisons(spark):
+    """A thousand points and a thousand targets within some 300 m."""
+    rng = random.Random(4)
+    rows = [(f"s{k:04}", 40.7 + rng.uniform(0, 0.003), -73.9 + rng.uniform(0, 0.003)) for k in range(2000)]
+    points, targets = (spark.createDataFrame(part, "id string, latitude double, longitude double") for part in (rows[::2], rows[1::2]))
+    compared = candidates(points, targets)
+    assert compared.select("id").distinct().count() == 1000
+    assert compared.count() < 20_000
+
+
 def test_cuts_have_the_least_cost():
     rng = np.random.default_rng(2)
     for n in (0, 5, 23, 24, 25, 40):
