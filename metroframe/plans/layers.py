@@ -96,12 +96,16 @@ class Layers:
         return M.time_trends(self.mart_input("terminal_otp"), self.mart_input("customer_journey"))
 
     def latest_month(self, feed: str):
-        """Greatest staged period of a feed, read from the raw table.
+        """Greatest staged period of a feed.
 
-        Staging keeps one row per key and never drops a month entirely, so the
-        greatest staged period is the greatest month among raw rows whose
-        measurement is present: a narrow scan instead of a second dedupe.
+        It is read from the staged feed if that is cached.  Otherwise it comes from the
+        raw table: staging keeps one row per key and never drops a month entirely, so
+        the greatest staged period is the greatest month among raw rows whose
+        measurement is present, a narrow scan instead of a second dedupe.
         """
+        staged = self.__dict__.get(f"_mart_input_{feed}")
+        if staged is not None and staged.is_cached:
+            return M.latest_period(staged)
         ds = spec.DATASETS[feed]
         raw = self.raw(feed).select(ds.date_column, ds.metric)
         return M.latest_period(raw.where(~X.missing(ds.metric)), ds.date_column)
