feed_coverage_gaps: leave out the latest-row search where only keys are read

Symptom: Finding missing months shuffled 231 MB for 0.10 GB of tables.
Evidence: Each feed was reduced to its latest rows by a window ordered by all columns, so whole rows were shuffled, though the query reads only which months an entity has.
Fix: Staged tables can now find the latest row by an aggregate, with the same result. Where only keys are read, Spark drops it and reads and shuffles distinct entities and months alone. Nothing is broadcast. Other queries keep the window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 676 -> 352 s, shuffle 2.87 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.26 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 2609 -> 1399 s, shuffle 17.71 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 1.54 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 638 -> 839 MB; with hot keys, at 1 GB of input CPU 619 -> 334 s, shuffle 2.46 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.26 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -37,11 +37,18 @@ def keep_first(df: DataFrame, key: Sequence[str],
 
 
 def keep_latest(df: DataFrame, key: Sequence[str], tiebreak: Sequence[str] = (),
-                loaded_at: str = spec.LOADED_AT) -> DataFrame:
+                loaded_at: str = spec.LOADED_AT, grouped: bool = False) -> DataFrame:
     """Keep the most recently loaded row of each natural key.
 
     ``tiebreak`` columns make the choice repeatable when two rows share the
-    greatest load time.
+    greatest load time.  ``grouped`` finds the row by an aggregate, with ties settled on
+    all columns.  That suits readers of few columns: Spark leaves out the aggregate,
+    and the columns that it alone needs, where only the keys are read.
     """
+    if grouped:
+        ranked = [loaded_at, *tiebreak]
+        ranked += [c for c in df.columns if c not in ranked and c not in key]
+        latest = df.groupBy(*key).agg(F.max(F.struct(*ranked)).alias("_latest"))
+        return latest.select(*(c if c in key else F.col("_latest")[c].alias(c) for c in df.columns))
     order = [F.col(loaded_at).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tiebreak]
     return first_per_key(df, key, order)

@@ -40,7 +40,8 @@ def full_order(feed: str, columns: list[str]) -> list[str]:
     return first + [c for c in columns if c not in first and c != spec.LOADED_AT]
 
 
-def keep_latest(df: DataFrame, key: list[str], tiebreak: list[str], rest=None, feed: str | None = None) -> DataFrame:
+def keep_latest(df: DataFrame, key: list[str], tiebreak: list[str], rest=None, feed: str | None = None,
+                grouped: bool = False) -> DataFrame:
     """Latest load per key; equal load times are settled by ``tiebreak`` then ``rest``.
 
     ``rest`` defaults to every other column (mart columns first), which makes
@@ -50,7 +51,7 @@ def keep_latest(df: DataFrame, key: list[str], tiebreak: list[str], rest=None, f
     if rest is None:
         rest = full_order(feed, df.columns)
     rest = [c for c in rest if c not in tiebreak and c not in key]
-    return dedupe.keep_latest(df, key, tiebreak=list(tiebreak) + rest)
+    return dedupe.keep_latest(df, key, tiebreak=list(tiebreak) + rest, grouped=grouped)
 
 
 def _period_parts(month: str = "month"):
@@ -61,9 +62,10 @@ def _period_parts(month: str = "month"):
     ]
 
 
-def stage_terminal_otp(raw: DataFrame, rest=None) -> DataFrame:
+def stage_terminal_otp(raw: DataFrame, rest=None, grouped: bool = False) -> DataFrame:
     metric = "terminal_on_time_performance"
-    df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "day_type"], tiebreak=[metric], rest=rest, feed="terminal_otp")
+    df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "day_type"],
+                     tiebreak=[metric], rest=rest, feed="terminal_otp", grouped=grouped)
     return df.select(
         F.col("line").alias("line_name"),
         "division",
@@ -77,9 +79,10 @@ def stage_terminal_otp(raw: DataFrame, rest=None) -> DataFrame:
     )
 
 
-def stage_customer_journey(raw: DataFrame, rest=None) -> DataFrame:
+def stage_customer_journey(raw: DataFrame, rest=None, grouped: bool = False) -> DataFrame:
     metric = "customer_journey_time"
-    df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "period"], tiebreak=[metric], rest=rest, feed="customer_journey")
+    df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "period"],
+                     tiebreak=[metric], rest=rest, feed="customer_journey", grouped=grouped)
     return df.select(
         F.col("line").alias("line_name"),
         "division",
@@ -97,9 +100,10 @@ def stage_customer_journey(raw: DataFrame, rest=None) -> DataFrame:
     )
 
 
-def stage_trains_delayed(raw: DataFrame, rest=None) -> DataFrame:
+def stage_trains_delayed(raw: DataFrame, rest=None, grouped: bool = False) -> DataFrame:
     df = keep_latest(raw.where(F.col("line").isNotNull()),
-                     ["line", "month", "day_type", "reporting_category"], tiebreak=["delays"], rest=rest, feed="trains_delayed")
+                     ["line", "month", "day_type", "reporting_category"], tiebreak=["delays"],
+                     rest=rest, feed="trains_delayed", grouped=grouped)
     return df.select(
         F.col("line").alias("line_name"),
         "division",
@@ -111,10 +115,10 @@ def stage_trains_delayed(raw: DataFrame, rest=None) -> DataFrame:
     )
 
 
-def stage_wait_assessment(raw: DataFrame, rest=None) -> DataFrame:
+def stage_wait_assessment(raw: DataFrame, rest=None, grouped: bool = False) -> DataFrame:
     metric = "wait_assessment"
     df = keep_latest(raw.where(~X.missing(metric)), ["line", "month", "day_type", "period"],
-                     tiebreak=[metric], rest=rest, feed="wait_assessment")
+                     tiebreak=[metric], rest=rest, feed="wait_assessment", grouped=grouped)
     return df.select(
         F.col("line").alias("line_name"),
         "division",
@@ -129,8 +133,9 @@ def stage_wait_assessment(raw: DataFrame, rest=None) -> DataFrame:
     )
 
 
-def stage_mdbf(raw: DataFrame, rest=None) -> DataFrame:
-    df = keep_latest(raw.where(~X.missing("mdbf")), ["car_class", "month"], tiebreak=["mdbf"], rest=rest, feed="mdbf")
+def stage_mdbf(raw: DataFrame, rest=None, grouped: bool = False) -> DataFrame:
+    df = keep_latest(raw.where(~X.missing("mdbf")), ["car_class", "month"],
+                     tiebreak=["mdbf"], rest=rest, feed="mdbf", grouped=grouped)
     return df.select(
         "car_class",
         "division",
@@ -143,9 +148,9 @@ def stage_mdbf(raw: DataFrame, rest=None) -> DataFrame:
     )
 
 
-def stage_station_ridership(raw: DataFrame, rest=None) -> DataFrame:
+def stage_station_ridership(raw: DataFrame, rest=None, grouped: bool = False) -> DataFrame:
     df = keep_latest(raw.where(~X.missing("ridership")), ["station_complex_id", "month"],
-                     tiebreak=["ridership"], rest=rest, feed="station_ridership")
+                     tiebreak=["ridership"], rest=rest, feed="station_ridership", grouped=grouped)
     return df.select(
         "station_complex_id",
         "station_complex",
@@ -158,9 +163,10 @@ def stage_station_ridership(raw: DataFrame, rest=None) -> DataFrame:
     )
 
 
-def stage_stations(raw: DataFrame, rest=None) -> DataFrame:
+def stage_stations(raw: DataFrame, rest=None, grouped: bool = False) -> DataFrame:
     kept = raw.where(F.col("gtfs_latitude").isNotNull() & F.col("gtfs_longitude").isNotNull())
-    df = keep_latest(kept, ["gtfs_stop_id"], tiebreak=["gtfs_latitude", "gtfs_longitude"], rest=rest, feed="stations")
+    df = keep_latest(kept, ["gtfs_stop_id"],
+                     tiebreak=["gtfs_latitude", "gtfs_longitude"], rest=rest, feed="stations", grouped=grouped)
     return df.select(
         "gtfs_stop_id",
         "station_id",

@@ -20,15 +20,18 @@ from metroframe.sources.tables import TableStore, read_raw, read_table
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, data_dir: str, share_staging: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, share_staging: bool = False, grouped: bool = False):
         """``share_staging`` builds the marts from the full staged tables.
 
         Jobs that need both the staged tables and the marts (the model tests)
         then deduplicate each feed once; the marts are identical either way.
+        ``grouped`` is for jobs that read few columns of the staged tables
+        (see ``dedupe.keep_latest``); the tables are the same.
         """
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.share_staging = share_staging
+        self.grouped = grouped
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
@@ -39,31 +42,31 @@ class Layers:
 
     @cached_property
     def stg_terminal_otp(self) -> DataFrame:
-        return S.stage_terminal_otp(self.raw("terminal_otp"))
+        return S.stage_terminal_otp(self.raw("terminal_otp"), grouped=self.grouped)
 
     @cached_property
     def stg_customer_journey(self) -> DataFrame:
-        return S.stage_customer_journey(self.raw("customer_journey"))
+        return S.stage_customer_journey(self.raw("customer_journey"), grouped=self.grouped)
 
     @cached_property
     def stg_trains_delayed(self) -> DataFrame:
-        return S.stage_trains_delayed(self.raw("trains_delayed"))
+        return S.stage_trains_delayed(self.raw("trains_delayed"), grouped=self.grouped)
 
     @cached_property
     def stg_wait_assessment(self) -> DataFrame:
-        return S.stage_wait_assessment(self.raw("wait_assessment"))
+        return S.stage_wait_assessment(self.raw("wait_assessment"), grouped=self.grouped)
 
     @cached_property
     def stg_mdbf(self) -> DataFrame:
-        return S.stage_mdbf(self.raw("mdbf"))
+        return S.stage_mdbf(self.raw("mdbf"), grouped=self.grouped)
 
     @cached_property
     def stg_station_ridership(self) -> DataFrame:
-        return S.stage_station_ridership(self.raw("station_ridership"))
+        return S.stage_station_ridership(self.raw("station_ridership"), grouped=self.grouped)
 
     @cached_property
     def stg_stations(self) -> DataFrame:
-        return S.stage_stations(self.raw("stations"))
+        return S.stage_stations(self.raw("stations"), grouped=self.grouped)
 
     def mart_input(self, feed: str) -> DataFrame:
         """A staged feed as the marts read it.

@@ -93,5 +93,5 @@ SERIES = {"terminal_otp": "line_name", "customer_journey": "line_name", "trains_
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of months that are missing inside a feed's series."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, grouped=True)  # only keys are read
     return C.gaps([C.reported_months(layers.get(f"stg_{feed}"), feed, entity) for feed, entity in SERIES.items()])

@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from metroframe.plans import models
+from metroframe.plans import models, quality
 
 
 def _plan(df) -> str:
@@ -63,3 +63,10 @@ def test_marts_equal_with_shared_staging(spark, data_root):
     pruned, shared = Layers(spark, odd), Layers(spark, odd, share_staging=True)
     for name in MART_TABLES:
         assert_same_rows(pruned.get(name).collect(), shared.get(name).collect())
+
+
+def test_coverage_gaps_read_only_keys_and_measurements(spark, sf001):
+    plan = _plan(quality.feed_coverage_gaps(spark, sf001))
+    schemas = _read_schemas(plan)
+    assert len(schemas) == 6 and all(s.count(":") <= 3 and "_loaded_at" not in s for s in schemas)
+    assert "WindowGroupLimit" not in plan

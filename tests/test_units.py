@@ -89,6 +89,18 @@ def test_keep_latest_null_keys_equal(spark):
     assert rows == [("", 2), ("a", 3)]
 
 
+def test_keep_latest_grouped_keeps_the_same_rows(spark):
+    t = dt.datetime(2020, 1, 1)
+    nan = float("nan")
+    df = spark.createDataFrame(
+        [(None, 1, 1.0, t), (None, None, 2.0, t), ("a", 1, nan, t), ("a", 1, 9.0, t), ("a", 2, None, None), ("b", None, 3.0, t),
+         ("b", None, None, t), ("c", 4, None, None), ("c", 4, None, None)], "k string, v int, w double, _loaded_at timestamp")
+    kept = [sorted(map(repr, keep_latest(df, ["k"], ["v", "w"], grouped=g).collect())) for g in (False, True)]
+    assert kept[0] == kept[1] and len(kept[0]) == 4
+    none = keep_latest(df.where("k = 'd'"), ["k"], ["v"], grouped=True)
+    assert none.columns == df.columns and none.count() == 0
+
+
 def _stations(spark, rows):
     ds = spec.DATASETS["stations"]
     return spark.createDataFrame(rows, ds.schema(with_loaded_at=True))
