op5_exact_duplicates: normalise and hash each text only once

Symptom: Finding exact copies took 202 CPU seconds a GB, most of them in regular expressions and digests.
Evidence: After the index was built, the documents were read again to join the result back. Each text was normalised and hashed twice more there, the first time only to drop null join keys. That stage took 48 JVM CPU seconds over 0.51 GB, the largest part of the query.
Fix: The index now also keeps the ids of each entry's rows and the digest and size of its text. The join and the bucket sizes read those narrow columns instead of the texts.
Effect: at 0.6 GB of input CPU 369 -> 275 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.25 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1870 -> 1225 s, shuffle 7.41 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 30.37 -> 12.51 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 188 -> 213 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.39 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -3,10 +3,11 @@
 Every text, with white space normalised, gets a 64-bit key.  Index entries (key, text,
 smallest id, rows) are combined within each batch first, so a group of copies reaches
 the index as a few entries however many rows it has.  The entries are written to
-the shared work folder.  A directory over the leading key bits doubles until no bucket
-holds more than ``bucket_bytes`` of entries or it has its full size, and each bucket
-is one range of keys owned by one task.  The owner chains entries of equal key and
-compares their bytes, so different texts with the same key stay apart.
+the shared work folder, with the ids of their rows and the size and digest of the text,
+so the documents are read, normalised and hashed only once.  A directory over the leading
+key bits doubles until no bucket holds more than ``bucket_bytes`` of entries or it has its
+full size, and each bucket is one range of keys owned by one task.  The owner chains entries
+of equal key and compares their bytes, so different texts with the same key stay apart.
 
 Defined results: null counts as the empty text; all empty texts are equal.  Of equal
 texts the smallest id stays, in each row that has it.  Rows without an id count in the
@@ -42,10 +43,12 @@ def normalised(text: Column) -> Column:
 
 
 def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Equal texts of a batch as one entry with their smallest id and number."""
+    """Equal texts of a batch as one entry with their smallest id, number and ids."""
     for batch in batches:
-        yield from pa.Table.from_batches([batch]).group_by(["key", "text"]).aggregate(
-            [("id", "min"), ("id", "count")]).rename_columns(["key", "text", "keep_id", "group_size"]).to_batches()
+        yield from pa.Table.from_batches([batch]).group_by(["key", "text", "text_sha256", "n_bytes"]).aggregate(
+            [("id", "min"), ("id", "count"), ("own_id", "list")]).select(
+            ["key", "text", "id_min", "id_count", "text_sha256", "n_bytes", "own_id_list"]).rename_columns(
+            ["key", "text", "keep_id", "group_size", "text_sha256", "n_bytes", "ids"]).to_batches()
 
 
 def grow_directory(loads: np.ndarray, capacity: int) -> np.ndarray:
@@ -103,16 +106,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``key_bits`` below 64 shortens the keys, which makes unequal texts collide.
     """
     spark = docs.sparkSession
-    text = normalised(F.col(text_col))
-    key = F.shiftleft(F.xxhash64(text), 64 - key_bits) if key_bits < 64 else F.xxhash64(text)
+    key = F.shiftleft(F.xxhash64("text"), 64 - key_bits) if key_bits < 64 else F.xxhash64("text")
     index = new_table(spark, "text-index")
-    docs.select(key.alias("key"), text.alias("text"),
-                F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id")) \
-        .mapInArrow(combine, ENTRY).write.parquet(index)
-    entries = spark.read.schema(ENTRY).parquet(index)
+    stored = f"{ENTRY}, text_sha256 string, n_bytes int, ids array<{docs.schema[id_col].dataType.simpleString()}>"
+    docs.select(F.col(id_col).alias("own_id"), normalised(F.col(text_col)).alias("text")).select(
+        key.alias("key"), "text", F.sha2("text", 256).alias("text_sha256"), F.octet_length("text").alias("n_bytes"),
+        F.coalesce(F.col("own_id").cast("long"), F.lit(NO_ID)).alias("id"), "own_id") \
+        .mapInArrow(combine, stored).write.parquet(index)
+    entries = spark.read.schema(stored).parquet(index)
 
     # At most 16 slots for each bucket that the entries fill.
-    load = F.coalesce(F.sum(F.octet_length("text") + ENTRY_BYTES), F.lit(0)).alias("load")
+    load = F.coalesce(F.sum(F.col("n_bytes") + ENTRY_BYTES), F.lit(0)).alias("load")
     depth = min(MAX_DEPTH, 4 + max(0, math.ceil(math.log2(max(1, entries.agg(load).first()["load"]) / bucket_bytes))))
     slot = F.shiftrightunsigned("key", 64 - depth)
     loads = np.zeros(1 << depth, np.int64)
@@ -126,7 +130,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .repartitionById(max(directory) + 1, "bucket").sortWithinPartitions("key", "keep_id")
               .mapInArrow(chain, "key bigint, text_sha256 string, keep_id bigint, group_size bigint"))
 
-    rows = docs.select(F.col(id_col), key.alias("key"), F.sha2(text, 256).alias("text_sha256"))
+    rows = entries.select(F.explode("ids").alias(id_col), "key", "text_sha256")
     return rows.join(groups, ["key", "text_sha256"]).select(
         id_col, F.nullif("keep_id", F.lit(NO_ID)).alias("keep_id"), "group_size",
         (F.coalesce(F.col(id_col), F.lit(NO_ID)) == F.col("keep_id")).alias("kept"), "text_sha256")

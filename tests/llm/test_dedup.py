@@ -55,6 +55,18 @@ def test_exact_duplicates_match_plain_grouping(make):
             assert r.text_sha256 == hashlib.sha256(norm[r.doc_id].encode()).hexdigest()
 
 
+def test_exact_duplicates_read_the_documents_once(make, spark, tmp_path):
+    path = str(tmp_path / "documents")
+    rows = [(3, "a  b"), (None, "a b"), (3, "a b"), (4, "c"), (4, "d"), (None, None), (None, "")]  # made up, with repeated and missing ids
+    make(rows).selectExpr("cast(doc_id as int) doc_id", "text").write.parquet(path)
+    found = exact_duplicates(spark.read.parquet(path))
+    assert found.inputFiles() and not any(path in f for f in found.inputFiles())  # the rest comes from the index
+    assert dict(found.dtypes)["doc_id"] == "int"
+    assert sorted(((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found.collect()), key=repr) == sorted(
+        [(3, 3, 3, True), (3, 3, 3, True), (None, 3, 3, False), (4, 4, 1, True), (4, 4, 1, True), (None, None, 2, True),
+         (None, None, 2, True)], key=repr)
+
+
 def test_exact_duplicates_of_an_empty_table(make):
     assert exact_duplicates(make([])).collect() == []
 
